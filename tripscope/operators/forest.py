@@ -14,13 +14,13 @@
 
 from __future__ import annotations
 
-import sys
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripscope.functions.quantiles import quantile
+from tripscope.functions.workers import ship_by_value
 from tripscope.operators import forest_kernels as K
 from tripscope.operators.sampling import sample_rows
 from tripscope.operators.zscore import CONTAMINATION, MODEL_FEATURES
@@ -32,8 +32,7 @@ FLAG_DIGITS = 9
 
 def _ship_kernels() -> None:
     """Send the NumPy kernels to Python workers by value, whatever their import path."""
-    from pyspark import cloudpickle
-    cloudpickle.register_pickle_by_value(sys.modules[K.__name__])
+    ship_by_value(K.__name__)
 
 
 class NullFeatureError(ValueError):

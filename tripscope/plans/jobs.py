@@ -397,3 +397,44 @@ def retrain_signal(spark: SparkSession, root: str) -> DataFrame:
 def unify_trip_sources(spark: SparkSession, root: str) -> DataFrame:
     from tripscope.sources.unify import unify_trips
     return unify_trips(trip_records(spark, root), T.read_named(spark, root, T.LANDED_TRIPS))
+
+
+# ------------------------------------------------------------ messages
+
+def trip_messages(spark: SparkSession, root: str) -> DataFrame:
+    return T.read_named(spark, root, T.TRIP_MESSAGES)
+
+
+def dedup_trip_messages(spark: SparkSession, root: str) -> DataFrame:
+    from tripscope.operators.dedup import first_messages
+    return first_messages(trip_messages(spark, root))
+
+
+def duplicate_count(spark: SparkSession, root: str) -> DataFrame:
+    from tripscope.operators.dedup import duplicate_count as count_repeats
+    return count_repeats(trip_messages(spark, root))
+
+
+def message_range_checks(spark: SparkSession, root: str) -> DataFrame:
+    from tripscope.operators.dedup import message_range_checks as checks
+    return checks(trip_messages(spark, root))
+
+
+def quarantined_messages(spark: SparkSession, root: str) -> DataFrame:
+    from tripscope.operators.dedup import quarantined_messages as rejects
+    return rejects(trip_messages(spark, root))
+
+
+def bloom_dedup_trip_messages(spark: SparkSession, root: str) -> DataFrame:
+    from tripscope.operators.dedup import bloom_first_messages
+    return bloom_first_messages(trip_messages(spark, root))
+
+
+def ingest_trip_stream(spark: SparkSession, root: str) -> DataFrame:
+    """Run the stream ingest over the exported topic file; returns the landed clean rows."""
+    from tripscope.sources.stream import read_message_files
+    from tripscope.streaming.ingest import IngestPaths, ingest_trip_stream as start, read_landed
+    paths = IngestPaths.under(run_folder(spark, "ingest"))
+    stream = read_message_files(spark, root.rstrip("/"), file_glob=f"{T.TRIP_MESSAGES}.parquet")
+    start(stream, paths).awaitTermination()
+    return read_landed(spark, paths)

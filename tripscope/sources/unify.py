@@ -64,3 +64,20 @@ def landed_as_trips(landed: DataFrame) -> DataFrame:
 
 def unify_trips(records: DataFrame, landed: DataFrame) -> DataFrame:
     return records_as_trips(records).unionByName(landed_as_trips(landed))
+
+
+# Reference SQL (DuckDB dialect) over ``trip_records`` and ``landed_trips`` views.
+UNIFY_TRIP_SOURCES_SQL = r"""
+SELECT VendorID AS vendor_id, tpep_pickup_datetime AS pickup_time, tpep_dropoff_datetime AS dropoff_time,
+       passenger_count, trip_distance, fare_amount, total_amount, PULocationID, DOLocationID, trip_id,
+       CAST(NULL AS VARCHAR) AS source_file
+FROM trip_records
+UNION ALL
+SELECT TRY_CAST(trim(vendor_id) AS INTEGER),
+       CASE WHEN regexp_matches(tpep_pickup_datetime, '^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$')
+            THEN TRY_CAST(tpep_pickup_datetime AS TIMESTAMP) END,
+       CASE WHEN regexp_matches(tpep_dropoff_datetime, '^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$')
+            THEN TRY_CAST(tpep_dropoff_datetime AS TIMESTAMP) END,
+       passenger_count, trip_distance, fare_amount, total_amount,
+       CAST(NULL AS INTEGER), CAST(NULL AS INTEGER), CAST(NULL AS BIGINT), source_file
+FROM landed_trips"""
