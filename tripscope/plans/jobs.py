@@ -22,7 +22,7 @@ from tripscope.operators.forest import (
     isolation_threshold as forest_threshold,
     rounded,
 )
-from tripscope.plans.storage import reuse, run_folder
+from tripscope.plans.storage import reuse, run_folder, spread
 from tripscope.sources import tables as T
 
 SCORE_COLUMNS = ("iso_forest_score", "iso_forest_flag", "baseline_zscore", "baseline_flag")
@@ -57,7 +57,7 @@ class Split:
     """The feature table with its time cut, training and validation sides."""
 
     def __init__(self, f: DataFrame, exact: bool = True):
-        self.features = reuse(f)
+        self.features = reuse(spread(f))
         self.cut = split.train_cut(self.features, exact=exact)
         self.train = split.training_rows(self.features, self.cut)
         self.validation = split.validation_rows(self.features, self.cut)
@@ -301,11 +301,8 @@ def top_scores(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
 
 
 def top_anomalies(spark: SparkSession, root: str, k: int = 20) -> DataFrame:
-    from tripscope.functions.exprs import round_half
-    return (score_trips_with_model(spark, root).where(F.col("iso_forest_flag"))
-            .orderBy(F.desc("iso_forest_score"), "trip_id").limit(k)
-            .select("PULocationID", "DOLocationID", "trip_distance", "speed_mph", "fare_per_mile",
-                    round_half("iso_forest_score", 4).alias("unusualness_score")))
+    from tripscope.plans.catalog import top_anomalies as top
+    return top(score_trips_with_model(spark, root), k)
 
 
 def flagged_score_histogram(spark: SparkSession, root: str) -> DataFrame:
@@ -438,3 +435,56 @@ def ingest_trip_stream(spark: SparkSession, root: str) -> DataFrame:
     stream = read_message_files(spark, root.rstrip("/"), file_glob=f"{T.TRIP_MESSAGES}.parquet")
     start(stream, paths).awaitTermination()
     return read_landed(spark, paths)
+
+
+# -------------------------------------------------------- named queries
+
+def run_named_query(spark: SparkSession, root: str, name: str = "top_anomalies") -> DataFrame:
+    """Bind a named query to its source table (built from the root's tables) and run it."""
+    from tripscope.plans.catalog import NAMED_QUERIES, SCORED, run_named_query as run
+    source = NAMED_QUERIES[name].source if name in NAMED_QUERIES else None
+    tables = {"features": features(spark, root)}
+    if source == SCORED:
+        tables["scored"] = score_trips_with_model(spark, root)
+    return run(name, tables)
+
+
+# ------------------------------------------------------ monthly pipeline
+
+def monthly_trip_monitoring(spark: SparkSession, root: str, start: str = feat.DEFAULT_START,
+                            end: str = feat.DEFAULT_END, out: str | None = None) -> DataFrame:
+    """Run the month's stages in order, each writing its table; returns one row per stage.
+
+    features -> excluded trips -> scored (forest fitted on training rows and
+    saved) -> explained -> drift report.  Later stages read the stored feature
+    table, not the source, so the source is scanned twice (features and
+    exclusions) however many stages follow.
+    """
+    from tripscope.operators.forest import ForestModel
+    out = (out or run_folder(spark, "monthly")).rstrip("/")
+    raw = trip_records(spark, root)
+    written = []
+
+    def save(stage: str, df: DataFrame, order_by=None) -> DataFrame:
+        path = f"{out}/{stage}.parquet"
+        T.write_table(df, path, order_by=order_by)
+        stored = spark.read.parquet(path)
+        written.append((stage, path, stored.count()))
+        return stored
+
+    stored_features = save("features", feat.build_features(raw, start, end), ["pickup_time", "trip_id"])
+    save("excluded", feat.excluded_trips(raw, start, end), ["pickup_time", "trip_id"])
+    save("baseline_coverage", reports.baseline_coverage(stored_features))
+    s = Split(stored_features)
+    split.split_summary(s.features, s.cut)
+    check_no_null_features(s.features)
+    nodes = save("forest_nodes", grow_forest(s.train))
+    model = ForestModel(spark, nodes, with_tables=True)
+    scored = save("scored", score_validation(s, model, check_nulls=False))
+    threshold = forest_threshold(model.score(s.train))
+    val = isolation_flag(model.score(s.validation), threshold)
+    save("explained", explain.explain_rows(
+        val.select(*feat.FEATURE_COLUMNS, "iso_forest_score", "iso_forest_flag"), model))
+    save("flag_rate", audit.flag_rate(scored))
+    save("drift_report", drift.drift_report(s.train, s.validation))
+    return spark.createDataFrame(written, "stage string, path string, rows bigint")

@@ -35,3 +35,16 @@ def run_folder(spark: SparkSession, job: str) -> str:
 def reuse(df: DataFrame) -> DataFrame:
     """Keep a frame that several actions of one job read; lost blocks are recomputed."""
     return df.persist(StorageLevel.MEMORY_AND_DISK)
+
+
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Round-robin a frame over at least ``min_partitions`` tasks when it has fewer.
+
+    Small inputs can scan as a single split, which would leave one task to do
+    all per-row model work; large inputs already have many splits and pass
+    through without a shuffle.
+    """
+    if df.isStreaming:
+        return df
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(target) if df.rdd.getNumPartitions() < target else df
