@@ -12,16 +12,21 @@ from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import (DoubleType, IntegerType, LongType, StringType, StructField, StructType,
+                               TimestampNTZType)
 
 TOPIC = "nyc-taxi-trips"
 
 # Value fields of a decoded trip message, with the broker envelope.
-MESSAGE_SCHEMA = StructType.fromDDL(
-    "topic_partition int, kafka_offset bigint, msg_timestamp timestamp_ntz, msg_key string, "
-    "schema_id int, error_code string, error_detail string, vendor_id string, "
-    "tpep_pickup_datetime string, tpep_dropoff_datetime string, passenger_count bigint, "
-    "trip_distance double, fare_amount double, total_amount double")
+MESSAGE_SCHEMA = StructType([
+    StructField("topic_partition", IntegerType()), StructField("kafka_offset", LongType()),
+    StructField("msg_timestamp", TimestampNTZType()), StructField("msg_key", StringType()),
+    StructField("schema_id", IntegerType()), StructField("error_code", StringType()),
+    StructField("error_detail", StringType()), StructField("vendor_id", StringType()),
+    StructField("tpep_pickup_datetime", StringType()), StructField("tpep_dropoff_datetime", StringType()),
+    StructField("passenger_count", LongType()), StructField("trip_distance", DoubleType()),
+    StructField("fare_amount", DoubleType()), StructField("total_amount", DoubleType()),
+])
 
 
 def read_message_files(spark: SparkSession, folder: str, file_glob: str | None = None,
