@@ -10,7 +10,7 @@ from tripscope.operators.quality import quality_gate
 from tripscope.sources.stream import MESSAGE_SCHEMA, read_message_files
 from tripscope.sources.tables import read_named
 from tripscope.streaming.ingest import (LANDED_COLUMNS, IngestPaths, ingest_trip_stream, read_landed,
-                                        running_duplicates)
+                                        record_progress, running_duplicates)
 
 T0 = datetime(2025, 3, 3, 6, 0, 0)
 
@@ -42,7 +42,9 @@ def write_files(spark, folder, groups):
 
 def run(spark, folder, paths, max_files=None):
     stream = read_message_files(spark, folder, file_glob="f*.parquet", max_files_per_trigger=max_files)
-    ingest_trip_stream(stream, paths).awaitTermination()
+    query = ingest_trip_stream(stream, paths)
+    query.awaitTermination()
+    record_progress(spark, query, paths)
     return read_landed(spark, paths)
 
 

@@ -430,10 +430,12 @@ def bloom_dedup_trip_messages(spark: SparkSession, root: str) -> DataFrame:
 def ingest_trip_stream(spark: SparkSession, root: str) -> DataFrame:
     """Run the stream ingest over the exported topic file; returns the landed clean rows."""
     from tripscope.sources.stream import read_message_files
-    from tripscope.streaming.ingest import IngestPaths, ingest_trip_stream as start, read_landed
+    from tripscope.streaming.ingest import IngestPaths, ingest_trip_stream as start, read_landed, record_progress
     paths = IngestPaths.under(run_folder(spark, "ingest"))
     stream = read_message_files(spark, root.rstrip("/"), file_glob=f"{T.TRIP_MESSAGES}.parquet")
-    start(stream, paths).awaitTermination()
+    query = start(stream, paths)
+    query.awaitTermination()
+    record_progress(spark, query, paths)
     return read_landed(spark, paths)
 
 

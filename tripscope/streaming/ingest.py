@@ -1,22 +1,30 @@
 """Stream ingest of the trip topic: skip errors, drop repeats, gate ranges, land Parquet.
 
-Plan: source -> skip error events -> group by dedup key with
-``applyInPandasWithState`` -> ``foreachBatch`` sink.
-
-* The state per key is one flag, kept in the query's checkpoint, so a repeat
-  is blocked across micro-batches and restarts.  Within a micro-batch the
-  function sorts the key's messages by arrival and keeps the first, so the
-  result does not depend on how messages fall into batches as long as batches
-  follow arrival order (as Kafka offsets do).
-* Order matters as in the original ingest: dedup runs before the gate, so an
-  invalid first message still blocks later messages with its key.
+Plan: source -> skip error events -> streaming aggregate by dedup key
+(update mode) -> ``foreachBatch`` sink.  No Python runs per row or per key.
+
+* The aggregate keeps, per key in the checkpointed state store, the earliest
+  message in arrival order (``min_by`` over broker time, partition, offset)
+  and the first and last micro-batch timestamps that touched the key.  A key
+  is new in a batch exactly when both timestamps equal that batch's
+  timestamp; only then is its first message emitted.  A repeat in a later
+  batch is blocked; within one batch the earliest arrival wins, so the result
+  does not depend on how messages fall into batches as long as batches follow
+  arrival order (as Kafka offsets do).  The aggregate is partial, so a key
+  repeated by many messages is combined before the shuffle.
+* Dedup runs before the gate, as in the original ingest: an invalid first
+  message still blocks later messages with its key.
 * Each micro-batch writes clean rows, rejected rows (with the rules they
-  broke) and a one-row metrics record under ``batch_id=<n>`` folders with
-  overwrite, so a batch replayed after a failure replaces its own output and
-  nothing is written twice.  An empty batch writes no clean or rejected file.
-* State grows with distinct keys.  ``horizon`` bounds it: with a watermark on
-  broker time, a key's state expires that long after the watermark passes it;
-  a repeat arriving later than that would pass again.
+  broke) and a metrics row under ``batch_id=<n>`` folders with overwrite, so a
+  batch replayed after a failure (same id, same batch timestamp from the
+  offset log) replaces its own output and nothing is written twice.  An empty
+  batch writes no clean or rejected file.
+* Non-error input rows per batch are an observed metric in the query
+  progress; blocked repeats are those rows minus the new keys.
+* State grows with distinct keys.  With ``horizon`` the stream instead uses a
+  watermark on broker time and ``dropDuplicatesWithinWatermark``, bounding
+  state; a repeat later than the horizon then passes again, and which of
+  several same-key messages in one batch survives is not fixed.
 """
 
 from __future__ import annotations
@@ -24,13 +32,10 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
-from pyspark.sql.types import BooleanType, LongType, StructField, StructType
+from pyspark.sql.types import StructType
 
-from tripscope.functions.workers import ship_by_value
 from tripscope.operators.dedup import ARRIVAL, KEY
 from tripscope.operators.quality import INGEST_RULES, failed_rules, rule_violation
 
@@ -38,7 +43,7 @@ LANDED_COLUMNS = (
     "topic_partition", "kafka_offset", "msg_timestamp", "vendor_id", "tpep_pickup_datetime",
     "tpep_dropoff_datetime", "passenger_count", "trip_distance", "fare_amount", "total_amount",
 )
-STATE_SCHEMA = StructType([StructField("seen", BooleanType())])
+INPUT_METRIC = "ingest_input"
 
 
 @dataclass
@@ -54,67 +59,41 @@ class IngestPaths:
         return cls(f"{f}/clean", f"{f}/quarantine", f"{f}/metrics", f"{f}/checkpoint")
 
 
-def _first_per_key(horizon_ms: int | None):
-    """State function: keep the earliest message of an unseen key, count the blocked ones."""
-    def fn(key, pdfs, state):
-        if state.hasTimedOut:
-            state.remove()
-            return
-        frames = [p for p in pdfs if len(p)]
-        if not frames:
-            return
-        rows = pd.concat(frames, ignore_index=True).sort_values(list(ARRIVAL), kind="stable")
-        first = rows.iloc[[0]].copy()
-        if state.exists:
-            first["kept"] = False
-            first["blocked"] = len(rows)
-        else:
-            first["kept"] = True
-            first["blocked"] = len(rows) - 1
-            state.update((True,))
-        if horizon_ms is not None:
-            state.setTimeoutTimestamp(state.getCurrentWatermarkMs() + horizon_ms)
-        yield first
-    return fn
-
-
-def dedup_stream(stream: DataFrame, key: Sequence[str] = KEY, horizon: str | None = None,
-                 horizon_ms: int | None = None) -> DataFrame:
-    """Per key and micro-batch: the first message of an unseen key (``kept``) and blocked counts."""
+def dedup_stream(stream: DataFrame, key: Sequence[str] = KEY, columns: Sequence[str] = LANDED_COLUMNS,
+                 horizon: str | None = None) -> DataFrame:
+    """Per micro-batch: the first message (``first``) of every key touched, and whether it is new."""
     valid = stream.where(F.col("error_code").isNull()) if "error_code" in stream.columns else stream
-    cols = [c for c in valid.columns]
-    out_schema = StructType([f for f in valid.schema.fields if f.name in cols]
-                            + [StructField("kept", BooleanType()), StructField("blocked", LongType())])
-    timeout = GroupStateTimeout.NoTimeout
+    valid = valid.observe(INPUT_METRIC, F.count(F.lit(1)).alias("messages"))
     if horizon is not None:
-        valid = valid.withWatermark("msg_timestamp", horizon)
-        timeout = GroupStateTimeout.EventTimeTimeout
-    ship_by_value(__name__)
-    return valid.groupBy(*[F.col(k) for k in key]).applyInPandasWithState(
-        _first_per_key(horizon_ms if horizon is not None else None), out_schema, STATE_SCHEMA, "append", timeout)
+        kept = valid.withWatermark("msg_timestamp", horizon).dropDuplicatesWithinWatermark(list(key))
+        return kept.select(F.struct(*[F.col(c) for c in columns]).alias("first"), F.lit(True).alias("is_new"))
+    stamped = valid.withColumn("_batch_ts", F.current_timestamp())
+    agg = stamped.groupBy(*[F.col(k) for k in key]).agg(
+        F.min_by(F.struct(*[F.col(c) for c in columns]), F.struct(*[F.col(c) for c in ARRIVAL])).alias("first"),
+        F.min("_batch_ts").alias("_first_batch"),
+        F.max("_batch_ts").alias("_last_batch"),
+    )
+    return agg.select("first", (F.col("_first_batch") == F.col("_last_batch")).alias("is_new"))
 
 
 def _batch_writer(paths: IngestPaths, rules: Mapping[str, tuple[float, float]], columns: Sequence[str]):
     def write(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         try:
-            kept = batch.where(F.col("kept")).select(*columns)
+            firsts = batch.where(F.col("is_new")).select("first.*").select(*columns)
             bad = F.lit(False)
             for name, (lo, hi) in rules.items():
                 bad = bad | rule_violation(name, lo, hi)
-            stats = batch.agg(
-                F.count_if(F.col("kept") & ~bad).alias("clean"),
-                F.count_if(F.col("kept") & bad).alias("rejected"),
-                F.coalesce(F.sum("blocked"), F.lit(0)).cast("long").alias("blocked"),
-            ).first()
+            stats = firsts.agg(F.count_if(~bad).alias("clean"), F.count_if(bad).alias("rejected")).first()
             if stats["clean"]:
-                kept.where(~bad).write.mode("overwrite").parquet(f"{paths.clean}/batch_id={batch_id}")
+                firsts.where(~bad).write.mode("overwrite").parquet(f"{paths.clean}/batch_id={batch_id}")
             if stats["rejected"]:
-                (kept.where(bad).withColumn("failed_rules", failed_rules(rules))
+                (firsts.where(bad).withColumn("failed_rules", failed_rules(rules))
                  .write.mode("overwrite").parquet(f"{paths.quarantine}/batch_id={batch_id}"))
             batch.sparkSession.createDataFrame(
-                [(int(batch_id), int(stats["clean"]), int(stats["rejected"]), int(stats["blocked"]))],
-                "batch bigint, clean bigint, rejected bigint, duplicates_blocked bigint",
+                [(int(batch_id), int(stats["clean"]) + int(stats["rejected"]), int(stats["clean"]),
+                  int(stats["rejected"]))],
+                "batch bigint, new_keys bigint, clean bigint, rejected bigint",
             ).coalesce(1).write.mode("overwrite").parquet(f"{paths.metrics}/batch_id={batch_id}")
         finally:
             batch.unpersist()
@@ -124,19 +103,39 @@ def _batch_writer(paths: IngestPaths, rules: Mapping[str, tuple[float, float]],
 def ingest_trip_stream(stream: DataFrame, paths: IngestPaths, rules: Mapping[str, tuple[float, float]] = INGEST_RULES,
                        key: Sequence[str] = KEY, columns: Sequence[str] = LANDED_COLUMNS,
                        available_now: bool = True, processing_time: str | None = None,
-                       horizon: str | None = None, horizon_ms: int | None = None):
+                       horizon: str | None = None):
     """Start the ingest; returns the ``StreamingQuery``.
 
     With ``available_now`` the query drains what is there and stops, which is
     how a scheduled job resumes from its checkpoint.
     """
-    deduped = dedup_stream(stream, key, horizon, horizon_ms)
-    writer = (deduped.writeStream.foreachBatch(_batch_writer(paths, rules, columns))
+    deduped = dedup_stream(stream, key, columns, horizon)
+    mode = "append" if horizon is not None else "update"
+    writer = (deduped.writeStream.outputMode(mode).foreachBatch(_batch_writer(paths, rules, columns))
               .option("checkpointLocation", paths.checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=processing_time or "10 seconds")
     return writer.start()
 
 
+def input_messages(query) -> dict[int, int]:
+    """Non-error input rows per micro-batch id, from the query's recent progress."""
+    out = {}
+    for p in query.recentProgress:
+        metric = (p.observedMetrics or {}).get(INPUT_METRIC)
+        if metric is not None:
+            out[int(p.batchId)] = int(metric["messages"])
+    return out
+
+
+def record_progress(spark: SparkSession, query, paths: IngestPaths) -> None:
+    """Save per-batch input counts next to the batch metrics (one file per run)."""
+    rows = sorted(input_messages(query).items())
+    if rows:
+        first = rows[0][0]
+        (spark.createDataFrame(rows, "batch bigint, messages bigint").coalesce(1)
+         .write.mode("overwrite").parquet(f"{paths.metrics}_input/from_batch={first}"))
+
+
 def read_landed(spark: SparkSession, paths: IngestPaths, columns: Sequence[str] = LANDED_COLUMNS) -> DataFrame:
     """The clean records landed so far (an empty frame before the first write)."""
     from tripscope.sources.stream import MESSAGE_SCHEMA
@@ -150,13 +149,17 @@ def read_landed(spark: SparkSession, paths: IngestPaths, columns: Sequence[str]
 
 
 def running_duplicates(spark: SparkSession, paths: IngestPaths) -> DataFrame:
-    """Blocked repeats so far, summed over the committed micro-batches."""
-    try:
-        metrics = spark.read.parquet(paths.metrics)
-    except Exception as exc:
-        if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
-            return spark.range(1).select(F.lit(0).cast("long").alias("batches"),
-                                         F.lit(0).cast("long").alias("duplicates_blocked"))
-        raise
-    return metrics.agg(F.count_distinct("batch").alias("batches"),
-                       F.coalesce(F.sum("duplicates_blocked"), F.lit(0)).cast("long").alias("duplicates_blocked"))
+    """Blocked repeats so far: non-error messages read minus new keys, over committed batches."""
+    def load(path, schema):
+        try:
+            return spark.read.schema(schema).parquet(path)
+        except Exception as exc:
+            if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
+                return spark.createDataFrame([], schema)
+            raise
+    keys = load(paths.metrics, "batch bigint, new_keys bigint, clean bigint, rejected bigint")
+    reads = load(f"{paths.metrics}_input", "batch bigint, messages bigint").dropDuplicates(["batch"])
+    k = keys.agg(F.count_distinct("batch").alias("batches"), F.coalesce(F.sum("new_keys"), F.lit(0)).alias("new_keys"))
+    m = reads.agg(F.coalesce(F.sum("messages"), F.lit(0)).alias("messages"))
+    return k.crossJoin(m).select("batches", "messages", "new_keys",
+                                 (F.col("messages") - F.col("new_keys")).cast("long").alias("duplicates_blocked"))
