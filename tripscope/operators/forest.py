@@ -14,8 +14,11 @@
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Sequence
 
+import numpy as np
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,6 +32,10 @@ NODE_SCHEMA = ("tree int, node int, feature string, threshold double, left_child
                "right_child int, size bigint, depth int")
 FLAG_DIGITS = 9
 
+# The explanation tables of the most recent forest, with their broadcast; a
+# session explaining with the same forest again reuses them.
+_EXPLAIN_CACHE: dict = {}
+
 
 def _ship_kernels() -> None:
     """Send the NumPy kernels to Python workers by value, whatever their import path."""
@@ -78,12 +85,26 @@ class ForestModel:
 
     def _tables(self):
         if self._bc_explain is None:
-            tables = K.build_leaf_tables(self.arrays)
-            self._expected = tables.expected_value
-            self._bc_explain = self.spark.sparkContext.broadcast(
-                {"forest": K.forest_state(self.arrays), "tables": K.tables_state(tables)})
+            key = (id(self.spark.sparkContext), self.fingerprint)
+            if key not in _EXPLAIN_CACHE:
+                tables = K.build_leaf_tables(self.arrays)
+                bc = self.spark.sparkContext.broadcast(
+                    {"forest": K.forest_state(self.arrays), "tables": K.tables_state(tables)})
+                _EXPLAIN_CACHE.clear()
+                _EXPLAIN_CACHE[key] = (bc, tables.expected_value)
+            self._bc_explain, self._expected = _EXPLAIN_CACHE[key]
         return self._bc_explain
 
+    @property
+    def fingerprint(self) -> str:
+        """A digest of the node arrays: equal forests share their explanation tables."""
+        h = hashlib.sha256()
+        for a in (self.arrays.tree, self.arrays.feat, self.arrays.thr, self.arrays.left,
+                  self.arrays.right, self.arrays.size, self.arrays.depth):
+            h.update(np.ascontiguousarray(a).tobytes())
+        h.update(repr(self.features).encode())
+        return h.hexdigest()
+
     @property
     def expected_path_length(self) -> float:
         self._tables()

@@ -256,6 +256,8 @@ def build_leaf_tables(forest: ForestArrays) -> LeafTables:
         R = np.stack([info[L][2] for L in group])                                       # (g, u)
         A = values[np.array(group)]                                                      # (g,)
         w = _shapley_weights(u)
+        group_rows = np.array([offsets[L] for L in group], dtype=np.intp)[:, None] + states[None, :]
+        group_feat = np.array([info[L][0] for L in group], dtype=np.intp)
         for i in range(u):
             poly = np.zeros((len(group), 1 << u, u))
             poly[:, :, 0] = 1.0
@@ -263,35 +265,37 @@ def build_leaf_tables(forest: ForestArrays) -> LeafTables:
             for j in range(u):
                 if j == i:
                     continue
-                shifted = np.zeros_like(poly)
-                shifted[:, :, 1:deg + 2] = poly[:, :, :deg + 1] * s[None, :, j, None]
+                prev = poly[:, :, :deg + 1].copy()
                 poly[:, :, :deg + 1] *= R[:, None, j, None]
-                poly = poly + shifted
+                poly[:, :, 1:deg + 2] += prev * s[None, :, j, None]
                 deg += 1
-            acc = (poly * w[None, None, :]).sum(axis=2)                                 # (g, 2^u)
+            acc = poly @ w                                                              # (g, 2^u)
             phi = A[:, None] * (s[None, :, i] - R[:, i, None]) * acc
-            for gi, L in enumerate(group):
-                f_global = info[L][0][i]
-                table[offsets[L]:offsets[L] + (1 << u), f_global] = phi[gi]
+            table[group_rows, group_feat[:, i, None]] = phi
 
     D = max((len(p) for p in paths.values()), default=0) or 1
+    by_tree: dict[int, list] = {}
+    for L in leaves:
+        by_tree.setdefault(int(forest.tree[L]), []).append(L)
     trees = []
     for root in forest.roots:
-        t = forest.tree[root]
-        tl = [L for L in leaves if forest.tree[L] == t]
+        tl = by_tree.get(int(forest.tree[root]), [])
         tested = sorted({n for L in tl for n, _, _, _ in paths[L]})
         local = {n: i for i, n in enumerate(tested)}
-        sn = np.full((len(tl), D), len(tested), dtype=np.intp)
-        sl = np.ones((len(tl), D), dtype=bool)
-        sb = np.zeros((len(tl), D), dtype=np.uint8)
-        fm = np.zeros(len(tl), dtype=np.uint8)
-        of = np.zeros(len(tl), dtype=np.intp)
-        for k, L in enumerate(tl):
-            used, pos, _ = info[L]
-            for d, (n, went_left, f, _) in enumerate(paths[L]):
-                sn[k, d], sl[k, d], sb[k, d] = local[n], went_left, 1 << pos[f]
-            fm[k] = (1 << len(used)) - 1
-            of[k] = offsets[L]
+        pad = len(tested)
+        sn_rows, sl_rows, sb_rows = [], [], []
+        for L in tl:
+            pos = info[L][1]
+            steps = paths[L]
+            extra = D - len(steps)
+            sn_rows.append([local[n] for n, _, _, _ in steps] + [pad] * extra)
+            sl_rows.append([w for _, w, _, _ in steps] + [True] * extra)
+            sb_rows.append([1 << pos[f] for _, _, f, _ in steps] + [0] * extra)
+        sn = np.array(sn_rows, dtype=np.intp).reshape(len(tl), D)
+        sl = np.array(sl_rows, dtype=bool).reshape(len(tl), D)
+        sb = np.array(sb_rows, dtype=np.uint8).reshape(len(tl), D)
+        fm = np.array([(1 << len(info[L][0])) - 1 for L in tl], dtype=np.uint8)
+        of = np.array([offsets[L] for L in tl], dtype=np.intp)
         lo = int(of.min()) if len(tl) else 0
         hi = int((of + (fm.astype(np.intp) + 1)).max()) if len(tl) else 0
         tested_arr = np.array(tested, dtype=np.int64)
