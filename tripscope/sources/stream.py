@@ -98,14 +98,39 @@ def avro_available(spark: SparkSession) -> bool:
 def decode_values(df: DataFrame, writer_schemas: Mapping[int, str], value_col: str = "value") -> DataFrame:
     """Decode framed values by their writer-schema id into one struct column ``record``.
 
-    Each id's payload is decoded with its own schema (``from_avro``); rows of
-    other ids get a NULL record.
+    With Spark's Avro connector each id's payload is decoded by ``from_avro``;
+    without it an Arrow-batched decoder for flat records does the work.  Rows
+    whose id has no schema, or whose bytes do not decode, get NULL fields.
     """
-    from pyspark.sql.avro.functions import from_avro
+    from tripscope.sources.avro_records import make_decode_fn, reader_fields
     framed = split_frame(df, value_col)
-    record = None
-    for sid, schema_json in writer_schemas.items():
-        decoded = from_avro(F.col("payload"), schema_json, {"mode": "PERMISSIVE"})
-        record = F.when(F.col("schema_id") == sid, decoded) if record is None else record.when(
-            F.col("schema_id") == sid, decoded)
-    return framed.withColumn("record", record if record is not None else F.lit(None))
+    fields = reader_fields(writer_schemas)
+    if avro_available(df.sparkSession):
+        from pyspark.sql.avro.functions import from_avro
+        record = None
+        for sid, schema_json in writer_schemas.items():
+            decoded = from_avro(F.col("payload"), schema_json, {"mode": "PERMISSIVE"})
+            aligned = F.struct(*[(decoded[n] if n in {x for x, _ in _fields(schema_json)} else F.lit(None))
+                                 .cast(t).alias(n) for n, t in fields])
+            record = F.when(F.col("schema_id") == sid, aligned) if record is None else record.when(
+                F.col("schema_id") == sid, aligned)
+        return framed.withColumn("record", record)
+    from tripscope.functions.workers import ship_by_value
+    ship_by_value("tripscope.sources.avro_records")
+    schema = ", ".join(f"{n} {t}" for n, t in fields)
+    udf = F.pandas_udf(make_decode_fn(writer_schemas), schema)
+    return framed.withColumn("record", udf(F.col("schema_id"), F.col("payload")))
+
+
+def _fields(schema_json: str):
+    from tripscope.sources.avro_records import parse_fields
+    return parse_fields(schema_json)
+
+
+def decode_trip_records(messages: DataFrame, writer_schemas: Mapping[int, str] | None = None,
+                        value_col: str = "value") -> DataFrame:
+    """Envelope columns, the frame header and the decoded trip fields of each message."""
+    from tripscope.sources.avro_records import TRIP_WRITER_SCHEMAS
+    decoded = decode_values(messages, writer_schemas or TRIP_WRITER_SCHEMAS, value_col)
+    envelope = [c for c in ("topic_partition", "kafka_offset", "msg_timestamp", "msg_key") if c in messages.columns]
+    return decoded.select(*envelope, "magic", "schema_id", "record.*")
