@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripscope.functions.exprs import pct
-from tripscope.functions.quantiles import median
+from tripscope.functions.quantiles import exact_quantiles
 
 FOREST_FLAG = "iso_forest_flag"
 BASELINE_FLAG = "baseline_flag"
@@ -77,13 +77,24 @@ def reserved_zone_lift(scored: DataFrame, flag: str = FOREST_FLAG) -> DataFrame:
 
 
 def flagged_profile(scored: DataFrame, flag: str = FOREST_FLAG, by: str = RELIABLE) -> DataFrame:
-    """Among flagged rows, per group: count and median speed, fare per mile and z-score."""
-    return (scored.where(F.col(flag)).groupBy(by)
-            .agg(F.count(F.lit(1)).alias("trips"),
-                 median("speed_mph").alias("median_speed_mph"),
-                 median("fare_per_mile").alias("median_fare_per_mile"),
-                 median("baseline_zscore").alias("median_baseline_zscore"))
-            .orderBy(by))
+    """Among flagged rows, per group: count and median speed, fare per mile and z-score.
+
+    Medians come from one distributed exact refinement over all three
+    measures, so no group's values are gathered into a single task.
+    """
+    measures = ("speed_mph", "fare_per_mile", "baseline_zscore")
+    flagged = scored.where(F.col(flag)).select(by, *measures)
+    counts = flagged.groupBy(by).agg(F.count(F.lit(1)).alias("trips")).collect()
+    long = flagged.select(by, F.explode(F.array(*[
+        F.struct(F.lit(m).alias("measure"), F.col(m).cast("double").alias("x")) for m in measures
+    ])).alias("u")).select(by, "u.measure", "u.x")
+    found = exact_quantiles(long, "x", [0.5], by=[by, "measure"])
+    rows = [(r[by], r["trips"], *[(found.get((r[by], m)) or [None])[0] for m in measures]) for r in counts]
+    by_type = scored.schema[by].dataType.simpleString()
+    out = scored.sparkSession.createDataFrame(
+        rows, f"{by} {by_type}, trips bigint, median_speed_mph double, median_fare_per_mile double, "
+              "median_baseline_zscore double")
+    return out.orderBy(by)
 
 
 def method_agreement(scored: DataFrame, a: str = FOREST_FLAG, b: str = BASELINE_FLAG) -> DataFrame:

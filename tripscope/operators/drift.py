@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripscope.functions.exprs import round_half
-from tripscope.functions.quantiles import quantile
+from tripscope.functions.quantiles import exact_quantiles, quantile
 
 MONITORED_FEATURES = (
     "trip_distance", "duration_minutes", "speed_mph",
@@ -42,12 +42,21 @@ def quantile_edges(ref: DataFrame, cols: Sequence[str] = MONITORED_FEATURES, bin
                    exact: bool = True, accuracy: int = 10_000) -> DataFrame:
     """One row per feature: ascending edges (first -inf, last +inf) and the bin count."""
     probs = decile_probs(bins)
-    agg = ref.agg(*[quantile(F.col(c).cast("double"), probs, exact=exact, accuracy=accuracy).alias(f"_q{i}")
-                    for i, c in enumerate(cols)])
-    per = agg.select(F.explode(F.array(*[
-        F.struct(F.lit(c).alias("feature"), F.col(f"_q{i}").cast("array<double>").alias("raw"))
-        for i, c in enumerate(cols)
-    ])).alias("e")).select("e.feature", "e.raw")
+    if exact:
+        # All features in one refinement, grouped by feature name.
+        long = ref.select(F.explode(F.array(*[
+            F.struct(F.lit(c).alias("feature"), F.col(c).cast("double").alias("x")) for c in cols
+        ])).alias("u")).select("u.feature", "u.x")
+        found = exact_quantiles(long, "x", probs, by=["feature"])
+        per = ref.sparkSession.createDataFrame(
+            [(c, found.get((c,))) for c in cols], "feature string, raw array<double>")
+    else:
+        agg = ref.agg(*[quantile(F.col(c).cast("double"), probs, exact=False, accuracy=accuracy).alias(f"_q{i}")
+                        for i, c in enumerate(cols)])
+        per = agg.select(F.explode(F.array(*[
+            F.struct(F.lit(c).alias("feature"), F.col(f"_q{i}").cast("array<double>").alias("raw"))
+            for i, c in enumerate(cols)
+        ])).alias("e")).select("e.feature", "e.raw")
     distinct = F.array_distinct(F.transform("raw", lambda x: round_half(x, 6)))
     n = F.size(distinct)
     inf, ninf = F.lit(float("inf")), F.lit(float("-inf"))

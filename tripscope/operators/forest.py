@@ -22,7 +22,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripscope.functions.quantiles import quantile
+from tripscope.functions.quantiles import exact_quantile, quantile
 from tripscope.functions.workers import ship_by_value
 from tripscope.operators import forest_kernels as K
 from tripscope.operators.sampling import sample_rows
@@ -131,8 +131,14 @@ def rounded(c: str | Column, digits: int = FLAG_DIGITS) -> Column:
 
 def isolation_threshold(train_scored: DataFrame, col: str = "iso_forest_score",
                         contamination: float = CONTAMINATION, exact: bool = True):
-    """The ``1 - contamination`` quantile of training scores, or ``None`` without rows."""
-    return train_scored.agg(quantile(col, 1.0 - contamination, exact=exact).alias("t")).first()["t"]
+    """The ``1 - contamination`` quantile of training scores, or ``None`` without rows.
+
+    Scores are continuous, so the exact quantile is found by distributed
+    refinement rather than by one task holding every distinct score.
+    """
+    if exact:
+        return exact_quantile(train_scored, col, 1.0 - contamination)
+    return train_scored.agg(quantile(col, 1.0 - contamination, exact=False).alias("t")).first()["t"]
 
 
 def isolation_flag(df: DataFrame, threshold, col: str = "iso_forest_score", out: str = "iso_forest_flag",

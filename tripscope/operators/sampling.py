@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripscope.functions.exprs import nice_step
-from tripscope.functions.quantiles import quantile
+from tripscope.functions.quantiles import exact_quantile, quantile
 
 _HASH_BITS = 53
 
@@ -61,6 +61,10 @@ def histogram(df: DataFrame, col: str, max_bins: int = 30) -> DataFrame:
 def trimmed_histogram(df: DataFrame, col: str, q: float = 0.99, max_bins: int = 40,
                       exact: bool = True) -> DataFrame:
     """Histogram of the values strictly below the ``q`` quantile."""
-    cutoff = df.agg(quantile(col, q, exact=exact).alias("q"))
+    if exact:
+        cut = exact_quantile(df, col, q)
+        kept = df.where(F.col(col) < F.lit(cut).cast("double")) if cut is not None else df.limit(0)
+        return histogram(kept, col, max_bins)
+    cutoff = df.agg(quantile(col, q, exact=False).alias("q"))
     kept = df.crossJoin(F.broadcast(cutoff)).where(F.col(col) < F.col("q")).drop("q")
     return histogram(kept, col, max_bins)

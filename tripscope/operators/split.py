@@ -7,14 +7,18 @@ truncated to the microsecond.  Rows at the cut are training rows.
 
 from __future__ import annotations
 
+import math
+from datetime import datetime, timedelta
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripscope.functions.exprs import epoch_micros, from_epoch_micros
-from tripscope.functions.quantiles import quantile
+from tripscope.functions.quantiles import exact_quantile, quantile
 
 TRAIN_QUANTILE = 0.83
 TRAIN, VALIDATION = "train", "validation"
+_EPOCH = datetime(1970, 1, 1)
 
 
 class SplitOverlapError(AssertionError):
@@ -34,7 +38,12 @@ def cut_frame(df: DataFrame, col: str = "pickup_time", q: float = TRAIN_QUANTILE
 def train_cut(df: DataFrame, col: str = "pickup_time", q: float = TRAIN_QUANTILE,
               exact: bool = True):
     """The cut as a Python ``datetime`` (or ``None`` for an empty input)."""
-    return cut_frame(df, col, q, exact).first()["cut"]
+    if not exact:
+        return cut_frame(df, col, q, exact).first()["cut"]
+    cut_us = exact_quantile(df, epoch_micros(col), q)
+    if cut_us is None:
+        return None
+    return _EPOCH + timedelta(microseconds=math.floor(cut_us))
 
 
 def cut_literal(cut) -> F.Column:

@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripscope.functions.quantiles import quantile
+from tripscope.functions.quantiles import exact_quantile, quantile
 
 MODEL_FEATURES = (
     "hour_of_day", "day_of_week", "trip_distance", "duration_minutes",
@@ -59,7 +59,9 @@ def max_zscore(df: DataFrame, stats: Sequence, cols: Sequence[str] = MODEL_FEATU
 def zscore_threshold(scored: DataFrame, col: str = "baseline_zscore",
                      contamination: float = CONTAMINATION, exact: bool = True):
     """The ``1 - contamination`` quantile of the scores (interpolated)."""
-    return scored.agg(quantile(col, 1.0 - contamination, exact=exact).alias("t")).first()["t"]
+    if exact:
+        return exact_quantile(scored, col, 1.0 - contamination)
+    return scored.agg(quantile(col, 1.0 - contamination, exact=False).alias("t")).first()["t"]
 
 
 def zscore_flag(scored: DataFrame, threshold, col: str = "baseline_zscore",
