@@ -25,7 +25,7 @@ BLOCK_BYTES = 1 << 20
 
 _BASE = 0x9E3779B97F4A7C15 | 5
 _INVERSE = pow(_BASE, -1, 1 << 64)
-_VALUES = np.random.Generator(np.random.PCG64(20240501)).integers(1, 1 << 63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+_VALUES = np.random.Generator(np.random.PCG64(20240501)).integers(1, 1 << 63, 512, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _LOWER = _VALUES.copy()
 _LOWER[ord("A"):ord("Z") + 1] = _VALUES[ord("a"):ord("z") + 1]
 #: True for the bytes that part words: space and the control characters 9 to 13.
@@ -60,6 +60,13 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x
 
 
+def hash_sums(symbols: np.ndarray, values: np.ndarray = _VALUES) -> np.ndarray:
+    """Running sums over an array of symbols below 512, from which ``span_hash`` takes the hash of any span."""
+    sums = np.zeros(len(symbols) + 1, np.uint64)
+    np.cumsum(values[symbols] * _power_table(_BASE, len(symbols)), out=sums[1:])
+    return sums
+
+
 @dataclass
 class Block:
     """Whole documents: their rows of the batch, and their bytes back to back."""
@@ -84,10 +91,7 @@ class Block:
 
     def prefix_hash(self, lower: bool = False) -> np.ndarray:
         """Running sums from which ``span_hash`` takes the hash of any span; ``lower`` folds A-Z."""
-        n = len(self.data)
-        sums = np.zeros(n + 1, np.uint64)
-        np.cumsum((_LOWER if lower else _VALUES)[self.data] * _power_table(_BASE, n), out=sums[1:])
-        return sums
+        return hash_sums(self.data, _LOWER if lower else _VALUES)
 
     def words(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Start and end of every word, and the number of words before each document."""
