@@ -71,11 +71,11 @@ def licence_notices(docs: DataFrame, least: float = LEAST) -> DataFrame:
              .where((F.size("words") - 1).between(shortest, longest * 2))
              .select("doc_id", bigrams(F.col("words")).alias("own"))
              .where(F.size("own").between(shortest, longest)))
-    scored = F.array(*[F.struct(
-        F.when(F.size("own").between(len(t.wanted) * ratio, len(t.wanted) / ratio),
-               2.0 * F.size(F.array_intersect("own", F.lit(t.wanted))) / (F.size("own") + len(t.wanted))).otherwise(0.0).alias("dice"),
-        F.lit(t.licence).alias("licence")) for t in templates])
-    matched = pairs.withColumn("scored", scored).withColumn("best", F.array_max("scored").getField("dice")).where(F.col("best") >= least)
+    known = F.array(*[F.struct(F.lit(t.licence).alias("licence"), F.array(*map(F.lit, t.wanted)).alias("wanted")) for t in templates])
+    dice = lambda t: 2.0 * F.size(F.array_intersect("own", t["wanted"])) / (F.size("own") + F.size(t["wanted"]))
+    near = F.filter(known, lambda t: F.size("own").between(F.size(t["wanted"]) * ratio, F.size(t["wanted"]) / ratio))
+    scored = F.filter(F.transform(near, lambda t: F.struct(dice(t).alias("dice"), t["licence"].alias("licence"))), lambda s: s["dice"] >= least)
+    matched = pairs.withColumn("scored", scored).where(F.size("scored") > 0).withColumn("best", F.array_max("scored")["dice"])
     named = matched.select("doc_id", "best", F.explode(F.array_distinct(F.transform(
         F.filter("scored", lambda s: s["dice"] == F.col("best")), lambda s: s["licence"]))).alias("licence"))
     return named.groupBy("doc_id", "licence").agg(F.max("best").alias("dice"), F.count("*").alias("n_notices"))
