@@ -3,12 +3,18 @@
 Every sentence of a text is normalised and compared with short licence
 templates.  Before any bigram is built, a sentence is dropped if its length
 alone rules out a match with every template: a Dice coefficient of ``least``
-needs bigram counts whose ratio is at least ``least / (2 - least)``.
+needs bigram counts whose ratio is at least ``least / (2 - least)``.  The same
+bound says how many of a template's bigrams a match can lack, and so which
+words it can't do without.
 Everything is column expressions; the templates are part of the plan.
 """
 
 from __future__ import annotations
 
+import math
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -53,6 +59,17 @@ def _templates(spark: SparkSession) -> DataFrame:
     return rows.select("licence", bigrams(normalised_words(F.col("template"))).alias("wanted"))
 
 
+def telling_words(wanted: list[str], least: float) -> set[str]:
+    """Words of which every match of a template has one.
+
+    A match lacks less than a certain number of the template's bigrams, so it
+    has one of any that many; the ones with the longest words tell most.
+    """
+    must = len(wanted) - math.ceil(len(wanted) * least / (2 - least)) + 1
+    longest = sorted((max(pair.split(), key=len) for pair in wanted), key=lambda w: (-len(w), w))
+    return {w.replace("_", ".") for w in longest[:must]}
+
+
 def licence_notices(docs: DataFrame, least: float = LEAST) -> DataFrame:
     """``doc_id, licence, dice, n_notices``: the licences that a text states, with the best match of each.
 
@@ -64,9 +81,11 @@ def licence_notices(docs: DataFrame, least: float = LEAST) -> DataFrame:
     sizes = [len(t.wanted) for t in templates]
     ratio = least / (2 - least)
     shortest, longest = min(sizes) * ratio, max(sizes) / ratio
-    sentences = docs.select("doc_id", F.explode(F.split("text", r"\n|(?<=[.;:!?])\s+(?=\p{Lu})")).alias("sentence"))
+    words = sorted(set().union(*(telling_words(t.wanted, least) for t in templates)))
+    told = lambda text: reduce(or_, [F.contains(F.lower(text), F.lit(w)) for w in words])
+    sentences = docs.where(told(F.col("text"))).select("doc_id", F.explode(F.split("text", r"\n|(?<=[.;:!?])\s+(?=\p{Lu})")).alias("sentence"))
     # A sentence of n distinct bigrams has over n spaces or marks between its words.
-    pairs = (sentences.where(F.length("sentence") > shortest * 2)
+    pairs = (sentences.where((F.length("sentence") > shortest * 2) & told(F.col("sentence")))
              .withColumn("words", normalised_words(F.col("sentence")))
              .where((F.size("words") - 1).between(shortest, longest * 2))
              .select("doc_id", bigrams(F.col("words")).alias("own"))
