@@ -37,6 +37,8 @@ BITMAP = 16
 FREQUENT = 100_000
 #: Documents of one block of texts in which an n-gram must be to be considered frequent.
 FREQUENT_IN_BLOCK = 3
+#: Documents of a column that are compared with each other in one piece.
+BLOCK_ROWS = 2_000
 #: Comparisons with one document per column go on while more pairs than this per incidence remain.
 PAIRS_PER_ROW = 4
 
@@ -130,6 +132,58 @@ def _links(pairs: DataFrame, nodes: DataFrame, docs: DataFrame) -> DataFrame:
     return stored(counted.where(100 * F.col("overlap") >= SIMILARITY * (size - F.col("overlap"))).select("a", "b"))
 
 
+def _compare_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Pairs of a block of the product that its bounds allow; rows come in order of column and block pair."""
+    held: list[pa.RecordBatch] = []
+
+    def pairs(parts: list[pa.RecordBatch]) -> pa.RecordBatch:
+        rows = pa.Table.from_batches(parts)
+        node, label, size, own = (rows[c].to_numpy() for c in ("node", "label", "size", "own"))
+        bits = rows["bitmap"].combine_chunks().flatten().to_numpy().view(np.uint64).reshape(-1, BITMAP)
+        across = rows["one"][0].as_py() != rows["other"][0].as_py()
+        found: list[np.ndarray] = []
+        step = max(1, (1 << 18) // len(node))
+        for first in range(0, len(node), step):
+            part = slice(first, first + step)
+            total = size[part, None] + size[None].astype(np.int64)
+            unequal = np.bitwise_count(bits[part, None] ^ bits[None]).sum(2, dtype=np.int64)
+            possible = (total - unequal >= 2 * -(-SIMILARITY * total // (100 + SIMILARITY))) & (label[part, None] != label[None])
+            possible &= node[part, None] < node[None]
+            if across:
+                possible &= own[part, None] != own[None]
+            found.append(np.argwhere(possible) + [first, 0])
+        at = np.concatenate(found)
+        return pa.RecordBatch.from_arrays([pa.array(node[at[:, 0]]), pa.array(node[at[:, 1]])], ["a", "b"])
+
+    for batch in batches:
+        keys = np.stack([batch.column(k).to_numpy() for k in range(3)])
+        cuts = [0, *(np.flatnonzero((keys[:, 1:] != keys[:, :-1]).any(0)) + 1).tolist(), batch.num_rows]
+        for first, last in zip(cuts[:-1], cuts[1:]):
+            if held and any(held[-1].column(k)[0].as_py() != keys[k, first] for k in range(3)):
+                yield pairs(held)
+                held = []
+            if last > first:
+                held.append(batch.slice(first, last - first))
+    if held:
+        yield pairs(held)
+
+
+def _possible_across(labelled: DataFrame, in_group: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Pairs of nodes of different groups that share a column and that sizes and bitmaps allow to be linked.
+
+    A column of many documents is cut into blocks, and every pair of blocks is
+    a task's work of its own.
+    """
+    open_ = (in_group.groupBy("gram").agg(F.count("*").alias("labels"), F.sum("n").alias("all")).where("labels > 1")
+             .select("gram", F.ceil(F.col("all") / BLOCK_ROWS).cast("int").alias("blocks")))
+    rows = (labelled.drop("size", "shared").join(open_, "gram").join(nodes.select("node", "size", "bitmap"), "node")
+            .withColumn("own", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))
+            .withColumn("with", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))))
+    dealt = rows.select("gram", F.least("own", "with").alias("one"), F.greatest("own", "with").alias("other"), "own", "node", "label", "size", "bitmap")
+    return (dealt.repartition("gram", "one", "other").sortWithinPartitions("gram", "one", "other")
+            .mapInArrow(_compare_blocks, "a long, b long"))
+
+
 def near_duplicates(docs: DataFrame) -> DataFrame:
     """``doc_id, n_shingles, component_id``: the least document id that links lead to.
 
@@ -147,11 +201,15 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     shared = stored(rows.groupBy("gram").count().where("count > 1").select("gram"))
     incidence = stored(rows.join(shared, "gram", "left_semi").distinct())
 
+    # How much of a document's columns it shares: highest for the text from which a group's copies were edited.
+    typical = incidence.groupBy("node").agg((F.count("*") / F.first("size")).alias("shared"))
+    incidence = stored(incidence.join(typical, "node"))
     links, turn = None, 0
     labelled = incidence.withColumn("label", F.col("node"))
     while True:
-        # In each column, everything is compared with the document that comes first in an order that changes every turn.
-        place = F.xxhash64("node", F.lit(turn))
+        # In each column, everything is compared with a typical document, another one every turn.
+        chance = F.pmod(F.xxhash64("node", F.lit(turn)), F.lit(1 << 20)) / (1 << 20)
+        place = -F.col("shared") * (1 - chance * min(turn, 4) / 4) - chance / (1 << 20)
         first = labelled.groupBy("gram").agg(F.min(place).alias("place"))
         pivots = labelled.withColumn("place", place).join(first, ["gram", "place"]).select("gram", F.col("node").alias("a"), F.col("label").alias("label_a"))
         star = labelled.join(pivots, "gram").where("label != label_a").select(F.least("a", "node").alias("a"), F.greatest("a", "node").alias("b")).distinct()
@@ -167,10 +225,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         if not any_new or (left.pairs or 0) <= PAIRS_PER_ROW * left.rows:
             break
     if left.pairs:
-        a, b = (labelled.select("gram", F.col("node").alias(k), F.col("size").alias(f"size_{k}"), F.col("label").alias(f"label_{k}")) for k in "ab")
-        across = (a.join(b, "gram").where("a < b and label_a != label_b")
-                  .where((100 * F.col("size_a") >= SIMILARITY * F.col("size_b")) & (100 * F.col("size_b") >= SIMILARITY * F.col("size_a")))
-                  .select("a", "b").distinct())
+        across = _possible_across(labelled, in_group, nodes).distinct()
         found = _links(across, nodes, docs)
         if not found.isEmpty():
             labels = components(links.unionByName(found))
