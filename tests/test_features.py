@@ -87,12 +87,18 @@ def test_missing_column_fails(spark):
         feat.build_features(raw)
 
 
-def test_route_join_broadcasts_under_limit_and_shuffles_beyond(spark):
+def test_route_join_gives_the_same_rows_with_and_without_broadcast(spark):
     raw = frame(spark, [trip(i, pu=1 + i % 3) for i in range(20)])
-    small = plan_text(feat.build_features(raw))
-    assert "BroadcastHashJoin" in small
-    big = feat.build_features(raw, broadcast_limit=1).collect()
-    assert len(big) == 20
+    small = sorted(feat.build_features(raw).collect())
+    assert len(small) == 20
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        shuffled = feat.build_features(raw)
+        assert "BroadcastHashJoin" not in plan_text(shuffled)
+        assert sorted(shuffled.collect()) == small
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
 
 
 @pytest.mark.parametrize("name,sql", [("features", feat.FEATURES_SQL), ("excluded", feat.EXCLUDED_SQL)])

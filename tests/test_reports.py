@@ -1,12 +1,14 @@
 """Reports, splits, statistics and drift against their DuckDB reference SQL at sf0.01."""
 
+import re
+
 import pytest
 
 from tripscope.operators import dedup, drift, reports, split, zscore
-from tripscope.plans import jobs
-from tripscope.sources import unify
+from tripscope.plans import catalog, jobs
+from tripscope.sources import tables, unify
 
-from .helpers import assert_same, duck
+from .helpers import assert_same, duck, plan_text
 
 CASES = {
     "executive_summary": (jobs.executive_summary, reports.EXECUTIVE_SUMMARY_SQL),
@@ -24,6 +26,8 @@ CASES = {
     "distinct_routes": (jobs.distinct_routes, reports.DISTINCT_ROUTES_SQL),
     "baseline_coverage": (jobs.baseline_coverage, reports.BASELINE_COVERAGE_SQL),
     "exclusion_counts": (jobs.exclusion_counts, reports.EXCLUSION_COUNTS_SQL),
+    "excluded_by_hour": (jobs.excluded_by_hour, reports.EXCLUDED_BY_HOUR_SQL),
+    "route_deviation_extremes": (jobs.route_deviation_extremes, reports.ROUTE_DEVIATION_EXTREMES_SQL),
     "top_excluded": (jobs.top_excluded, reports.TOP_EXCLUDED_SQL),
     "passenger_summary": (jobs.passenger_summary, reports.PASSENGER_SUMMARY_SQL),
     "fare_per_mile_histogram": (jobs.fare_per_mile_histogram, reports.FARE_PER_MILE_HISTOGRAM_SQL),
@@ -88,3 +92,37 @@ def test_sample_is_exact_size_and_partition_free(spark, sf001):
     ida = sorted(r[0] for r in a.select("trip_id").collect())
     assert len(ida) == 500 and len(set(ida)) == 500
     assert ida == sorted(r[0] for r in b.select("trip_id").collect())
+
+
+@pytest.mark.parametrize("job", [jobs.busiest_hours, jobs.executive_summary, jobs.top_fares, jobs.expensive_routes])
+def test_reports_read_the_trips_once(spark, sf001, job):
+    plan = plan_text(job(spark, sf001))
+    assert "Join" not in plan
+    assert len(re.findall(r"^\(\d+\) Scan parquet", plan, re.M)) == 1
+
+
+def test_every_listed_report_runs(spark, sf0001):
+    for row in catalog.available_reports(spark).collect():
+        assert catalog.run_named_query(spark, sf0001, row.name).columns
+    with pytest.raises(KeyError):
+        catalog.run_named_query(spark, sf0001, "no such report")
+
+
+def test_top_anomalies_takes_flagged_trips_by_score(spark):
+    rows = [(i, 1, 2, 3.0, 10.0, 4.0, score, flag) for i, (score, flag) in enumerate([(0.71234, True), (0.9, False), (0.8, True), (0.8, True)])]
+    scored = spark.createDataFrame(rows, "trip_id long, PULocationID int, DOLocationID int, trip_distance double, speed_mph double, "
+                                         "fare_per_mile double, iso_forest_score double, iso_forest_flag boolean")
+    assert [r.unusualness_score for r in reports.top_anomalies(scored).collect()] == [0.8, 0.8, 0.7123]
+
+
+def test_read_by_name_keeps_all_columns_of_a_folder(spark, scratch):
+    """Files of one folder, made up here, whose columns and types differ."""
+    folder = f"{scratch}/landed"
+    spark.createDataFrame([(1, "x")], "a int, b string").write.mode("append").parquet(folder)
+    spark.createDataFrame([(2, 5)], "a int, c int").write.mode("append").parquet(folder)
+    rows = tables.read_by_name(spark, [folder]).orderBy("a").collect()
+    assert [(r.a, r.b, r.c) for r in rows] == [(1, "x", None), (2, None, 5)]
+    spark.createDataFrame([(3, 1.5)], "a int, c double").write.mode("append").parquet(folder)
+    spark.createDataFrame([("4", 7)], "a string, c int").write.mode("append").parquet(folder)
+    rows = tables.read_by_name(spark, [folder]).orderBy("a").collect()
+    assert [(r.a, r.b, r.c) for r in rows] == [("1", "x", None), ("2", None, 5.0), ("3", None, 1.5), ("4", None, 7.0)]

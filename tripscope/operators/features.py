@@ -16,7 +16,6 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -34,7 +33,6 @@ DEFAULT_START = "2024-01-01"
 DEFAULT_END = "2024-01-31"
 MIN_ROUTE_TRIPS = 5
 MIN_DISTANCE = 0.1
-ROUTE_BROADCAST_LIMIT = 2_000_000
 
 # Source columns the feature stage reads (besides the load id ``trip_id``).
 REQUIRED_SOURCE_COLUMNS = (
@@ -153,17 +151,13 @@ def route_baselines(kept: DataFrame, keys: Sequence[str] = ROUTE,
 
 
 def attach_route_baseline(kept: DataFrame, keys: Sequence[str] = ROUTE,
-                          min_trips: int = MIN_ROUTE_TRIPS,
-                          broadcast_limit: int = ROUTE_BROADCAST_LIMIT) -> DataFrame:
+                          min_trips: int = MIN_ROUTE_TRIPS) -> DataFrame:
     """Add ``route_trip_count`` and ``route_avg_fare_per_mile`` to every row.
 
-    The statistics are cached (they are tiny) and counted; under
-    ``broadcast_limit`` rows they are broadcast, otherwise joined by a shuffle.
+    Spark broadcasts the per-route table where its measured size allows and
+    shuffles both sides otherwise, splitting a route that holds very many trips.
     """
-    stats = route_baselines(kept, keys, min_trips).persist(StorageLevel.MEMORY_AND_DISK)
-    n_routes = stats.count()
-    side = F.broadcast(stats) if n_routes <= broadcast_limit else stats
-    return kept.join(side, list(keys), "inner")
+    return kept.join(route_baselines(kept, keys, min_trips), list(keys), "inner")
 
 
 def add_route_deviation(df: DataFrame, min_trips: int = MIN_ROUTE_TRIPS) -> DataFrame:
@@ -177,8 +171,7 @@ def add_route_deviation(df: DataFrame, min_trips: int = MIN_ROUTE_TRIPS) -> Data
 
 
 def build_features(raw: DataFrame, start: str = DEFAULT_START, end: str = DEFAULT_END,
-                   min_trips: int = MIN_ROUTE_TRIPS, reserved: Sequence[int] = RESERVED_ZONES,
-                   broadcast_limit: int = ROUTE_BROADCAST_LIMIT) -> DataFrame:
+                   min_trips: int = MIN_ROUTE_TRIPS, reserved: Sequence[int] = RESERVED_ZONES) -> DataFrame:
     """The feature table: one row per kept trip, in the stage's column order."""
     require_columns(raw, ("trip_id", *REQUIRED_SOURCE_COLUMNS))
     kept = (
@@ -188,7 +181,7 @@ def build_features(raw: DataFrame, start: str = DEFAULT_START, end: str = DEFAUL
         .transform(add_time_features)
         .transform(add_rate_features)
     )
-    with_base = attach_route_baseline(kept, ROUTE, min_trips, broadcast_limit)
+    with_base = attach_route_baseline(kept, ROUTE, min_trips)
     return add_route_deviation(with_base, min_trips).select(*FEATURE_COLUMNS)
 
 

@@ -8,11 +8,11 @@ merge of ``k`` rows per partition.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripscope.functions.exprs import exact_mean, exact_sum, pct, round_half
-from tripscope.operators.features import EXCLUDED_SQL, FEATURES_SQL, ROUTE, route_baselines
+from tripscope.operators.features import EXCLUDED_SQL, FEATURES_SQL, ROUTE, ROUTE_FARE_BASELINES_SQL, route_baselines
 
 HOUR = "hour_of_day"
 
@@ -62,18 +62,8 @@ def route_fare_baselines(kept: DataFrame) -> DataFrame:
     return route_baselines(kept)
 
 
-def expensive_routes(features: DataFrame, k: int = 20) -> DataFrame:
-    """Reliable routes by their fare-per-mile baseline (grouping acts as a distinct)."""
-    return (features.where(F.col("has_reliable_route_baseline"))
-            .groupBy(*ROUTE)
-            .agg(F.first("route_trip_count").alias("route_trip_count"),
-                 round_half(F.first("route_avg_fare_per_mile"), 2).alias("avg_fare_per_mile"))
-            .orderBy(F.desc("avg_fare_per_mile"), *ROUTE)
-            .limit(k))
-
-
-def expensive_routes_from_baselines(baselines: DataFrame, k: int = 20) -> DataFrame:
-    """The same report read from the per-route table, which is far smaller than the trips."""
+def expensive_routes(baselines: DataFrame, k: int = 20) -> DataFrame:
+    """Reliable routes by their fare per mile, read from the per-route table."""
     return (baselines.where(F.col("has_reliable_route_baseline"))
             .select(*ROUTE, "route_trip_count",
                     round_half("route_avg_fare_per_mile", 2).alias("avg_fare_per_mile"))
@@ -81,6 +71,23 @@ def expensive_routes_from_baselines(baselines: DataFrame, k: int = 20) -> DataFr
             .limit(k))
 
 
+def route_deviation_extremes(features: DataFrame, per_route: int = 5) -> DataFrame:
+    """For each reliable route, the trips whose fare per mile is furthest from the route's, dearer or cheaper."""
+    furthest = Window.partitionBy(*ROUTE).orderBy(F.desc(F.abs("fare_per_mile_deviation")), "trip_id")
+    return (features.where(F.col("has_reliable_route_baseline"))
+            .withColumn("rank", F.row_number().over(furthest)).where(F.col("rank") <= per_route)
+            .select(*ROUTE, "rank", "trip_id", "vendor_id", "pickup_time", "trip_distance", "duration_minutes", "fare_amount",
+                    "fare_per_mile", "route_avg_fare_per_mile", "fare_per_mile_deviation", "route_trip_count"))
+
+
+def top_anomalies(scored: DataFrame, k: int = 20) -> DataFrame:
+    """Flagged trips by forest score, highest first; the score shown to 4 places."""
+    return (scored.where(F.col("iso_forest_flag"))
+            .orderBy(F.desc("iso_forest_score"), "trip_id").limit(k)
+            .select("PULocationID", "DOLocationID", "trip_distance", "speed_mph", "fare_per_mile",
+                    round_half("iso_forest_score", 4).alias("unusualness_score")))
+
+
 def pickup_hotspots(features: DataFrame, k: int = 15) -> DataFrame:
     return (features.groupBy("PULocationID").agg(F.count(F.lit(1)).alias("trips"))
             .orderBy(F.desc("trips"), "PULocationID").limit(k))
@@ -132,6 +139,12 @@ def exclusion_counts(excluded: DataFrame) -> DataFrame:
             .orderBy(F.desc("trips"), "reason_excluded"))
 
 
+def excluded_by_hour(excluded: DataFrame) -> DataFrame:
+    """When trips that are set aside occur, for each reason."""
+    return (excluded.groupBy("reason_excluded", F.col(HOUR).cast("long").alias(HOUR)).agg(F.count(F.lit(1)).alias("trips"))
+            .orderBy("reason_excluded", HOUR))
+
+
 def top_excluded(excluded: DataFrame, k: int = 15) -> DataFrame:
     return (excluded.orderBy(F.desc_nulls_last("fare_amount"), "trip_id").limit(k)
             .select("trip_id", "vendor_id", "hour_of_day", "trip_distance", "fare_amount",
@@ -204,13 +217,22 @@ SELECT PULocationID, DOLocationID, CAST(count(*) AS BIGINT) AS trips,
 FROM features GROUP BY PULocationID, DOLocationID
 ORDER BY trips DESC, PULocationID, DOLocationID LIMIT 20"""
 
-EXPENSIVE_ROUTES_SQL = f"""{_F}
-SELECT PULocationID, DOLocationID, route_trip_count,
-       round(route_avg_fare_per_mile * 100) / 100 AS avg_fare_per_mile
-FROM features WHERE has_reliable_route_baseline
-GROUP BY PULocationID, DOLocationID, route_trip_count, route_avg_fare_per_mile
+EXPENSIVE_ROUTES_SQL = f"""
+SELECT PULocationID, DOLocationID, route_trip_count, route_avg_fare_per_mile AS avg_fare_per_mile
+FROM ({ROUTE_FARE_BASELINES_SQL}) AS routes WHERE has_reliable_route_baseline
 ORDER BY avg_fare_per_mile DESC, PULocationID, DOLocationID LIMIT 20"""
 
+EXCLUDED_BY_HOUR_SQL = f"""
+SELECT reason_excluded, CAST(hour_of_day AS BIGINT) AS hour_of_day, CAST(count(*) AS BIGINT) AS trips
+FROM ({EXCLUDED_SQL}) AS excluded GROUP BY ALL ORDER BY ALL"""
+
+ROUTE_DEVIATION_EXTREMES_SQL = f"""{_F}
+SELECT PULocationID, DOLocationID, CAST(row_number() OVER (
+           PARTITION BY PULocationID, DOLocationID ORDER BY abs(fare_per_mile_deviation) DESC, trip_id) AS INTEGER) AS rank,
+       trip_id, vendor_id, pickup_time, trip_distance, duration_minutes, fare_amount, fare_per_mile,
+       route_avg_fare_per_mile, fare_per_mile_deviation, route_trip_count
+FROM features WHERE has_reliable_route_baseline QUALIFY rank <= 5"""
+
 PICKUP_HOTSPOTS_SQL = f"""{_F}
 SELECT PULocationID, CAST(count(*) AS BIGINT) AS trips
 FROM features GROUP BY PULocationID ORDER BY trips DESC, PULocationID LIMIT 15"""

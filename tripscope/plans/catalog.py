@@ -1,83 +1,41 @@
-"""The named-query catalogue: a stable name, a category, a description, a source and a chart hint.
+"""Reports that can be asked for by name.
 
-A named query is a ``DataFrame -> DataFrame`` function bound to the table it
-reads: ``features`` (every analysed trip) or ``scored`` (validation trips
-with their flags).  Adding a query means adding one entry.
+The catalogue is a table from names to jobs, so a report that is asked for
+reads exactly what its job reads and nothing else.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
-from dataclasses import dataclass
-
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-from tripscope.functions.exprs import round_half
-from tripscope.operators import reports
-
-FEATURES, SCORED = "features", "scored"
-
-
-def top_anomalies(scored: DataFrame, k: int = 20) -> DataFrame:
-    """Flagged trips by forest score, highest first; the score shown to 4 places."""
-    return (scored.where(F.col("iso_forest_flag"))
-            .orderBy(F.desc("iso_forest_score"), "trip_id").limit(k)
-            .select("PULocationID", "DOLocationID", "trip_distance", "speed_mph", "fare_per_mile",
-                    round_half("iso_forest_score", 4).alias("unusualness_score")))
-
-
-@dataclass(frozen=True)
-class NamedQuery:
-    name: str
-    category: str
-    description: str
-    source: str
-    chart: str
-    run: Callable[[DataFrame], DataFrame]
-
-
-_ENTRIES = (
-    ("executive_summary", "Executive", "Headline totals: trips, revenue, average fare and distance",
-     FEATURES, "metrics", reports.executive_summary),
-    ("revenue_by_hour", "Revenue", "Total revenue for each hour of the day", FEATURES, "line", reports.revenue_by_hour),
-    ("top_fares", "Revenue", "The 20 trips with the highest fares", FEATURES, "table", reports.top_fares),
-    ("avg_tip_by_hour", "Tips", "Average tip for each hour of the day", FEATURES, "line", reports.avg_tip_by_hour),
-    ("popular_routes", "Routes", "The 20 most travelled routes with their average fare", FEATURES, "table",
-     reports.popular_routes),
-    ("expensive_routes", "Routes", "Routes with a reliable baseline that cost most per mile", FEATURES, "table",
-     reports.expensive_routes),
-    ("pickup_hotspots", "Location", "The 15 busiest pickup zones", FEATURES, "bar", reports.pickup_hotspots),
-    ("busiest_hours", "Time", "Trips in each hour of the day", FEATURES, "bar", reports.busiest_hours),
-    ("longest_trips", "Distance", "The 20 longest trips", FEATURES, "table", reports.longest_trips),
-    ("avg_speed_by_hour", "Speed", "Average speed for each hour of the day", FEATURES, "line",
-     reports.avg_speed_by_hour),
-    ("vendor_comparison", "Vendor", "Trips, average fare and tip per meter vendor", FEATURES, "table",
-     reports.vendor_comparison),
-    ("top_anomalies", "Anomalies", "The 20 flagged trips the forest finds most unusual", SCORED, "table",
-     top_anomalies),
-)
-
-NAMED_QUERIES: dict[str, NamedQuery] = {e[0]: NamedQuery(*e) for e in _ENTRIES}
-
-
-class UnknownQueryError(KeyError):
-    """No named query has this name."""
-
-
-def list_named_queries() -> dict[str, list[str]]:
-    """Query names grouped by category, in catalogue order."""
-    grouped: dict[str, list[str]] = {}
-    for q in NAMED_QUERIES.values():
-        grouped.setdefault(q.category, []).append(q.name)
-    return grouped
-
-
-def run_named_query(name: str, tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Run a named query against its source table from ``tables`` (keys ``features``, ``scored``)."""
-    if name not in NAMED_QUERIES:
-        raise UnknownQueryError(name)
-    q = NAMED_QUERIES[name]
-    if q.source not in tables or tables[q.source] is None:
-        raise KeyError(f"query {name} needs the {q.source} table")
-    return q.run(tables[q.source])
+from pyspark.sql import DataFrame, SparkSession
+
+from tripscope.plans import jobs
+
+#: Name: what it is about, the question it answers, and its job.
+REPORTS = {
+    "avg_speed_by_hour": ("traffic", "How fast do trips go in each hour?", jobs.avg_speed_by_hour),
+    "avg_tip_by_hour": ("money", "In which hours do passengers tip best?", jobs.avg_tip_by_hour),
+    "busiest_hours": ("traffic", "How many trips start in each hour?", jobs.busiest_hours),
+    "excluded_by_hour": ("data quality", "When do trips occur that the analysis sets aside?", jobs.excluded_by_hour),
+    "executive_summary": ("money", "How many trips were there, and what did they bring in?", jobs.executive_summary),
+    "expensive_routes": ("routes", "Which well-travelled routes cost most per mile?", jobs.expensive_routes),
+    "longest_trips": ("routes", "Which trips went furthest?", jobs.longest_trips),
+    "pickup_hotspots": ("routes", "In which zones do most trips start?", jobs.pickup_hotspots),
+    "popular_routes": ("routes", "Between which zones do most trips go?", jobs.popular_routes),
+    "revenue_by_hour": ("money", "Which hours bring in most?", jobs.revenue_by_hour),
+    "route_deviation_extremes": ("unusual trips", "Which fares stray furthest from their route's usual price?", jobs.route_deviation_extremes),
+    "top_anomalies": ("unusual trips", "Which flagged trips does the forest find most unusual?", jobs.top_anomalies),
+    "top_fares": ("money", "Which trips cost most?", jobs.top_fares),
+    "vendor_comparison": ("money", "How do the meter vendors compare?", jobs.vendor_comparison),
+}
+
+
+def available_reports(spark: SparkSession) -> DataFrame:
+    """``name, topic, question`` of every report, to choose from."""
+    return spark.createDataFrame([(name, *about[:2]) for name, about in REPORTS.items()], "name string, topic string, question string")
+
+
+def run_named_query(spark: SparkSession, root: str, name: str = "top_anomalies") -> DataFrame:
+    """The report of that name over the tables in ``root``."""
+    if name not in REPORTS:
+        raise KeyError(f"no report is called {name}; there are {', '.join(REPORTS)}")
+    return REPORTS[name][2](spark, root)

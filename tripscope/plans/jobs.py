@@ -53,6 +53,11 @@ def kept_trips(spark: SparkSession, root: str) -> DataFrame:
             .transform(feat.filter_valid_trips).transform(feat.add_time_features))
 
 
+def rated_trips(spark: SparkSession, root: str) -> DataFrame:
+    """Kept trips with their rates: all that reports without route baselines need, in one scan."""
+    return feat.add_rate_features(kept_trips(spark, root))
+
+
 class Split:
     """The feature table with its time cut, training and validation sides."""
 
@@ -89,6 +94,10 @@ def exclusion_counts(spark: SparkSession, root: str) -> DataFrame:
     return reports.exclusion_counts(excluded(spark, root))
 
 
+def excluded_by_hour(spark: SparkSession, root: str) -> DataFrame:
+    return reports.excluded_by_hour(excluded(spark, root))
+
+
 def top_excluded(spark: SparkSession, root: str) -> DataFrame:
     return reports.top_excluded(excluded(spark, root))
 
@@ -108,51 +117,55 @@ def trip_null_counts(spark: SparkSession, root: str) -> DataFrame:
 # ---------------------------------------------------------- named reports
 
 def executive_summary(spark: SparkSession, root: str) -> DataFrame:
-    return reports.executive_summary(features(spark, root))
+    return reports.executive_summary(rated_trips(spark, root))
 
 
 def revenue_by_hour(spark: SparkSession, root: str) -> DataFrame:
-    return reports.revenue_by_hour(features(spark, root))
+    return reports.revenue_by_hour(rated_trips(spark, root))
 
 
 def top_fares(spark: SparkSession, root: str) -> DataFrame:
-    return reports.top_fares(features(spark, root))
+    return reports.top_fares(rated_trips(spark, root))
 
 
 def avg_tip_by_hour(spark: SparkSession, root: str) -> DataFrame:
-    return reports.avg_tip_by_hour(features(spark, root))
+    return reports.avg_tip_by_hour(rated_trips(spark, root))
 
 
 def popular_routes(spark: SparkSession, root: str) -> DataFrame:
-    return reports.popular_routes(features(spark, root))
+    return reports.popular_routes(rated_trips(spark, root))
 
 
 def expensive_routes(spark: SparkSession, root: str) -> DataFrame:
-    return reports.expensive_routes(features(spark, root))
+    return reports.expensive_routes(route_fare_baselines(spark, root))
+
+
+def route_deviation_extremes(spark: SparkSession, root: str) -> DataFrame:
+    return reports.route_deviation_extremes(features(spark, root))
 
 
 def pickup_hotspots(spark: SparkSession, root: str) -> DataFrame:
-    return reports.pickup_hotspots(features(spark, root))
+    return reports.pickup_hotspots(rated_trips(spark, root))
 
 
 def busiest_hours(spark: SparkSession, root: str) -> DataFrame:
-    return reports.busiest_hours(features(spark, root))
+    return reports.busiest_hours(rated_trips(spark, root))
 
 
 def longest_trips(spark: SparkSession, root: str) -> DataFrame:
-    return reports.longest_trips(features(spark, root))
+    return reports.longest_trips(rated_trips(spark, root))
 
 
 def avg_speed_by_hour(spark: SparkSession, root: str) -> DataFrame:
-    return reports.avg_speed_by_hour(features(spark, root))
+    return reports.avg_speed_by_hour(rated_trips(spark, root))
 
 
 def vendor_comparison(spark: SparkSession, root: str) -> DataFrame:
-    return reports.vendor_comparison(features(spark, root))
+    return reports.vendor_comparison(rated_trips(spark, root))
 
 
 def distinct_routes(spark: SparkSession, root: str) -> DataFrame:
-    return reports.distinct_routes(features(spark, root))
+    return reports.distinct_routes(rated_trips(spark, root))
 
 
 def sample_trips(spark: SparkSession, root: str) -> DataFrame:
@@ -160,7 +173,7 @@ def sample_trips(spark: SparkSession, root: str) -> DataFrame:
 
 
 def fare_per_mile_histogram(spark: SparkSession, root: str) -> DataFrame:
-    return sampling.trimmed_histogram(features(spark, root), "fare_per_mile", q=0.99, max_bins=40)
+    return sampling.trimmed_histogram(rated_trips(spark, root), "fare_per_mile", q=0.99, max_bins=40)
 
 
 def passenger_summary(spark: SparkSession, root: str) -> DataFrame:
@@ -301,8 +314,7 @@ def top_scores(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
 
 
 def top_anomalies(spark: SparkSession, root: str, k: int = 20) -> DataFrame:
-    from tripscope.plans.catalog import top_anomalies as top
-    return top(score_trips_with_model(spark, root), k)
+    return reports.top_anomalies(score_trips_with_model(spark, root), k)
 
 
 def flagged_score_histogram(spark: SparkSession, root: str) -> DataFrame:
@@ -439,18 +451,6 @@ def ingest_trip_stream(spark: SparkSession, root: str) -> DataFrame:
     return read_landed(spark, paths)
 
 
-# -------------------------------------------------------- named queries
-
-def run_named_query(spark: SparkSession, root: str, name: str = "top_anomalies") -> DataFrame:
-    """Bind a named query to its source table (built from the root's tables) and run it."""
-    from tripscope.plans.catalog import NAMED_QUERIES, SCORED, run_named_query as run
-    source = NAMED_QUERIES[name].source if name in NAMED_QUERIES else None
-    tables = {"features": features(spark, root)}
-    if source == SCORED:
-        tables["scored"] = score_trips_with_model(spark, root)
-    return run(name, tables)
-
-
 # ------------------------------------------------------ monthly pipeline
 
 def monthly_trip_monitoring(spark: SparkSession, root: str, start: str = feat.DEFAULT_START,

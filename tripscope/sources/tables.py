@@ -79,9 +79,28 @@ def union_by_name(frames: Iterable[DataFrame], types: dict[str, str] | None = No
 
 
 def read_by_name(spark: SparkSession, globs: Sequence[str], types: dict[str, str] | None = None) -> DataFrame:
-    """Scan many Parquet file groups, aligning columns by name.
+    """Scan many Parquet files, aligning columns by name; a column that any file has is in the result.
 
-    Each glob is read as one group with its own footer schema; groups are cast
-    to ``types`` where given and unioned by name.
+    The files of a glob are read together, their schemas merged.  Where two of
+    them disagree on a type, the files are grouped by schema and each column gets
+    a type that holds all its values: ``types`` where given, text if any group has
+    text, else the wider number.
     """
-    return union_by_name((spark.read.parquet(g) for g in globs), types)
+    frames = []
+    for glob in globs:
+        try:
+            frames.append(spark.read.option("mergeSchema", True).parquet(glob))
+        except Exception as exc:
+            if "MERGE" not in str(exc).upper():
+                raise
+            frames += _read_by_schema(spark, glob)
+    texts = {f.name: "string" for frame in frames for f in frame.schema.fields if f.dataType.simpleString() == "string"}
+    return union_by_name(frames, texts | (types or {}))
+
+
+def _read_by_schema(spark: SparkSession, glob: str) -> list[DataFrame]:
+    """One frame for each distinct schema among the files of a glob."""
+    files: dict[str, list[str]] = {}
+    for path in spark.read.parquet(glob).inputFiles():
+        files.setdefault(spark.read.parquet(path).schema.json(), []).append(path)
+    return [spark.read.parquet(*paths) for paths in files.values()]
