@@ -4,8 +4,8 @@ The overlaps of all documents are the product of the document by n-gram
 incidence matrix with its transpose.  Only the part that can matter is worked
 out.  A document that shares four fifths of its n-grams with another one must
 share one of its ``n - ceil(0.8 n) + 1`` rarest, so only those columns are
-multiplied.  For each pair that meets in a column, sizes and a parity bitmap
-bound the overlap from above; pairs below the bound are dropped, and the
+multiplied.  For each pair that meets in a column, sizes, a parity bitmap and
+a histogram of hashes bound the overlap from above; pairs below the bound are dropped, and the
 others' overlaps are counted in full.
 
 Only connections matter, not all pairs of a group.  So in each block of the
@@ -33,6 +33,8 @@ WORDS = 5
 SIMILARITY = 80
 #: Words of 64 bits in a parity bitmap.
 BITMAP = 16
+#: Counters in a histogram of n-gram hashes.
+COUNTERS = 512
 #: N-grams treated as frequent, at most; they come last in the order of columns.
 FREQUENT = 100_000
 #: Documents of one block of texts in which an n-gram must be to be considered frequent.
@@ -78,9 +80,12 @@ def _profiles(block: Block) -> dict:
     bits = np.zeros((block.n_docs, BITMAP * 64), np.uint8)
     np.add.at(bits, (doc, (grams >> np.uint64(7)) % np.uint64(BITMAP * 64)), 1)
     maps = np.packbits(bits & 1, axis=1).view(np.int64)
+    places = (grams >> np.uint64(20)) % np.uint64(COUNTERS) + (doc * COUNTERS).astype(np.uint64)
+    histograms = np.minimum(np.bincount(places.astype(np.int64), minlength=block.n_docs * COUNTERS), 255).astype(np.uint8).reshape(-1, COUNTERS)
     distinct, counts = np.unique(grams, return_counts=True)
     frequent = distinct[counts >= FREQUENT_IN_BLOCK].view(np.int64)
     return {"doc_id": block.column("doc_id"), "n_shingles": size, "node": _nodes(grams, before), "bitmap": list(maps),
+            "histogram": [h.tobytes() for h in histograms],
             "frequent": [frequent] + [frequent[:0]] * (block.n_docs - 1)}
 
 
@@ -109,6 +114,18 @@ def _sets(docs: DataFrame) -> DataFrame:
     return map_blocks(docs, rows, "node long, grams binary")
 
 
+def _bound_by_histograms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Keeps pairs whose histograms allow them to be linked; this also parts long texts, whose bitmaps are too full to tell."""
+    for batch in batches:
+        a, b, size, x, y = batch.columns
+        if not batch.num_rows:
+            continue
+        x, y = (np.frombuffer(b"".join(h.to_pylist()), np.uint8).reshape(-1, COUNTERS).astype(np.int16) for h in (x, y))
+        total, unequal = size.to_numpy(), np.abs(x - y).sum(1, dtype=np.int64)
+        possible = pa.array(total - unequal >= 2 * -(-SIMILARITY * total // (100 + SIMILARITY)))
+        yield pa.RecordBatch.from_arrays([a.filter(possible), b.filter(possible)], ["a", "b"])
+
+
 def _count_overlaps(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         a, b, x, y = batch.columns
@@ -123,8 +140,11 @@ def _links(pairs: DataFrame, nodes: DataFrame, docs: DataFrame) -> DataFrame:
     side = lambda name: nodes.select(F.col("node").alias(name), F.col("size").alias(f"size_{name}"), F.col("bitmap").alias(f"bits_{name}"))
     unequal = F.aggregate(F.zip_with("bits_a", "bits_b", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda total, n: total + n)
     size = F.col("size_a") + F.col("size_b")
-    possible = stored(pairs.join(side("a"), "a").join(side("b"), "b")
-                      .where(size - unequal >= 2 * needed_overlap(F.col("size_a"), F.col("size_b"))).select("a", "b"))
+    allowed = (pairs.join(side("a"), "a").join(side("b"), "b")
+               .where(size - unequal >= 2 * needed_overlap(F.col("size_a"), F.col("size_b"))).select("a", "b", size.cast("long").alias("size")))
+    counts = nodes.select("node", "histogram")
+    possible = stored(allowed.join(counts.toDF("a", "counts_a"), "a").join(counts.toDF("b", "counts_b"), "b")
+                      .select("a", "b", "size", "counts_a", "counts_b").mapInArrow(_bound_by_histograms, "a long, b long"))
     wanted = possible.select(F.col("a").alias("node")).unionByName(possible.select(F.col("b").alias("node"))).distinct().join(nodes, "node").select("doc_id")
     sets = stored(_sets(docs.select("doc_id", "text").join(wanted, "doc_id", "left_semi")))
     counted = (possible.join(sets.toDF("a", "grams_a"), "a").join(sets.toDF("b", "grams_b"), "b").select("a", "b", "grams_a", "grams_b")
@@ -191,12 +211,13 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     similarity of 0.8 or more.  Texts without words, empty or null, have no
     n-grams and no links.
     """
-    profiles = stored(map_blocks(docs, _profiles, "doc_id long, n_shingles long, node long, bitmap array<long>, frequent array<long>"))
+    profiles = stored(map_blocks(docs, _profiles, "doc_id long, n_shingles long, node long, bitmap array<long>, histogram binary, frequent array<long>"))
     frequent = (profiles.select(F.explode("frequent").alias("gram")).groupBy("gram").count()
                 .orderBy(F.desc("count"), "gram").limit(FREQUENT).collect())
     order = np.array([r.gram for r in frequent], np.int64).view(np.uint64)
     nodes = stored(profiles.where("n_shingles > 0").groupBy("node").agg(
-        F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("size"), F.first("bitmap").alias("bitmap")))
+        F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("size"), F.first("bitmap").alias("bitmap"),
+        F.first("histogram").alias("histogram")))
     rows = _incidence(docs, order)
     shared = stored(rows.groupBy("gram").count().where("count > 1").select("gram"))
     incidence = stored(rows.join(shared, "gram", "left_semi").distinct())
