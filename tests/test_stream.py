@@ -119,3 +119,12 @@ def test_gate_boundaries(spark):
     strict, _ = quality_gate(df, nulls="reject")
     assert sorted(r["id"] for r in strict.collect()) == [1]
     assert F is not None
+
+
+def test_ingest_job_goes_on_where_it_stopped(spark, sf0001, scratch):
+    from tripscope.plans import jobs
+    first = jobs.ingest_trip_stream(spark, sf0001, out=f"{scratch}/ingest").count()
+    batches = spark.read.parquet(f"{scratch}/ingest/metrics").count()
+    assert first > 0
+    assert jobs.ingest_trip_stream(spark, sf0001, out=f"{scratch}/ingest").count() == first
+    assert spark.read.parquet(f"{scratch}/ingest/metrics").count() == batches

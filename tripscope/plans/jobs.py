@@ -439,11 +439,16 @@ def bloom_dedup_trip_messages(spark: SparkSession, root: str) -> DataFrame:
     return bloom_first_messages(trip_messages(spark, root))
 
 
-def ingest_trip_stream(spark: SparkSession, root: str) -> DataFrame:
-    """Run the stream ingest over the exported topic file; returns the landed clean rows."""
+def ingest_trip_stream(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Run the stream ingest over the exported topic file; returns the landed clean rows.
+
+    ``out`` is where the ingest lives: its landed rows and its checkpoint.  A run
+    on the same ``out`` goes on where the last one stopped and reads only new
+    messages; without ``out`` each run starts anew in a folder of its own.
+    """
     from tripscope.sources.stream import read_message_files
     from tripscope.streaming.ingest import IngestPaths, ingest_trip_stream as start, read_landed, record_progress
-    paths = IngestPaths.under(run_folder(spark, "ingest"))
+    paths = IngestPaths.under(out or run_folder(spark, "ingest"))
     stream = read_message_files(spark, root.rstrip("/"), file_glob=f"{T.TRIP_MESSAGES}.parquet")
     query = start(stream, paths)
     query.awaitTermination()
