@@ -10,7 +10,7 @@ from tripscope.operators.quality import quality_gate
 from tripscope.sources.stream import MESSAGE_SCHEMA, read_message_files
 from tripscope.sources.tables import read_named
 from tripscope.streaming.ingest import (LANDED_COLUMNS, IngestPaths, ingest_trip_stream, read_landed,
-                                        record_progress, running_duplicates)
+                                        read_quarantine, running_duplicates)
 
 T0 = datetime(2025, 3, 3, 6, 0, 0)
 
@@ -44,7 +44,6 @@ def run(spark, folder, paths, max_files=None):
     stream = read_message_files(spark, folder, file_glob="f*.parquet", max_files_per_trigger=max_files)
     query = ingest_trip_stream(stream, paths)
     query.awaitTermination()
-    record_progress(spark, query, paths)
     return read_landed(spark, paths)
 
 
@@ -67,9 +66,9 @@ def test_invalid_first_blocks_later_valid_and_old_unseen_is_kept(spark, scratch)
     paths = IngestPaths.under(f"{scratch}/out")
     landed = run(spark, folder, paths, max_files=1)
     assert keyset(landed) == [(0, 2), (0, 5), (0, 7)]
-    rejected = spark.read.parquet(paths.quarantine)
+    rejected = read_quarantine(spark, paths)
     assert [list(r["failed_rules"]) for r in rejected.collect()] == [["fare_amount"]]
-    assert running_duplicates(spark, paths).first()["duplicates_blocked"] == 3
+    assert running_duplicates(spark, paths).orderBy(F.desc("batch")).first()["duplicates_blocked"] == 3
 
 
 def test_stream_equals_batch_for_any_batch_size_and_restart(spark, sf0001, scratch):
@@ -94,19 +93,38 @@ def test_stream_equals_batch_for_any_batch_size_and_restart(spark, sf0001, scrat
     assert landed.columns == list(LANDED_COLUMNS)
     one_pass = IngestPaths.under(f"{scratch}/one")
     assert keyset(run(spark, folder, one_pass)) == keyset(clean)
-    blocked = running_duplicates(spark, paths).first()["duplicates_blocked"]
+    blocked = running_duplicates(spark, paths).orderBy(F.desc("batch")).first()["duplicates_blocked"]
     assert blocked == dedup.duplicate_count(batch).first()["duplicates_blocked"]
 
 
-def test_bloom_is_a_subset_within_the_bound(spark, sf001):
-    batch = read_named(spark, sf001, "trip_messages")
-    exact = set(keyset(dedup.first_messages(batch)))
-    approx = keyset(dedup.bloom_first_messages(batch))
-    assert len(approx) == len(set(approx)) and set(approx) <= exact
-    m, k = dedup.bloom_size()
-    assert (m, k) == (479_252, 6)
-    bound = 2 * dedup.expected_bloom_misses(len(exact), m, k) + 10
-    assert len(exact) - len(approx) <= bound
+def test_partitions_read_out_of_step_give_the_batch_result(spark, scratch):
+    by_partition = [
+        [msg(1, "2024-01-05 10:00:00", 12.0, minutes=5), msg(2, "2024-01-06 10:00:00", 15.0, minutes=6),
+         msg(3, None, 9.0, fare=-1.0, minutes=7), msg(4, "2024-01-08 10:00:00", 7.0, minutes=8)],
+        [msg(1, "2024-01-05 10:00:00", 12.0, minutes=1, partition=1),
+         msg(2, "2024-01-06 10:00:00", 15.0, fare=2000.0, minutes=2, partition=1),
+         msg(3, None, 9.0, minutes=3, partition=1), msg(4, "2024-01-08 10:00:00", 7.0, minutes=9, partition=1)],
+    ]
+    folder = f"{scratch}/topic"
+    write_files(spark, folder, by_partition)
+    for files in (1, 6):
+        paths = IngestPaths.under(f"{scratch}/out{files}")
+        assert keyset(run(spark, folder, paths, max_files=files)) == [(0, 4), (1, 1), (1, 3)]
+        assert keyset(read_quarantine(spark, paths)) == [(1, 2)]
+        last = running_duplicates(spark, paths).orderBy(F.desc("batch")).first()
+        assert (last["messages"], last["distinct_keys"], last["duplicates_blocked"]) == (8, 4, 4)
+
+
+def test_counts_outlast_the_recent_progress(spark, scratch):
+    folder, paths = f"{scratch}/topic", IngestPaths.under(f"{scratch}/out")
+    write_files(spark, folder, [[msg(i, "2024-01-05 10:00:00", float(i // 2), minutes=i)] for i in range(6)])
+    spark.conf.set("spark.sql.streaming.numRecentProgressUpdates", "2")
+    try:
+        run(spark, folder, paths, max_files=1)
+    finally:
+        spark.conf.unset("spark.sql.streaming.numRecentProgressUpdates")
+    counts = running_duplicates(spark, paths).orderBy("batch").collect()
+    assert [r["duplicates_blocked"] for r in counts] == [0, 1, 1, 2, 2, 3]
 
 
 def test_gate_boundaries(spark):

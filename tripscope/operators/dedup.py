@@ -1,32 +1,21 @@
-"""First-message deduplication of the trip topic, exact and in fixed memory.
+"""First-message deduplication of the trip topic.
 
 A message's key is its pickup time text and total amount; NULLs compare
 equal.  Arrival order is broker time, then partition, then offset, and the
 first message per key in that order is kept; error events are skipped first.
 
-The exact form is one ``groupBy(key)`` with ``min_by`` over the arrival
+It is one ``groupBy(key)`` with ``min_by`` over the arrival
 order.  The aggregate is partial, so a key repeated by a third of all
 messages is collapsed before the shuffle.
-
-The fixed-memory form tests each message against a Bloom filter in arrival
-order.  A repeat of an earlier key always tests present and never changes the
-filter, so running the filter over the exact first messages gives the same
-output as running it over all messages; that makes the hot-key collapse above
-safe.  The filter is split into shards by a hash of the key (a partitioned
-Bloom filter: the same false-positive rate as one filter of the total size),
-so shards run in parallel, one sequential scan each.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
-import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripscope.functions.workers import ship_by_value
 from tripscope.operators.quality import INGEST_RULES, expect_between, failed_rules
 
 KEY = ("tpep_pickup_datetime", "total_amount")
@@ -36,16 +25,6 @@ MESSAGE_COLUMNS = (
     "tpep_pickup_datetime", "tpep_dropoff_datetime", "passenger_count", "trip_distance",
     "fare_amount", "total_amount",
 )
-BLOOM_EXPECTED_KEYS = 50_000
-BLOOM_FALSE_POSITIVE = 0.01
-BLOOM_SHARDS = 8
-
-
-def bloom_size(expected: int = BLOOM_EXPECTED_KEYS, fp: float = BLOOM_FALSE_POSITIVE) -> tuple[int, int]:
-    """Bits and hash count of a filter for ``expected`` keys at rate ``fp`` (479,252 and 6 by default)."""
-    m = int(-(expected * math.log(fp)) / (math.log(2) ** 2))
-    k = int((m / expected) * math.log(2))
-    return m, k
 
 
 def arrival_order() -> Column:
@@ -87,61 +66,6 @@ def quarantined_messages(messages: DataFrame, rules=INGEST_RULES) -> DataFrame:
             .where(F.size("failed_rules") > 0))
 
 
-def _signature(key: Sequence[str]) -> Column:
-    parts = [F.coalesce(F.col(k).cast("string"), F.lit("\u0000")) for k in key]
-    return F.concat_ws("_", *parts)
-
-
-def _bloom_scan(n_bits_per_shard: list[int], k: int):
-    """mapInPandas body: per shard, test and add each message's bit positions in arrival order."""
-    def scan(parts):
-        filters: dict[int, np.ndarray] = {}
-        for pdf in parts:
-            if pdf.empty:
-                continue
-            pdf = pdf.sort_values(["_shard", *ARRIVAL], kind="stable")
-            shards = pdf["_shard"].to_numpy()
-            positions = np.stack([pdf[f"_h{i}"].to_numpy() for i in range(k)], axis=1)
-            keep = np.zeros(len(pdf), dtype=bool)
-            for row in range(len(pdf)):
-                s = int(shards[row])
-                bits = filters.get(s)
-                if bits is None:
-                    bits = filters[s] = np.zeros(n_bits_per_shard[s], dtype=bool)
-                pos = positions[row]
-                if not bits[pos].all():
-                    bits[pos] = True
-                    keep[row] = True
-            yield pdf.loc[keep, list(MESSAGE_COLUMNS)]
-    return scan
-
-
-def bloom_first_messages(messages: DataFrame, expected: int = BLOOM_EXPECTED_KEYS,
-                         fp: float = BLOOM_FALSE_POSITIVE, shards: int = BLOOM_SHARDS,
-                         key: Sequence[str] = KEY) -> DataFrame:
-    """Approximate first-message dedup: a subset of the exact result, missing only false positives."""
-    m, k = bloom_size(expected, fp)
-    shards = max(1, min(shards, m))
-    per_shard = [m // shards + (1 if s < m % shards else 0) for s in range(shards)]
-    firsts = first_messages(messages, key)
-    sig = _signature(key)
-    shard = F.pmod(F.xxhash64(sig, F.lit(-1)), F.lit(shards)).cast("int")
-    sizes = F.element_at(F.array(*[F.lit(b) for b in per_shard]), shard + 1)
-    hashed = firsts.withColumn("_shard", shard).withColumns({
-        f"_h{i}": F.pmod(F.xxhash64(sig, F.lit(i)), sizes.cast("long")) for i in range(k)})
-    schema = firsts.select(*MESSAGE_COLUMNS).schema
-    ship_by_value(__name__)
-    return (hashed.repartition(shards, "_shard")
-            .mapInPandas(_bloom_scan(per_shard, k), schema))
-
-
-def expected_bloom_misses(new_keys: int, m: int, k: int) -> float:
-    """Expected false positives over ``new_keys`` insertions into one filter of ``m`` bits."""
-    i = np.arange(new_keys, dtype=np.float64)
-    return float(((1.0 - np.exp(-k * i / m)) ** k).sum())
-
-
-
 # Reference SQL (DuckDB dialect) over a ``trip_messages`` view.
 FIRST_MESSAGES_CTE_SQL = """firsts AS (
   SELECT * EXCLUDE (rn) FROM (

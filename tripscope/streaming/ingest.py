@@ -4,23 +4,24 @@ Plan: source -> skip error events -> streaming aggregate by dedup key
 (update mode) -> ``foreachBatch`` sink.  No Python runs per row or per key.
 
 * The aggregate keeps, per key in the checkpointed state store, the earliest
-  message in arrival order (``min_by`` over broker time, partition, offset)
-  and the first and last micro-batch timestamps that touched the key.  A key
-  is new in a batch exactly when both timestamps equal that batch's
-  timestamp; only then is its first message emitted.  A repeat in a later
-  batch is blocked; within one batch the earliest arrival wins, so the result
-  does not depend on how messages fall into batches as long as batches follow
-  arrival order (as Kafka offsets do).  The aggregate is partial, so a key
-  repeated by many messages is combined before the shuffle.
-* Dedup runs before the gate, as in the original ingest: an invalid first
-  message still blocks later messages with its key.
+  message in arrival order (``min_by`` over broker time, partition, offset),
+  the micro-batch that brought it, and the first and last micro-batch that
+  touched the key.  It is partial, so a key repeated by many messages is
+  combined before the shuffle.
+* Partitions of a topic are read at different speeds, so a message may turn up
+  after a later one with its key has landed.  The batch then lands the earlier
+  message and notes its key and arrival under ``corrected``; readers leave out
+  landed rows that such a note overtakes.  The result is thus the same however
+  messages fall into batches.
+* Dedup runs before the gate: an invalid first message still blocks later
+  messages with its key.
 * Each micro-batch writes clean rows, rejected rows (with the rules they
-  broke) and a metrics row under ``batch_id=<n>`` folders with overwrite, so a
-  batch replayed after a failure (same id, same batch timestamp from the
-  offset log) replaces its own output and nothing is written twice.  An empty
-  batch writes no clean or rejected file.
-* Non-error input rows per batch are an observed metric in the query
-  progress; blocked repeats are those rows minus the new keys.
+  broke), corrections and a metrics row under ``batch_id=<n>`` folders with
+  overwrite, so a batch replayed after a failure (same id, same batch timestamp
+  from the offset log) replaces its own output and nothing is written twice.
+  An empty batch writes no clean or rejected file.
+* The same aggregate counts the messages of each micro-batch, in a group of its
+  own; blocked repeats are those messages minus the new keys.
 * State grows with distinct keys.  With ``horizon`` the stream instead uses a
   watermark on broker time and ``dropDuplicatesWithinWatermark``, bounding
   state; a repeat later than the horizon then passes again, and which of
@@ -32,18 +33,19 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, StringType, StructType
 
-from tripscope.operators.dedup import ARRIVAL, KEY
+from tripscope.operators.dedup import ARRIVAL, KEY, MESSAGE_COLUMNS, arrival_order
 from tripscope.operators.quality import INGEST_RULES, failed_rules, rule_violation
 
 LANDED_COLUMNS = (
     "topic_partition", "kafka_offset", "msg_timestamp", "vendor_id", "tpep_pickup_datetime",
     "tpep_dropoff_datetime", "passenger_count", "trip_distance", "fare_amount", "total_amount",
 )
-INPUT_METRIC = "ingest_input"
+METRICS_SCHEMA = "batch bigint, messages bigint, new_keys bigint, clean bigint, rejected bigint"
 
 
 @dataclass
@@ -51,50 +53,63 @@ class IngestPaths:
     clean: str
     quarantine: str
     metrics: str
+    corrected: str
     checkpoint: str
 
     @classmethod
     def under(cls, folder: str) -> "IngestPaths":
         f = folder.rstrip("/")
-        return cls(f"{f}/clean", f"{f}/quarantine", f"{f}/metrics", f"{f}/checkpoint")
+        return cls(f"{f}/clean", f"{f}/quarantine", f"{f}/metrics", f"{f}/corrected", f"{f}/checkpoint")
 
 
-def dedup_stream(stream: DataFrame, key: Sequence[str] = KEY, columns: Sequence[str] = LANDED_COLUMNS,
+def dedup_stream(stream: DataFrame, key: Sequence[str] = KEY, columns: Sequence[str] = MESSAGE_COLUMNS,
                  horizon: str | None = None) -> DataFrame:
-    """Per micro-batch: the first message (``first``) of every key touched, and whether it is new."""
+    """Per micro-batch: the keys whose first message arrived in it, and the number of its messages.
+
+    ``first`` is that message and ``is_new`` false where it overtakes one that an
+    earlier batch landed.  The row that counts the batch's messages has no
+    ``first``; with ``horizon`` there is none.
+    """
     valid = stream.where(F.col("error_code").isNull()) if "error_code" in stream.columns else stream
-    valid = valid.observe(INPUT_METRIC, F.count(F.lit(1)).alias("messages"))
+    message = F.struct(*[F.col(c) for c in columns])
     if horizon is not None:
         kept = valid.withWatermark("msg_timestamp", horizon).dropDuplicatesWithinWatermark(list(key))
-        return kept.select(F.struct(*[F.col(c) for c in columns]).alias("first"), F.lit(True).alias("is_new"))
-    stamped = valid.withColumn("_batch_ts", F.current_timestamp())
-    agg = stamped.groupBy(*[F.col(k) for k in key]).agg(
-        F.min_by(F.struct(*[F.col(c) for c in columns]), F.struct(*[F.col(c) for c in ARRIVAL])).alias("first"),
-        F.min("_batch_ts").alias("_first_batch"),
-        F.max("_batch_ts").alias("_last_batch"),
-    )
-    return agg.select("first", (F.col("_first_batch") == F.col("_last_batch")).alias("is_new"))
-
-
-def _batch_writer(paths: IngestPaths, rules: Mapping[str, tuple[float, float]], columns: Sequence[str]):
+        return kept.select(message.alias("first"), F.lit(True).alias("is_new"), F.lit(None).cast("long").alias("messages"))
+    # Every message also counts towards its batch, in a group named by the batch's time.
+    stamped = (valid.withColumn("_batch", F.current_timestamp())
+               .withColumn("_counted", F.explode(F.array(F.lit(None).cast("timestamp"), F.col("_batch")))))
+    by_key = F.col("_counted").isNull()
+    agg = stamped.groupBy("_counted", *[F.when(by_key, F.col(k)).alias(f"_key{i}") for i, k in enumerate(key)]).agg(
+        F.min_by(F.struct(message.alias("first"), F.col("_batch").alias("batch")), arrival_order()).alias("earliest"),
+        F.min("_batch").alias("_first_batch"), F.max("_batch").alias("_last_batch"), F.count(F.lit(1)).alias("messages"))
+    return (agg.where(F.col("earliest.batch") == F.col("_last_batch"))
+            .select(F.when(by_key, F.col("earliest.first")).alias("first"),
+                    (F.col("_first_batch") == F.col("_last_batch")).alias("is_new"),
+                    F.when(~by_key, F.col("messages")).alias("messages")))
+
+
+def _batch_writer(paths: IngestPaths, rules: Mapping[str, tuple[float, float]], key: Sequence[str], columns: Sequence[str]):
     def write(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         try:
-            firsts = batch.where(F.col("is_new")).select("first.*").select(*columns)
+            firsts = batch.where(F.col("first").isNotNull()).select("first.*", "is_new")
             bad = F.lit(False)
             for name, (lo, hi) in rules.items():
                 bad = bad | rule_violation(name, lo, hi)
-            stats = firsts.agg(F.count_if(~bad).alias("clean"), F.count_if(bad).alias("rejected")).first()
+            stats = firsts.agg(F.count_if("is_new").alias("new_keys"), F.count_if(~F.col("is_new")).alias("corrected"),
+                               F.count_if(~bad).alias("clean"), F.count_if(bad).alias("rejected")).first()
+            messages = batch.agg(F.sum("messages")).first()[0]
+            if stats["corrected"]:
+                (firsts.where(~F.col("is_new")).select(*key, *ARRIVAL)
+                 .write.mode("overwrite").parquet(f"{paths.corrected}/batch_id={batch_id}"))
             if stats["clean"]:
-                firsts.where(~bad).write.mode("overwrite").parquet(f"{paths.clean}/batch_id={batch_id}")
+                firsts.where(~bad).select(*columns).write.mode("overwrite").parquet(f"{paths.clean}/batch_id={batch_id}")
             if stats["rejected"]:
-                (firsts.where(bad).withColumn("failed_rules", failed_rules(rules))
+                (firsts.where(bad).drop("is_new").withColumn("failed_rules", failed_rules(rules))
                  .write.mode("overwrite").parquet(f"{paths.quarantine}/batch_id={batch_id}"))
-            batch.sparkSession.createDataFrame(
-                [(int(batch_id), int(stats["clean"]) + int(stats["rejected"]), int(stats["clean"]),
-                  int(stats["rejected"]))],
-                "batch bigint, new_keys bigint, clean bigint, rejected bigint",
-            ).coalesce(1).write.mode("overwrite").parquet(f"{paths.metrics}/batch_id={batch_id}")
+            (batch.sparkSession.createDataFrame(
+                [(batch_id, messages, stats["new_keys"], stats["clean"], stats["rejected"])], METRICS_SCHEMA)
+             .coalesce(1).write.mode("overwrite").parquet(f"{paths.metrics}/batch_id={batch_id}"))
         finally:
             batch.unpersist()
     return write
@@ -109,57 +124,51 @@ def ingest_trip_stream(stream: DataFrame, paths: IngestPaths, rules: Mapping[str
     With ``available_now`` the query drains what is there and stops, which is
     how a scheduled job resumes from its checkpoint.
     """
-    deduped = dedup_stream(stream, key, columns, horizon)
+    deduped = dedup_stream(stream, key, horizon=horizon)
     mode = "append" if horizon is not None else "update"
-    writer = (deduped.writeStream.outputMode(mode).foreachBatch(_batch_writer(paths, rules, columns))
+    writer = (deduped.writeStream.outputMode(mode).foreachBatch(_batch_writer(paths, rules, key, columns))
               .option("checkpointLocation", paths.checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=processing_time or "10 seconds")
     return writer.start()
 
 
-def input_messages(query) -> dict[int, int]:
-    """Non-error input rows per micro-batch id, from the query's recent progress."""
-    out = {}
-    for p in query.recentProgress:
-        metric = (p.observedMetrics or {}).get(INPUT_METRIC)
-        if metric is not None:
-            out[int(p.batchId)] = int(metric["messages"])
-    return out
+def _load(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
+    """What batches wrote to ``path`` so far; an empty frame before the first write."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as exc:
+        if "PATH_NOT_FOUND" in str(exc):
+            return spark.createDataFrame([], schema)
+        raise
 
 
-def record_progress(spark: SparkSession, query, paths: IngestPaths) -> None:
-    """Save per-batch input counts next to the batch metrics (one file per run)."""
-    rows = sorted(input_messages(query).items())
-    if rows:
-        first = rows[0][0]
-        (spark.createDataFrame(rows, "batch bigint, messages bigint").coalesce(1)
-         .write.mode("overwrite").parquet(f"{paths.metrics}_input/from_batch={first}"))
+def _without_overtaken(spark: SparkSession, landed: DataFrame, paths: IngestPaths, key: Sequence[str]) -> DataFrame:
+    """Landed rows less those that an earlier message of their key overtook."""
+    from tripscope.sources.stream import MESSAGE_SCHEMA
+    notes = _load(spark, paths.corrected, StructType([MESSAGE_SCHEMA[c] for c in (*key, *ARRIVAL)]))
+    earliest = notes.groupBy(*key).agg(F.min(arrival_order()).alias("_earliest")).withColumnsRenamed({k: f"_{k}" for k in key})
+    same = [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in key]
+    return landed.join(earliest, [*same, arrival_order() > F.col("_earliest")], "left_anti")
 
 
-def read_landed(spark: SparkSession, paths: IngestPaths, columns: Sequence[str] = LANDED_COLUMNS) -> DataFrame:
-    """The clean records landed so far (an empty frame before the first write)."""
+def read_landed(spark: SparkSession, paths: IngestPaths, columns: Sequence[str] = LANDED_COLUMNS,
+                key: Sequence[str] = KEY) -> DataFrame:
+    """The clean records landed so far."""
     from tripscope.sources.stream import MESSAGE_SCHEMA
-    schema = StructType([MESSAGE_SCHEMA[c] for c in columns])
-    try:
-        return spark.read.schema(schema).parquet(paths.clean).select(*columns)
-    except Exception as exc:
-        if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
-            return spark.createDataFrame([], schema)
-        raise
+    landed = _load(spark, paths.clean, StructType([MESSAGE_SCHEMA[c] for c in columns]))
+    return _without_overtaken(spark, landed, paths, key).select(*columns)
+
+
+def read_quarantine(spark: SparkSession, paths: IngestPaths, key: Sequence[str] = KEY) -> DataFrame:
+    """The rejected first messages so far, with the rules they broke."""
+    from tripscope.sources.stream import MESSAGE_SCHEMA
+    schema = StructType([MESSAGE_SCHEMA[c] for c in MESSAGE_COLUMNS]).add("failed_rules", ArrayType(StringType()))
+    return _without_overtaken(spark, _load(spark, paths.quarantine, schema), paths, key).select(*schema.names)
 
 
 def running_duplicates(spark: SparkSession, paths: IngestPaths) -> DataFrame:
-    """Blocked repeats so far: non-error messages read minus new keys, over committed batches."""
-    def load(path, schema):
-        try:
-            return spark.read.schema(schema).parquet(path)
-        except Exception as exc:
-            if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
-                return spark.createDataFrame([], schema)
-            raise
-    keys = load(paths.metrics, "batch bigint, new_keys bigint, clean bigint, rejected bigint")
-    reads = load(f"{paths.metrics}_input", "batch bigint, messages bigint").dropDuplicates(["batch"])
-    k = keys.agg(F.count_distinct("batch").alias("batches"), F.coalesce(F.sum("new_keys"), F.lit(0)).alias("new_keys"))
-    m = reads.agg(F.coalesce(F.sum("messages"), F.lit(0)).alias("messages"))
-    return k.crossJoin(m).select("batches", "messages", "new_keys",
-                                 (F.col("messages") - F.col("new_keys")).cast("long").alias("duplicates_blocked"))
+    """Blocked repeats after each micro-batch: non-error messages read so far minus the keys seen so far."""
+    so_far = Window.orderBy("batch")
+    return _load(spark, paths.metrics, METRICS_SCHEMA).select(
+        "batch", F.coalesce(F.sum("messages").over(so_far), F.lit(0)).alias("messages"), F.sum("new_keys").over(so_far).alias("distinct_keys"),
+    ).withColumn("duplicates_blocked", F.col("messages") - F.col("distinct_keys"))
