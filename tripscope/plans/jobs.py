@@ -4,10 +4,17 @@
 ``forest_nodes`` as ``<name>.parquet``.  Every job reads the whole tables;
 scalars that steer a plan (the time cut, thresholds, feature statistics) are
 one-row aggregates fetched by small actions.
+
+Jobs with an ``out`` argument write their table to ``<out>/<table>.parquet``,
+replacing an earlier one, and return the stored rows; their counts are stored
+beside it.  Without ``out`` each run writes to a new folder of its own under
+the checkpoint folder.
 """
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,9 +32,28 @@ from tripscope.operators.forest import (
 from tripscope.plans.storage import reuse, run_folder, spread
 from tripscope.sources import tables as T
 
+log = logging.getLogger(__name__)
+
 SCORE_COLUMNS = ("iso_forest_score", "iso_forest_flag", "baseline_zscore", "baseline_flag")
 
 
+class Outputs:
+    """The folder in which a job stores its tables."""
+
+    def __init__(self, spark: SparkSession, job: str, out: str | None = None):
+        self.spark = spark
+        self.folder = (out or run_folder(spark, job)).rstrip("/")
+
+    def save(self, table: str, df: DataFrame, order_by: tuple[str, ...] | None = None) -> DataFrame:
+        """Write a table, replacing an earlier one, and read it back."""
+        path = f"{self.folder}/{table}.parquet"
+        T.write_table(df, path, order_by=order_by)
+        return self.spark.read.schema(df.schema).parquet(path)
+
+
+BY_PICKUP = ("pickup_time", "trip_id")
+
+
 # ------------------------------------------------------------------ inputs
 
 def trip_records(spark: SparkSession, root: str) -> DataFrame:
@@ -74,12 +100,20 @@ def split_of(spark: SparkSession, root: str) -> Split:
 
 # ------------------------------------------------------- feature stage jobs
 
-def build_trip_features(spark: SparkSession, root: str) -> DataFrame:
-    return features(spark, root)
+def build_trip_features(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Store the feature table, and in ``baseline_coverage`` how many trips lack a route baseline."""
+    outputs = Outputs(spark, "features", out)
+    stored = outputs.save("features", features(spark, root), BY_PICKUP)
+    outputs.save("baseline_coverage", reports.baseline_coverage(stored))
+    return stored
 
 
-def build_excluded_trips(spark: SparkSession, root: str) -> DataFrame:
-    return excluded(spark, root)
+def build_excluded_trips(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Store the trips that the feature table leaves out, and in ``exclusion_counts`` how many for each reason."""
+    outputs = Outputs(spark, "excluded", out)
+    stored = outputs.save("excluded", excluded(spark, root), BY_PICKUP)
+    outputs.save("exclusion_counts", reports.exclusion_counts(stored))
+    return stored
 
 
 def route_fare_baselines(spark: SparkSession, root: str) -> DataFrame:
@@ -226,8 +260,19 @@ def scored_with_model(spark: SparkSession, root: str) -> tuple[DataFrame, Forest
     return reuse(score_validation(s, model)), model, s
 
 
-def score_trips_with_model(spark: SparkSession, root: str) -> DataFrame:
-    return scored_with_model(spark, root)[0]
+def save_scored(outputs: Outputs, s: Split, scored: DataFrame) -> DataFrame:
+    """Store scored trips with the sizes of the split, the share of flags and the agreement of both detectors."""
+    stored = outputs.save("scored", scored)
+    outputs.save("split_summary", split.split_summary(s.features, s.cut))
+    outputs.save("flag_rate", audit.flag_rate(stored))
+    outputs.save("method_agreement", audit.method_agreement(stored))
+    return stored
+
+
+def score_trips_with_model(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Store the validation trips as the model in ``forest_nodes`` scores them."""
+    s = split_of(spark, root)
+    return save_scored(Outputs(spark, "scored", out), s, score_validation(s, fixed_model(spark, root)))
 
 
 def isolation_scores(spark: SparkSession, root: str) -> DataFrame:
@@ -247,78 +292,83 @@ def isolation_threshold(spark: SparkSession, root: str) -> DataFrame:
     ).select("train_rows", thr.alias("threshold"), "train_above")
 
 
-def fit_isolation_forest(spark: SparkSession, root: str) -> DataFrame:
-    """Grow the forest on training rows and save it; returns the saved node table."""
-    s = split_of(spark, root)
-    path = f"{run_folder(spark, 'forest')}/forest_nodes.parquet"
-    T.write_table(grow_forest(s.train), path)
-    return spark.read.parquet(path)
-
+def fit_isolation_forest(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Grow a forest on the training trips and store it as ``forest_nodes``.
 
-def fitted_model(spark: SparkSession, s: Split, with_tables: bool = False) -> ForestModel:
-    path = f"{run_folder(spark, 'forest')}/forest_nodes.parquet"
-    T.write_table(grow_forest(s.train), path)
-    return ForestModel(spark, spark.read.parquet(path), with_tables=with_tables)
+    ``score_trips_with_model`` and the explanations read such a table from their
+    input folder.
+    """
+    return Outputs(spark, "forest", out).save("forest_nodes", grow_forest(split_of(spark, root).train))
 
 
-def score_trips(spark: SparkSession, root: str) -> DataFrame:
-    """Fit a fresh forest on the training side and score the validation side."""
-    s = split_of(spark, root)
+def score_trips(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Fit a fresh forest on the training side and store it with the scored validation side."""
+    outputs, s = Outputs(spark, "scored", out), split_of(spark, root)
     check_no_null_features(s.features)
-    return score_validation(s, fitted_model(spark, s), check_nulls=False)
+    model = ForestModel(spark, outputs.save("forest_nodes", grow_forest(s.train)))
+    return save_scored(outputs, s, score_validation(s, model, check_nulls=False))
 
 
-def explain_trips(spark: SparkSession, root: str) -> DataFrame:
-    """Fit a fresh forest, score and explain every validation row."""
-    s = split_of(spark, root)
+def explain_trips(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Fit a fresh forest, score every validation row and store the explained rows.
+
+    ``global_importance`` and ``case_studies`` are stored beside them.
+    """
+    outputs, s = Outputs(spark, "explained", out), split_of(spark, root)
     check_no_null_features(s.features)
-    model = fitted_model(spark, s, with_tables=True)
+    model = ForestModel(spark, outputs.save("forest_nodes", grow_forest(s.train)), with_tables=True)
     threshold = forest_threshold(model.score(s.train))
-    val = isolation_flag(model.score(s.validation), threshold)
-    return explain.explain_rows(val.select(*feat.FEATURE_COLUMNS, "iso_forest_score", "iso_forest_flag"), model)
+    # The pass that explains a row also yields its score.
+    rows = explain.explain_rows(s.validation.select(*feat.FEATURE_COLUMNS), model, keep_score=True)
+    scored = isolation_flag(rows.withColumnRenamed("_explained_score", "iso_forest_score"), threshold)
+    stored = outputs.save("explained", scored.select(*feat.FEATURE_COLUMNS, "iso_forest_score", "iso_forest_flag",
+                                                     *explain.shap_columns(model.features)))
+    outputs.save("global_importance", explain.global_importance(stored))
+    outputs.save("case_studies", explain.case_studies(stored.drop(*explain.shap_columns(model.features)), model))
+    return stored
 
 
 def flagged_trips(spark: SparkSession, root: str, reliable: bool | None = None) -> DataFrame:
-    return audit.flagged_rows(score_trips_with_model(spark, root), reliable=reliable)
+    return audit.flagged_rows(scored_with_model(spark, root)[0], reliable=reliable)
 
 
 def unreliable_route_lift(spark: SparkSession, root: str) -> DataFrame:
-    return audit.unreliable_route_lift(score_trips_with_model(spark, root))
+    return audit.unreliable_route_lift(scored_with_model(spark, root)[0])
 
 
 def reserved_zone_lift(spark: SparkSession, root: str) -> DataFrame:
-    return audit.reserved_zone_lift(score_trips_with_model(spark, root))
+    return audit.reserved_zone_lift(scored_with_model(spark, root)[0])
 
 
 def control_lift(spark: SparkSession, root: str) -> DataFrame:
-    return audit.control_lift(score_trips_with_model(spark, root))
+    return audit.control_lift(scored_with_model(spark, root)[0])
 
 
 def flagged_profile(spark: SparkSession, root: str) -> DataFrame:
-    return audit.flagged_profile(score_trips_with_model(spark, root))
+    return audit.flagged_profile(scored_with_model(spark, root)[0])
 
 
 def method_agreement(spark: SparkSession, root: str) -> DataFrame:
-    return audit.method_agreement(score_trips_with_model(spark, root))
+    return audit.method_agreement(scored_with_model(spark, root)[0])
 
 
 def flag_rate(spark: SparkSession, root: str) -> DataFrame:
-    return audit.flag_rate(score_trips_with_model(spark, root))
+    return audit.flag_rate(scored_with_model(spark, root)[0])
 
 
 def top_scores(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
-    return (score_trips_with_model(spark, root).orderBy(F.desc("iso_forest_score"), "trip_id").limit(k)
+    return (scored_with_model(spark, root)[0].orderBy(F.desc("iso_forest_score"), "trip_id").limit(k)
             .select("PULocationID", "DOLocationID", "speed_mph", "fare_per_mile",
                     "fare_per_mile_deviation_imputed", "has_reliable_route_baseline",
                     "iso_forest_score", "baseline_zscore"))
 
 
 def top_anomalies(spark: SparkSession, root: str, k: int = 20) -> DataFrame:
-    return reports.top_anomalies(score_trips_with_model(spark, root), k)
+    return reports.top_anomalies(scored_with_model(spark, root)[0], k)
 
 
 def flagged_score_histogram(spark: SparkSession, root: str) -> DataFrame:
-    scored = score_trips_with_model(spark, root)
+    scored = scored_with_model(spark, root)[0]
     return sampling.histogram(scored.where(F.col("iso_forest_flag")), "iso_forest_score", max_bins=30)
 
 
@@ -329,11 +379,12 @@ def dashboard_overview(spark: SparkSession, root: str) -> DataFrame:
 
 # --------------------------------------------------------- explanations
 
-def explain_rows(spark: SparkSession, root: str) -> DataFrame:
+def explain_rows(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Store the contribution of every feature to the score of each validation trip."""
     scored, model, _ = scored_with_model(spark, root)
     keep = ("trip_id", "iso_forest_score", "iso_forest_flag")
     explained = explain.explain_rows(scored.select(*keep, *model.features), model)
-    return explained.select(*keep, *explain.shap_columns(model.features))
+    return Outputs(spark, "explained", out).save("explained", explained.select(*keep, *explain.shap_columns(model.features)))
 
 
 def ranked_contributions(spark: SparkSession, root: str) -> DataFrame:
@@ -383,9 +434,14 @@ def drift_sensitivity(spark: SparkSession, root: str) -> DataFrame:
     return drift.drift_sensitivity(ref, cur)
 
 
-def drift_report(spark: SparkSession, root: str) -> DataFrame:
+def drift_report(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Store how far each feature drifted; logs a warning when the model should be trained again."""
     ref, cur = _sides(spark, root)
-    return drift.drift_report(ref, cur)
+    stored = Outputs(spark, "drift", out).save("drift_report", drift.drift_report(ref, cur))
+    drifted = [row.feature for row in stored.where(F.col("verdict_real") == drift.SIGNIFICANT).collect()]
+    if drifted:
+        log.warning("Train the model again; these features drifted: %s", ", ".join(drifted))
+    return stored
 
 
 def drift_report_long(spark: SparkSession, root: str) -> DataFrame:
@@ -429,9 +485,10 @@ def message_range_checks(spark: SparkSession, root: str) -> DataFrame:
     return checks(trip_messages(spark, root))
 
 
-def quarantined_messages(spark: SparkSession, root: str) -> DataFrame:
+def quarantined_messages(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Store the first messages that break a range rule."""
     from tripscope.operators.dedup import quarantined_messages as rejects
-    return rejects(trip_messages(spark, root))
+    return Outputs(spark, "quarantine", out).save("quarantine", rejects(trip_messages(spark, root)))
 
 
 def ingest_trip_stream(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
@@ -461,31 +518,24 @@ def monthly_trip_monitoring(spark: SparkSession, root: str, start: str = feat.DE
     table, not the source, so the source is scanned twice (features and
     exclusions) however many stages follow.
     """
-    from tripscope.operators.forest import ForestModel
-    out = (out or run_folder(spark, "monthly")).rstrip("/")
+    outputs = Outputs(spark, "monthly", out)
     raw = trip_records(spark, root)
     written = []
 
-    def save(stage: str, df: DataFrame, order_by=None) -> DataFrame:
-        path = f"{out}/{stage}.parquet"
-        T.write_table(df, path, order_by=order_by)
-        stored = spark.read.parquet(path)
-        written.append((stage, path, stored.count()))
+    def save(stage: str, df: DataFrame, order_by: tuple[str, ...] | None = None) -> DataFrame:
+        stored = outputs.save(stage, df, order_by)
+        written.append((stage, f"{outputs.folder}/{stage}.parquet", stored.count()))
         return stored
 
-    stored_features = save("features", feat.build_features(raw, start, end), ["pickup_time", "trip_id"])
-    save("excluded", feat.excluded_trips(raw, start, end), ["pickup_time", "trip_id"])
+    stored_features = save("features", feat.build_features(raw, start, end), BY_PICKUP)
+    save("excluded", feat.excluded_trips(raw, start, end), BY_PICKUP)
     save("baseline_coverage", reports.baseline_coverage(stored_features))
     s = Split(stored_features)
-    split.split_summary(s.features, s.cut)
+    outputs.save("split_summary", split.split_summary(s.features, s.cut))
     check_no_null_features(s.features)
-    nodes = save("forest_nodes", grow_forest(s.train))
-    model = ForestModel(spark, nodes, with_tables=True)
+    model = ForestModel(spark, save("forest_nodes", grow_forest(s.train)), with_tables=True)
     scored = save("scored", score_validation(s, model, check_nulls=False))
-    threshold = forest_threshold(model.score(s.train))
-    val = isolation_flag(model.score(s.validation), threshold)
-    save("explained", explain.explain_rows(
-        val.select(*feat.FEATURE_COLUMNS, "iso_forest_score", "iso_forest_flag"), model))
+    save("explained", explain.explain_rows(scored.drop("baseline_zscore", "baseline_flag"), model))
     save("flag_rate", audit.flag_rate(scored))
     save("drift_report", drift.drift_report(s.train, s.validation))
     return spark.createDataFrame(written, "stage string, path string, rows bigint")
