@@ -41,6 +41,8 @@ FREQUENT = 100_000
 FREQUENT_IN_BLOCK = 3
 #: Documents of a column that are compared with each other in one piece.
 BLOCK_ROWS = 2_000
+#: Rows of whole blocks that a task compares at once.
+COMPARED_ROWS = 50_000
 #: Comparisons with one document per column go on while more pairs than this per incidence remain.
 PAIRS_PER_ROW = 4
 
@@ -153,39 +155,45 @@ def _links(pairs: DataFrame, nodes: DataFrame, docs: DataFrame) -> DataFrame:
 
 
 def _compare_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Pairs of a block of the product that its bounds allow; rows come in order of column and block pair."""
-    held: list[pa.RecordBatch] = []
+    """Pairs of each block of the product that its bounds allow; rows come in order of column and block pair.
 
-    def pairs(parts: list[pa.RecordBatch]) -> pa.RecordBatch:
-        rows = pa.Table.from_batches(parts)
-        node, label, size, own = (rows[c].to_numpy() for c in ("node", "label", "size", "own"))
-        bits = rows["bitmap"].combine_chunks().flatten().to_numpy().view(np.uint64).reshape(-1, BITMAP)
-        across = rows["one"][0].as_py() != rows["other"][0].as_py()
-        found: list[np.ndarray] = []
-        step = max(1, (1 << 18) // len(node))
-        for first in range(0, len(node), step):
-            part = slice(first, first + step)
-            total = size[part, None] + size[None].astype(np.int64)
-            unequal = np.bitwise_count(bits[part, None] ^ bits[None]).sum(2, dtype=np.int64)
-            possible = (total - unequal >= 2 * -(-SIMILARITY * total // (100 + SIMILARITY))) & (label[part, None] != label[None])
-            possible &= node[part, None] < node[None]
-            if across:
-                possible &= own[part, None] != own[None]
-            found.append(np.argwhere(possible) + [first, 0])
-        at = np.concatenate(found)
-        return pa.RecordBatch.from_arrays([pa.array(node[at[:, 0]]), pa.array(node[at[:, 1]])], ["a", "b"])
+    Many blocks are compared at once: with rows sorted by size within their
+    block, each meets the next one, then the one after it, as long as the sizes
+    are close enough.
+    """
+    def block_starts(rows: pa.Table) -> np.ndarray:
+        new = np.ones(rows.num_rows, bool)
+        new[1:] = np.any([k[1:] != k[:-1] for k in (rows[c].to_numpy() for c in ("gram", "one", "other"))], axis=0)
+        return new
+
+    def pairs(rows: pa.Table) -> Iterator[pa.RecordBatch]:
+        block, size = np.cumsum(block_starts(rows)), rows["size"].to_numpy().astype(np.int64)
+        order = np.lexsort((size, block))
+        block, size = block[order], size[order]
+        node, label, own, one, other = (rows[c].to_numpy()[order] for c in ("node", "label", "own", "one", "other"))
+        bits = rows["bitmap"].combine_chunks().flatten().to_numpy().view(np.uint64).reshape(-1, BITMAP)[order]
+        last = np.searchsorted((block << 40) + size, (block << 40) + size * 100 // SIMILARITY, side="right")
+        row, step = np.arange(len(node)), 1
+        while len(row := row[row + step < last[row]]):
+            x = row[(label[row] != label[row + step]) & ((one[row] == other[row]) | (own[row] != own[row + step]))]
+            y = x + step
+            total = size[x] + size[y]
+            possible = total - np.bitwise_count(bits[x] ^ bits[y]).sum(1, dtype=np.int64) >= 2 * -(-SIMILARITY * total // (100 + SIMILARITY))
+            a, b = node[x[possible]], node[y[possible]]
+            if len(a):
+                yield pa.RecordBatch.from_arrays([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b))], ["a", "b"])
+            step += 1
 
+    held: list[pa.RecordBatch] = []
     for batch in batches:
-        keys = np.stack([batch.column(k).to_numpy() for k in range(3)])
-        cuts = [0, *(np.flatnonzero((keys[:, 1:] != keys[:, :-1]).any(0)) + 1).tolist(), batch.num_rows]
-        for first, last in zip(cuts[:-1], cuts[1:]):
-            if held and any(held[-1].column(k)[0].as_py() != keys[k, first] for k in range(3)):
-                yield pairs(held)
-                held = []
-            if last > first:
-                held.append(batch.slice(first, last - first))
+        held.append(batch)
+        if sum(b.num_rows for b in held) >= COMPARED_ROWS:
+            rows = pa.Table.from_batches(held)
+            whole = int(np.flatnonzero(block_starts(rows))[-1])
+            yield from pairs(rows.slice(0, whole))
+            held = rows.slice(whole).to_batches()
     if held:
-        yield pairs(held)
+        yield from pairs(pa.Table.from_batches(held))
 
 
 def _possible_across(labelled: DataFrame, in_group: DataFrame, nodes: DataFrame) -> DataFrame:
@@ -218,7 +226,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     nodes = stored(profiles.where("n_shingles > 0").groupBy("node").agg(
         F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("size"), F.first("bitmap").alias("bitmap"),
         F.first("histogram").alias("histogram")))
-    rows = _incidence(docs, order)
+    rows = stored(_incidence(docs, order))
     shared = stored(rows.groupBy("gram").count().where("count > 1").select("gram"))
     incidence = stored(rows.join(shared, "gram", "left_semi").distinct())
 
