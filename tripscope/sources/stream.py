@@ -15,8 +15,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import (DoubleType, IntegerType, LongType, StringType, StructField, StructType,
                                TimestampNTZType)
 
-TOPIC = "nyc-taxi-trips"
-
 # Value fields of a decoded trip message, with the broker envelope.
 MESSAGE_SCHEMA = StructType([
     StructField("topic_partition", IntegerType()), StructField("kafka_offset", LongType()),
@@ -40,7 +38,7 @@ def read_message_files(spark: SparkSession, folder: str, file_glob: str | None =
     return reader.parquet(folder)
 
 
-def read_kafka(spark: SparkSession, bootstrap: str, topic: str = TOPIC,
+def read_kafka(spark: SparkSession, bootstrap: str, topic: str,
                max_offsets_per_trigger: int | None = None, **kafka_options: str) -> DataFrame:
     """Subscribe to the topic from the earliest offset; ``kafka_options`` pass through as ``kafka.*``.
 
@@ -100,10 +98,12 @@ def decode_values(df: DataFrame, writer_schemas: Mapping[int, str], value_col: s
 
     With Spark's Avro connector each id's payload is decoded by ``from_avro``;
     without it an Arrow-batched decoder for flat records does the work.  Rows
-    whose id has no schema, or whose bytes do not decode, get NULL fields.
+    whose magic byte isn't 0, whose id has no schema, or whose bytes do not
+    decode, get NULL fields.
     """
     from tripscope.sources.avro_records import make_decode_fn, reader_fields
     framed = split_frame(df, value_col)
+    framed = framed.withColumn("payload", F.when(F.col("magic") == 0, F.col("payload")))
     fields = reader_fields(writer_schemas)
     if avro_available(df.sparkSession):
         from pyspark.sql.avro.functions import from_avro
