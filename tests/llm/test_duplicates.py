@@ -70,6 +70,16 @@ def test_repeated_lines(spark, texts):
         assert got[i] == "".join(line + "\n" * (k < len(lines) - 1) for k, line in enumerate(lines) if k not in gone)
 
 
+def test_long_lines_repeat_alone(spark):
+    # Made-up lines: one long, two that are long together, one in a script without spaces, one short.
+    words = lambda first, n: " ".join(f"w{k}" for k in range(first, first + n))
+    long, half, other, unspaced, short = words(0, 60), words(100, 30), words(200, 25), "".join(chr(0x4E00 + k) for k in range(80)), words(300, 49)
+    texts = {1: "\n".join([long, "a", half, other, "b", unspaced, "c", short]), 2: f"d\n{long}\ne", 3: f"f\n{half}\n\n{other}", 4: long,
+             5: f"g\n{unspaced}\nh", 6: f"i\n{short}\nj", 7: f"k\n{half}\nl\n{other}"}
+    got = {r.doc_id: bytes(r.kept).decode() for r in line_dedup.remove_repeated_lines(frame(spark, texts)).collect()}
+    assert got == texts | {2: "d\ne", 3: "f\n", 4: "", 5: "g\nh"}
+
+
 @pytest.mark.parametrize("pairs_per_row", [0, 10 ** 9])
 def test_near_duplicates(spark, texts, monkeypatch, pairs_per_row):
     monkeypatch.setattr(jaccard_join, "PAIRS_PER_ROW", pairs_per_row)

@@ -3,7 +3,8 @@
 A document's lines are hashed, and in every window of ``RUN`` neighbouring lines
 the smallest hash is selected as a fingerprint.  A run of that many lines which
 occurs twice therefore has the same fingerprint both times, while most lines are
-never looked up.  Where a fingerprint occurs more than once, the windows around
+never looked up.  One or two neighbouring lines are a run as well if they are long:
+a shared paragraph is often a single line.  Where a fingerprint occurs more than once, the windows around
 it are matched in both directions, and every window that occurred earlier, by
 document id and position, is deleted.  First occurrences stay.
 """
@@ -21,6 +22,12 @@ from tripscope.llm.storage import stored
 
 #: Neighbouring lines that must repeat; blank lines don't count and don't part a run.
 RUN = 3
+#: Words with which fewer neighbouring lines than ``RUN`` are a run too.
+LONG_RUN_WORDS = 50
+
+# First bytes of kana and ideographs, which are written without spaces: each counts as a word.
+_UNSPACED = np.zeros(256, bool)
+_UNSPACED[0xE3:0xEA] = True
 
 
 def text_lines(block: Block) -> tuple[np.ndarray, np.ndarray]:
@@ -35,22 +42,40 @@ def text_lines(block: Block) -> tuple[np.ndarray, np.ndarray]:
     return starts[worded], ends[worded]
 
 
+def _word_counts(block: Block, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """The number of words in each span of whole lines."""
+    first = block.words()[0]
+    unspaced = np.concatenate([[0], np.cumsum(_UNSPACED[block.data])])
+    return np.searchsorted(first, ends) - np.searchsorted(first, starts) + unspaced[ends] - unspaced[starts]
+
+
 def _windows(block: Block) -> dict:
-    """Every window of lines: its fingerprint, its content, and its place."""
+    """Every window of lines that is a run: its fingerprint, its content, and its place."""
     starts, ends = text_lines(block)
     # The last line of a text may lack the break that its copy elsewhere has.
     lines = span_hash(block.prefix_hash(), starts, ends - (block.data[ends - 1] == 10) if len(ends) else ends)
     doc = block.doc_of(starts)
-    content = shingles(lines, RUN)
-    at = np.flatnonzero(doc[:len(content)] == doc[RUN - 1:]) if len(content) else np.zeros(0, np.int64)
-    fingerprint = np.min([lines[at + i] for i in range(RUN)], axis=0) if len(at) else np.zeros(0, np.uint64)
-    base = block.offsets[doc[at]]
-    return {"fingerprint": fingerprint.view(np.int64), "content": content[at].view(np.int64), "doc_id": block.column("doc_id")[doc[at]],
-            "start": (starts[at] - base).astype(np.int32), "end": (ends[at + RUN - 1] - base).astype(np.int32)}
+    words = np.concatenate([[0], np.cumsum(_word_counts(block, starts, ends))])
+    fingerprints, contents, firsts, lasts = [], [], [], []
+    for size in range(1, RUN + 1):
+        content = shingles(lines, size)
+        n = len(content)
+        is_run = doc[:n] == doc[size - 1:size - 1 + n]
+        if size < RUN:
+            is_run &= words[size:size + n] - words[:n] >= LONG_RUN_WORDS
+        at = np.flatnonzero(is_run)
+        fingerprints.append(np.min([lines[at + i] for i in range(size)], axis=0))
+        contents.append(content[at])
+        firsts.append(at)
+        lasts.append(at + size - 1)
+    first, last = np.concatenate(firsts), np.concatenate(lasts)
+    base = block.offsets[doc[first]]
+    return {"fingerprint": np.concatenate(fingerprints).view(np.int64), "content": np.concatenate(contents).view(np.int64),
+            "doc_id": block.column("doc_id")[doc[first]], "start": (starts[first] - base).astype(np.int32), "end": (ends[last] - base).astype(np.int32)}
 
 
 def repeated_line_spans(docs: DataFrame) -> DataFrame:
-    """``doc_id, start, end``: byte spans of every run of ``RUN`` lines that occurred earlier."""
+    """``doc_id, start, end``: byte spans of every run of ``RUN`` lines, or of fewer long ones, that occurred earlier."""
     windows = stored(map_blocks(docs, _windows, "fingerprint long, content long, doc_id long, start int, end int"))
     shared = windows.groupBy("fingerprint").count().where("count > 1").select("fingerprint")
     matched = windows.join(shared, "fingerprint", "left_semi")
@@ -65,7 +90,7 @@ def repeated_line_spans(docs: DataFrame) -> DataFrame:
 def remove_repeated_lines(docs: DataFrame) -> DataFrame:
     """``doc_id, kept, n_bytes, n_removed, n_spans``: each text without the runs of lines that occurred earlier.
 
-    Texts of fewer than ``RUN`` lines, empty and null ones stay as they are
+    Short lines that repeat alone stay.  Empty and null texts stay as they are
     (null as empty).
     """
     return cut_out(docs, repeated_line_spans(docs))
