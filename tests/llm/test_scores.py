@@ -78,3 +78,20 @@ def test_licences(spark):
     texts = ["Some text. Released under the MIT license.", "licensed under the Apache  License, version 2.0\nmore", "under the old licence of the king", None, ""]
     got = {(r.doc_id, r.licence) for r in licences.licence_notices(frame(spark, texts)).collect()}
     assert got == {(0, "MIT"), (1, "Apache-2.0")}
+
+
+def test_wrapped_and_full_licences(spark):
+    known = {}
+    for licence, text in licences.licence_texts():
+        known.setdefault(licence, []).append(text)
+    # Made-up source files and prose around real licence texts.
+    texts, want = ["nothing of the kind"], set()
+    for licence, own in known.items():
+        for text in own:
+            for shown in ("/*\n" + "".join(f" * {line}\n" for line in text.splitlines()) + " */\nint main() {}", "Some words before. " + " ".join(text.split()) + " And after."):
+                want.add((len(texts), licence, 1))
+                texts.append(shown)
+    want.add((len(texts), "MIT", 2))
+    texts.append("Released under the\nMIT License. One part differs.\nReleased under the MIT License.")
+    got = {(r.doc_id, r.licence, r.n_notices) for r in licences.licence_notices(frame(spark, texts)).collect()}
+    assert got == want
