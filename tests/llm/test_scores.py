@@ -41,6 +41,20 @@ def test_toxicity_is_learned_and_disguises_restored(spark):
     assert min(scores[k] for k in (200, 201, 202)) >= 0.5 > max(scores[k] for k in (203, 204, 205))
 
 
+def test_spaced_out_words_are_parted(spark):
+    # Made-up texts: an insult marks the toxic ones, and is then spelled out beside other words.
+    rng = random.Random(3)
+    plain = lambda: " ".join(rng.choice(["the", "other", "day", "tide", "old", "a", "dot", "riot"]) for _ in range(20))
+    spell = lambda text: " ".join(text.replace(" ", ""))
+    texts = [plain() + (" a idiot " if k % 2 else " ") + plain() for k in range(200)]
+    hidden = ["what a i d i o t", spell("the other day the old idiot"), spell("the other day the old tide the other day a idiot the other day the old riot"),
+              "what an idi" + "o" * 60 + "t"]
+    docs = frame(spark, texts + hidden + [spell("the other day the old tide")])
+    labels = spark.createDataFrame([(k, k % 2) for k in range(200)], "doc_id long, toxic int")
+    scores = {r.doc_id: r.score for r in toxicity.score_toxicity(docs, toxicity.fit_toxicity_model(docs, labels, F.lit(True))).collect()}
+    assert [scores[200 + k] > 0.5 for k in range(5)] == [True] * 4 + [False]
+
+
 def test_text_statistics(spark):
     texts = ["a b\n\na b\na  b", "one two three four five six one two three four five", "é# <|> $\t1", "", None, "x y x y x y x y"]
     for r in quality_rules.text_statistics(frame(spark, texts)).collect():

@@ -29,6 +29,7 @@ AS_IS, DISGUISED, REPEATED = -0.05, -1.5, -1.0
 SAMPLE_PER_CLASS = 10_000
 #: Words kept in the lexicon, at most; those with the strongest evidence.
 LEXICON = 2_000
+#: Letters decoded at once; longer runs are decoded in windows that overlap by half.
 MOST_LETTERS = 40
 
 # Symbols of the language model: 0 is the edge of a word, 1 to 26 are a to z, 27 is any other letter.
@@ -71,17 +72,18 @@ def restore(tokens: list[str], model: np.ndarray) -> list[str]:
 
     Characters that can't stand for a letter are dropped.  A state is the pair
     of letters written last; a character writes one of its letters or, where it
-    repeats the character before, nothing.
+    repeats the character before, nothing.  In a token with spaces a new word
+    may begin before any character.
     """
     kept = [[c for c in t.lower() if "a" <= c <= "z" or c in DISGUISES][:MOST_LETTERS] for t in tokens]
     order = sorted(range(len(tokens)), key=lambda i: -len(kept[i]))
     restored = [""] * len(tokens)
-    for first in range(0, len(order), 2_000):
-        part = order[first:first + 2_000]
+    for first in range(0, len(order), 1_000):
+        part = order[first:first + 1_000]
         length = len(kept[part[0]])
         score = np.full((len(part), 28, 28), -np.inf, np.float32)
         score[:, 0, 0] = 0
-        back = np.zeros((length, len(part), 28, 28), np.int8)
+        back = np.zeros((length, len(part), 28, 28), np.int16)
         for k in range(length):
             live = [j for j, i in enumerate(part) if len(kept[i]) > k]
             new = np.full((len(live), 28, 28), -np.inf, np.float32)
@@ -96,11 +98,24 @@ def restore(tokens: list[str], model: np.ndarray) -> list[str]:
                 if k and kept[part[j]][k - 1] == c:
                     skip[row] = REPEATED
             old = score[live]
+            parted = np.array([k > 0 and " " in tokens[part[j]] for j in live])
+            ended = old + model[:, :, 0].astype(np.float32)
+            ended[:, :, 0] = -np.inf
+            ended[~parted] = -np.inf
+            last = ended.argmax(1)
+            ended = ended.max(1)
             for c in np.flatnonzero(np.isfinite(emit).any(0)):
                 ways = old + model[:, :, c].astype(np.float32)
                 best = ways.argmax(1)
                 new[:, :, c] = np.take_along_axis(ways, best[:, None], 1)[:, 0] + emit[:, c, None]
                 back[k, live, :, c] = best
+                # After a break the state is the edge and the letter; 28 and more stand for the whole state before.
+                ways = ended + model[:, 0, c].astype(np.float32)
+                b = ways.argmax(1)
+                fresh = ways.max(1) + emit[:, c]
+                better = np.flatnonzero(fresh > new[:, 0, c])
+                new[better, 0, c] = fresh[better]
+                back[k, np.array(live)[better], 0, c] = 28 + last[better, b[better]] * 28 + b[better]
             stay = old + skip[:, None, None]
             kept_back = back[k, live]
             kept_back[stay > new] = -1
@@ -112,14 +127,37 @@ def restore(tokens: list[str], model: np.ndarray) -> list[str]:
             a, b = divmod(int(ends[j]), 28)
             letters = []
             for k in range(len(kept[i]) - 1, -1, -1):
-                before = back[k, j, a, b]
-                if before >= 0:
+                before = int(back[k, j, a, b])
+                if before >= 28:
+                    letters += [chr(96 + b), " "]
+                    a, b = divmod(before - 28, 28)
+                elif before >= 0:
                     letters.append(chr(96 + b))
-                    a, b = int(before), a
+                    a, b = before, a
             restored[i] = "".join(reversed(letters))
     return restored
 
 
+def readings(token: str, spaced: bool) -> list[str]:
+    """What to decode for a token: itself, and if its letters are spaced out also with breaks between words.
+
+    A long one is cut into overlapping windows; a line break marks where.
+    """
+    letters = [c for c in token.lower() if "a" <= c <= "z" or c in DISGUISES]
+    if len(letters) > MOST_LETTERS:
+        letters = [c for k, c in enumerate(letters) if k < 3 or letters[k - 3:k] != [c] * 3]
+    if len(letters) <= MOST_LETTERS:
+        return ["".join(letters)] + [" ".join(letters)] * spaced
+    step = MOST_LETTERS // 2
+    return ["\n" * (k > 0) + " ".join(letters[k:k + MOST_LETTERS]) + "\n" * (k + MOST_LETTERS < len(letters))
+            for k in range(0, len(letters) - step, step)]
+
+
+def restored_words(tokens: list[str], model: np.ndarray) -> list[list[str]]:
+    """The words in each reading, without those that the edge of a window may have cut."""
+    return [words.split(" ")[t.startswith("\n"):-1 if t.endswith("\n") else None] for t, words in zip(tokens, restore(tokens, model))]
+
+
 def _plain_words(block: Block) -> tuple[np.ndarray, np.ndarray]:
     """Hash of every run of letters, lower case, and how many precede each document."""
     letter = np.concatenate([[False], _LETTER[block.data], [False]])
@@ -154,22 +192,28 @@ def _disguised(block: Block) -> tuple[list[str], np.ndarray]:
     n_masks = masks[core] - masks[starts]
     single = sums(joined)
     joiners = sums(_JOINER[data])
-    inner = (n_letters >= 2) & (size <= MOST_LETTERS)
-    hidden = inner & (((n_masks > 0) & (n_masks == other)) | (sums(triple)[core] - sums(triple)[starts] > 0)
-                      | ((size >= 5) & (single[core] - single[starts] >= n_letters - 2) & (joiners[core] - joiners[starts] + n_masks == other) & (other >= n_letters - 1)))
+    inner = n_letters >= 2
+    spaced = (size >= 5) & (single[core] - single[starts] >= n_letters - 2) & (joiners[core] - joiners[starts] + n_masks == other) & (other >= n_letters - 1)
+    hidden = inner & (((n_masks > 0) & (n_masks == other)) | (sums(triple)[core] - sums(triple)[starts] > 0) | spaced)
     at = np.flatnonzero(hidden)
-    tokens = [data[s:e].tobytes().decode("utf-8", "ignore") for s, e in zip(starts[at], core[at])]
-    owners = doc[at].tolist()
-    # Three or more one-letter words in a row are a word spaced out.
+    tokens, owners = [], []
+
+    def add(token: bytes, spaced: bool, owner: int) -> None:
+        found = readings(token.decode("utf-8", "ignore"), spaced)
+        tokens.extend(found)
+        owners.extend([owner] * len(found))
+
+    for k in at:
+        add(data[starts[k]:core[k]].tobytes(), bool(spaced[k]), doc[k])
+    # Three or more one-letter words in a row are words spaced out.
     lone = np.concatenate([[False], (size == 1) & (letter[starts] | _MASK[data[starts]]), [False]])
     run = np.diff(lone.astype(np.int8))
     for s, e in zip(np.flatnonzero(run == 1), np.flatnonzero(run == -1)):
         if e - s >= 3:
             for d in np.unique(doc[s:e]):
                 own = np.arange(s, e)[doc[s:e] == d]
-                if 3 <= len(own) <= MOST_LETTERS:
-                    tokens.append(data[starts[own]].tobytes().decode("ascii", "ignore"))
-                    owners.append(d)
+                if len(own) >= 3:
+                    add(data[starts[own]].tobytes(), True, d)
     return tokens, np.array(owners, np.int64)
 
 
@@ -179,11 +223,13 @@ def _restored_words(block: Block, model: np.ndarray) -> tuple[np.ndarray, np.nda
     if not tokens:
         return np.zeros(0, np.uint64), owners
     distinct = sorted(set(tokens))
-    plain = [w.encode() for w in restore(distinct, model)]
-    ends = np.cumsum([len(w) for w in plain])
+    found = restored_words(distinct, model)
+    plain = [w.encode() for words in found for w in words]
+    ends = np.cumsum([len(w) for w in plain], dtype=np.int64)
     words = Block(block.rows, np.frombuffer(b"".join(plain), np.uint8), np.concatenate([[0], ends]))
-    hashes = dict(zip(distinct, span_hash(words.prefix_hash(lower=True), words.offsets[:-1], words.offsets[1:])))
-    return np.array([hashes[t] for t in tokens], np.uint64), owners
+    each = np.split(span_hash(words.prefix_hash(lower=True), words.offsets[:-1], words.offsets[1:]), np.cumsum([len(w) for w in found])[:-1])
+    hashes = dict(zip(distinct, each))
+    return np.concatenate([hashes[t] for t in tokens]), np.repeat(owners, [len(hashes[t]) for t in tokens])
 
 
 @dataclass
