@@ -1,12 +1,10 @@
-"""Removal of runs of lines that occurred earlier in the corpus, found by winnowing.
-
-A document's lines are hashed, and in every window of ``RUN`` neighbouring lines
-the smallest hash is selected as a fingerprint.  A run of that many lines which
-occurs twice therefore has the same fingerprint both times, while most lines are
-never looked up.  One or two neighbouring lines are a run as well if they are long:
-a shared paragraph is often a single line.  Where a fingerprint occurs more than once, the windows around
-it are matched in both directions, and every window that occurred earlier, by
-document id and position, is deleted.  First occurrences stay.
+"""Removal of runs of lines that occurred earlier in the corpus.
+
+Every window of ``RUN`` neighbouring lines is a run, and so are one or two lines
+if they are long: a shared paragraph is often a single line.  Windows whose
+smallest line hash occurs only once can't repeat and are set aside.  The others
+are matched by the hash of their whole content, and every window that occurred
+earlier, by document id and position, is deleted.  First occurrences stay.
 """
 
 from __future__ import annotations
