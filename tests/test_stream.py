@@ -9,7 +9,7 @@ from tripscope.operators import dedup
 from tripscope.operators.quality import quality_gate
 from tripscope.sources.stream import MESSAGE_SCHEMA, read_message_files
 from tripscope.sources.tables import read_named
-from tripscope.streaming.ingest import (LANDED_COLUMNS, IngestPaths, ingest_trip_stream, read_landed,
+from tripscope.streaming.ingest import (LANDED_COLUMNS, IngestPaths, batch_metrics, ingest_trip_stream, read_landed,
                                         read_quarantine, running_duplicates)
 
 T0 = datetime(2025, 3, 3, 6, 0, 0)
@@ -146,3 +146,33 @@ def test_ingest_job_goes_on_where_it_stopped(spark, sf0001, scratch):
     assert first > 0
     assert jobs.ingest_trip_stream(spark, sf0001, out=f"{scratch}/ingest").count() == first
     assert spark.read.parquet(f"{scratch}/ingest/metrics").count() == batches
+
+
+def test_rejects_are_taken_back_when_earlier_messages_are_read_late(spark, scratch):
+    a, b, c = (f"2024-01-0{d} 10:00:00" for d in (5, 6, 7))
+    batches = [
+        [msg(1, a, 1.0, fare=-1.0, minutes=30), msg(2, b, 2.0, minutes=31), msg(3, c, 3.0, fare=-1.0, minutes=32)],
+        # Earlier messages of another partition: a passes after all, b is rejected, c stays rejected.
+        [msg(1, a, 1.0, minutes=20, partition=1), msg(2, b, 2.0, fare=-1.0, minutes=21, partition=1),
+         msg(3, c, 3.0, fare=-2.0, minutes=22, partition=1), msg(4, None, None, error="E1", minutes=23, partition=1)],
+        # Earlier still: a is rejected again, b and c pass.
+        [msg(1, a, 1.0, fare=-3.0, minutes=10, partition=2), msg(2, b, 2.0, minutes=11, partition=2), msg(3, c, 3.0, minutes=12, partition=2)],
+        [msg(9, c, 3.0, minutes=40, partition=2)],
+    ]
+    write_files(spark, f"{scratch}/topic", batches)
+    paths = IngestPaths.under(f"{scratch}/out")
+    run(spark, f"{scratch}/topic", paths, max_files=1)
+    got = [tuple(r) for r in batch_metrics(spark, paths).orderBy("batch_id").collect()]
+    assert got == [(0, 3, 3, 0, 2), (1, 3, 0, 3, 0), (2, 3, 0, 3, -1), (3, 1, 0, 1, 0)]
+    assert read_quarantine(spark, paths).count() == sum(r[-1] for r in got)
+
+
+def test_the_dedup_job_goes_on_from_its_state(spark, scratch):
+    from tripscope.plans.stream_jobs import dedup_trip_messages
+    a = "2024-01-05 10:00:00"
+    topic = f"{scratch}/trip_messages.parquet"
+    write_files(spark, topic, [[msg(1, a, 12.0, fare=-5.0, minutes=1), msg(2, None, 12.0, minutes=2)]])
+    assert keyset(dedup_trip_messages(spark, scratch, out=f"{scratch}/out")) == [(0, 1), (0, 2)]
+    write_frame(spark.createDataFrame([msg(3, a, 12.0, minutes=900), msg(4, a, 13.0, minutes=901)], MESSAGE_SCHEMA), topic, 1)
+    got = dedup_trip_messages(spark, scratch, out=f"{scratch}/out")
+    assert keyset(got) == [(0, 1), (0, 2), (0, 4)] and got.columns == list(dedup.MESSAGE_COLUMNS)

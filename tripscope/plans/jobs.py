@@ -461,7 +461,7 @@ def retrain_signal(spark: SparkSession, root: str) -> DataFrame:
 
 def unify_trip_sources(spark: SparkSession, root: str) -> DataFrame:
     from tripscope.sources.unify import unify_trips
-    return unify_trips(trip_records(spark, root), T.read_named(spark, root, T.LANDED_TRIPS))
+    return unify_trips(trip_records(spark, root), T.read_by_name(spark, [T.table_path(root, T.LANDED_TRIPS)]))
 
 
 # ------------------------------------------------------------ messages
@@ -470,11 +470,6 @@ def trip_messages(spark: SparkSession, root: str) -> DataFrame:
     return T.read_named(spark, root, T.TRIP_MESSAGES)
 
 
-def dedup_trip_messages(spark: SparkSession, root: str) -> DataFrame:
-    from tripscope.operators.dedup import first_messages
-    return first_messages(trip_messages(spark, root))
-
-
 def duplicate_count(spark: SparkSession, root: str) -> DataFrame:
     from tripscope.operators.dedup import duplicate_count as count_repeats
     return count_repeats(trip_messages(spark, root))

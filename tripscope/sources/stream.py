@@ -38,6 +38,16 @@ def read_message_files(spark: SparkSession, folder: str, file_glob: str | None =
     return reader.parquet(folder)
 
 
+def stream_table(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Stream the files of a Parquet table, a single file or a folder, with the schema it has now."""
+    reader = spark.readStream.schema(spark.read.parquet(path).schema)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
+    # Only as a pattern may the path name a single file: the last character becomes a set of one.
+    path = path.rstrip("/")
+    return reader.parquet(f"{path[:-1]}[{path[-1]}]")
+
+
 def read_kafka(spark: SparkSession, bootstrap: str, topic: str,
                max_offsets_per_trigger: int | None = None, **kafka_options: str) -> DataFrame:
     """Subscribe to the topic from the earliest offset; ``kafka_options`` pass through as ``kafka.*``.

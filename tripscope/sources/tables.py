@@ -12,6 +12,7 @@ from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 from pyspark.sql.utils import AnalysisException
 
 TRIP_RECORDS = "trip_records"
@@ -38,6 +39,16 @@ def read_named(spark: SparkSession, root: str, name: str, missing_ok: bool = Fal
     return read_table(spark, table_path(root, name), missing_ok=missing_ok)
 
 
+def read_written(spark: SparkSession, uri: str, schema: StructType | str) -> DataFrame:
+    """What jobs wrote to ``uri`` so far; an empty frame before the first write."""
+    try:
+        return spark.read.schema(schema).parquet(uri)
+    except AnalysisException as exc:
+        if "PATH_NOT_FOUND" in str(exc):
+            return spark.createDataFrame([], schema)
+        raise
+
+
 def write_table(df: DataFrame, uri: str, order_by: Sequence[str] | None = None,
                 partition_by: Sequence[str] | None = None) -> str:
     """Overwrite a stage's Parquet output; an empty result still writes an empty table.

@@ -21,7 +21,8 @@ Plan: source -> skip error events -> streaming aggregate by dedup key
   from the offset log) replaces its own output and nothing is written twice.
   An empty batch writes no clean or rejected file.
 * The same aggregate counts the messages of each micro-batch, in a group of its
-  own; blocked repeats are those messages minus the new keys.
+  own; blocked repeats are those messages minus the new keys.  A rejected
+  message that an earlier one overtakes is taken back from the count of rejects.
 * State grows with distinct keys.  With ``horizon`` the stream instead uses a
   watermark on broker time and ``dropDuplicatesWithinWatermark``, bounding
   state; a repeat later than the horizon then passes again, and which of
@@ -33,19 +34,19 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StringType, StructType
+from pyspark.sql.types import ArrayType, LongType, StringType, StructField, StructType
 
 from tripscope.operators.dedup import ARRIVAL, KEY, MESSAGE_COLUMNS, arrival_order
 from tripscope.operators.quality import INGEST_RULES, failed_rules, rule_violation
+from tripscope.sources.tables import read_written
 
 LANDED_COLUMNS = (
     "topic_partition", "kafka_offset", "msg_timestamp", "vendor_id", "tpep_pickup_datetime",
     "tpep_dropoff_datetime", "passenger_count", "trip_distance", "fare_amount", "total_amount",
 )
-METRICS_SCHEMA = "batch bigint, messages bigint, new_keys bigint, clean bigint, rejected bigint"
+METRICS_SCHEMA = "batch bigint, messages bigint, new_keys bigint, clean bigint, rejected bigint, withdrawn bigint"
 
 
 @dataclass
@@ -98,8 +99,10 @@ def _batch_writer(paths: IngestPaths, rules: Mapping[str, tuple[float, float]],
                 bad = bad | rule_violation(name, lo, hi)
             stats = firsts.agg(F.count_if("is_new").alias("new_keys"), F.count_if(~F.col("is_new")).alias("corrected"),
                                F.count_if(~bad).alias("clean"), F.count_if(bad).alias("rejected")).first()
-            messages = batch.agg(F.sum("messages")).first()[0]
+            messages = batch.agg(F.sum("messages")).first()[0] or 0
+            withdrawn = 0
             if stats["corrected"]:
+                withdrawn = _overtaken_rejects(batch.sparkSession, firsts.where(~F.col("is_new")), paths, key, batch_id)
                 (firsts.where(~F.col("is_new")).select(*key, *ARRIVAL)
                  .write.mode("overwrite").parquet(f"{paths.corrected}/batch_id={batch_id}"))
             if stats["clean"]:
@@ -108,13 +111,25 @@ def _batch_writer(paths: IngestPaths, rules: Mapping[str, tuple[float, float]],
                 (firsts.where(bad).drop("is_new").withColumn("failed_rules", failed_rules(rules))
                  .write.mode("overwrite").parquet(f"{paths.quarantine}/batch_id={batch_id}"))
             (batch.sparkSession.createDataFrame(
-                [(batch_id, messages, stats["new_keys"], stats["clean"], stats["rejected"])], METRICS_SCHEMA)
+                [(batch_id, messages, stats["new_keys"], stats["clean"], stats["rejected"], withdrawn)], METRICS_SCHEMA)
              .coalesce(1).write.mode("overwrite").parquet(f"{paths.metrics}/batch_id={batch_id}"))
         finally:
             batch.unpersist()
     return write
 
 
+def _overtaken_rejects(spark: SparkSession, overtaking: DataFrame, paths: IngestPaths, key: Sequence[str], batch_id: int) -> int:
+    """How many of the messages that ``overtaking`` ones replace had been rejected by batches before ``batch_id``.
+
+    What is overtaken arrived later, so only quarantine files with messages from
+    that time on are read.
+    """
+    since = overtaking.agg(F.min("msg_timestamp").cast("string")).first()[0]
+    rejected = read_quarantine(spark, paths, key, before=batch_id).where(F.col("msg_timestamp") >= F.lit(since).cast("timestamp_ntz"))
+    same = [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in key]
+    return rejected.join(overtaking.select(*[F.col(k).alias(f"_{k}") for k in key]), same, "left_semi").count()
+
+
 def ingest_trip_stream(stream: DataFrame, paths: IngestPaths, rules: Mapping[str, tuple[float, float]] = INGEST_RULES,
                        key: Sequence[str] = KEY, columns: Sequence[str] = LANDED_COLUMNS,
                        available_now: bool = True, processing_time: str | None = None,
@@ -132,20 +147,17 @@ def ingest_trip_stream(stream: DataFrame, paths: IngestPaths, rules: Mapping[str
     return writer.start()
 
 
-def _load(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
-    """What batches wrote to ``path`` so far; an empty frame before the first write."""
-    try:
-        return spark.read.schema(schema).parquet(path)
-    except AnalysisException as exc:
-        if "PATH_NOT_FOUND" in str(exc):
-            return spark.createDataFrame([], schema)
-        raise
+def _batches(spark: SparkSession, path: str, schema: StructType, before: int | None) -> DataFrame:
+    """What the micro-batches, or those before one, wrote to ``path``."""
+    written = read_written(spark, path, StructType([*schema.fields, StructField("batch_id", LongType())]))
+    return written if before is None else written.where(F.col("batch_id") < before)
 
 
-def _without_overtaken(spark: SparkSession, landed: DataFrame, paths: IngestPaths, key: Sequence[str]) -> DataFrame:
+def _without_overtaken(spark: SparkSession, landed: DataFrame, paths: IngestPaths, key: Sequence[str],
+                       before: int | None = None) -> DataFrame:
     """Landed rows less those that an earlier message of their key overtook."""
     from tripscope.sources.stream import MESSAGE_SCHEMA
-    notes = _load(spark, paths.corrected, StructType([MESSAGE_SCHEMA[c] for c in (*key, *ARRIVAL)]))
+    notes = _batches(spark, paths.corrected, StructType([MESSAGE_SCHEMA[c] for c in (*key, *ARRIVAL)]), before)
     earliest = notes.groupBy(*key).agg(F.min(arrival_order()).alias("_earliest")).withColumnsRenamed({k: f"_{k}" for k in key})
     same = [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in key]
     return landed.join(earliest, [*same, arrival_order() > F.col("_earliest")], "left_anti")
@@ -155,20 +167,33 @@ def read_landed(spark: SparkSession, paths: IngestPaths, columns: Sequence[str]
                 key: Sequence[str] = KEY) -> DataFrame:
     """The clean records landed so far."""
     from tripscope.sources.stream import MESSAGE_SCHEMA
-    landed = _load(spark, paths.clean, StructType([MESSAGE_SCHEMA[c] for c in columns]))
+    landed = _batches(spark, paths.clean, StructType([MESSAGE_SCHEMA[c] for c in columns]), None)
     return _without_overtaken(spark, landed, paths, key).select(*columns)
 
 
-def read_quarantine(spark: SparkSession, paths: IngestPaths, key: Sequence[str] = KEY) -> DataFrame:
-    """The rejected first messages so far, with the rules they broke."""
+def read_quarantine(spark: SparkSession, paths: IngestPaths, key: Sequence[str] = KEY, before: int | None = None) -> DataFrame:
+    """The rejected first messages so far, or as they stood ``before`` a micro-batch, with the rules they broke."""
     from tripscope.sources.stream import MESSAGE_SCHEMA
     schema = StructType([MESSAGE_SCHEMA[c] for c in MESSAGE_COLUMNS]).add("failed_rules", ArrayType(StringType()))
-    return _without_overtaken(spark, _load(spark, paths.quarantine, schema), paths, key).select(*schema.names)
+    rejected = _batches(spark, paths.quarantine, schema, before)
+    return _without_overtaken(spark, rejected, paths, key, before).select(*schema.names)
+
+
+def batch_metrics(spark: SparkSession, paths: IngestPaths) -> DataFrame:
+    """Per micro-batch: messages read, new keys, blocked repeats and the growth of the quarantine.
+
+    ``rejected_rows`` is negative where earlier messages, read late, turned more
+    rejected keys into passing ones than the batch rejected.
+    """
+    return read_written(spark, paths.metrics, METRICS_SCHEMA).select(
+        F.col("batch").alias("batch_id"), F.col("messages").alias("input_rows"), "new_keys",
+        (F.col("messages") - F.col("new_keys")).alias("blocked_repeats"),
+        (F.col("rejected") - F.coalesce("withdrawn", F.lit(0))).alias("rejected_rows"))
 
 
 def running_duplicates(spark: SparkSession, paths: IngestPaths) -> DataFrame:
     """Blocked repeats after each micro-batch: non-error messages read so far minus the keys seen so far."""
     so_far = Window.orderBy("batch")
-    return _load(spark, paths.metrics, METRICS_SCHEMA).select(
+    return read_written(spark, paths.metrics, METRICS_SCHEMA).select(
         "batch", F.coalesce(F.sum("messages").over(so_far), F.lit(0)).alias("messages"), F.sum("new_keys").over(so_far).alias("distinct_keys"),
     ).withColumn("duplicates_blocked", F.col("messages") - F.col("distinct_keys"))
