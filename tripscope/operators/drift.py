@@ -38,6 +38,14 @@ def decile_probs(bins: int = 10) -> list[float]:
     return [round(i / bins, 10) for i in range(bins + 1)]
 
 
+def open_edges(quantiles: Column) -> Column:
+    """Bin edges from ascending quantiles: ties merged, the outermost opened to -inf and +inf; one value gives no bin."""
+    distinct = F.array_distinct(F.transform(quantiles, lambda x: round_half(x, 6)))
+    n = F.size(distinct)
+    inf, ninf = F.lit(float("inf")), F.lit(float("-inf"))
+    return F.when(n >= 2, F.concat(F.array(ninf), F.slice(distinct, 2, n - 2), F.array(inf))).otherwise(F.array(inf))
+
+
 def quantile_edges(ref: DataFrame, cols: Sequence[str] = MONITORED_FEATURES, bins: int = 10,
                    exact: bool = True, accuracy: int = 10_000) -> DataFrame:
     """One row per feature: ascending edges (first -inf, last +inf) and the bin count."""
@@ -57,12 +65,7 @@ def quantile_edges(ref: DataFrame, cols: Sequence[str] = MONITORED_FEATURES, bin
             F.struct(F.lit(c).alias("feature"), F.col(f"_q{i}").cast("array<double>").alias("raw"))
             for i, c in enumerate(cols)
         ])).alias("e")).select("e.feature", "e.raw")
-    distinct = F.array_distinct(F.transform("raw", lambda x: round_half(x, 6)))
-    n = F.size(distinct)
-    inf, ninf = F.lit(float("inf")), F.lit(float("-inf"))
-    edges = (F.when(F.col("raw").isNull(), F.lit(None).cast("array<double>"))
-             .when(n >= 2, F.concat(F.array(ninf), F.slice(distinct, 2, n - 2), F.array(inf)))
-             .otherwise(F.array(inf)))
+    edges = F.when(F.col("raw").isNotNull(), open_edges(F.col("raw")))
     return (per.select("feature", edges.alias("edges"))
             .select("feature", "edges", (F.size("edges") - 1).cast("int").alias("bins")))
 

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from tripscope.operators import audit, drift, explain, reports, sampling, zscore
 from tripscope.operators import features as feat
-from tripscope.operators import quality, split
+from tripscope.operators import quality, segments, split
 from tripscope.operators.forest import (
     ForestModel,
     check_no_null_features,
@@ -344,6 +344,11 @@ def control_lift(spark: SparkSession, root: str) -> DataFrame:
     return audit.control_lift(scored_with_model(spark, root)[0])
 
 
+def overrepresented_segments(spark: SparkSession, root: str) -> DataFrame:
+    """Combinations of trip attributes that the forest flags more often than chance explains."""
+    return segments.overrepresented_segments(scored_with_model(spark, root)[0])
+
+
 def flagged_profile(spark: SparkSession, root: str) -> DataFrame:
     return audit.flagged_profile(scored_with_model(spark, root)[0])
 
