@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripscope.llm.storage import stored
+from tripscope.llm.storage import leaves_only_result, stored
 
 
+@leaves_only_result
 def components(links: DataFrame) -> DataFrame:
     """``node, label`` for every node of the links ``a, b``; the label is the least node of its component.
 

@@ -2,11 +2,14 @@
 
 The overlaps of all documents are the product of the document by n-gram
 incidence matrix with its transpose.  Only the part that can matter is worked
-out.  A document that shares four fifths of its n-grams with another one must
-share one of its ``n - ceil(0.8 n) + 1`` rarest, so only those columns are
-multiplied.  For each pair that meets in a column, sizes, a parity bitmap and
-a histogram of hashes bound the overlap from above; pairs below the bound are dropped, and the
-others' overlaps are counted in full.
+out.  The n-grams are dealt over more parts than two linked documents can have
+differences, so in one part at least both have the same n-grams.  A column of
+the product is such a part with all that a document has in it.  As most parts
+hold several n-grams, documents that only have a phrase in common rarely meet.
+Of a document's columns, those that few others have are enough: one more than
+the possible differences.  For each pair that meets in a column, sizes, a parity
+bitmap and a histogram of hashes bound the overlap from above; pairs below the
+bound are dropped, and the others' overlaps are counted in full.
 
 Only connections matter, not all pairs of a group.  So in each block of the
 product (the documents of one column) all are first compared with one of them,
@@ -26,7 +29,7 @@ from pyspark.sql import functions as F
 from tripscope.functions.workers import ship_by_value
 from tripscope.llm.blocks import Block, map_blocks, mix, shingles, span_hash
 from tripscope.llm.components import components
-from tripscope.llm.storage import stored
+from tripscope.llm.storage import leaves_only_result, stored
 
 WORDS = 5
 #: Least similarity of linked documents, in percent.
@@ -35,9 +38,11 @@ SIMILARITY = 80
 BITMAP = 16
 #: Counters in a histogram of n-gram hashes.
 COUNTERS = 512
-#: N-grams treated as frequent, at most; they come last in the order of columns.
+#: Numbers of parts over which n-grams are dealt; documents of like size use the same.
+PARTS = np.unique(np.ceil(1.5 ** np.arange(80.0)).astype(np.uint64))
+#: Columns treated as frequent, at most; they come last in the order of columns.
 FREQUENT = 100_000
-#: Documents of one block of texts in which an n-gram must be to be considered frequent.
+#: Documents of one block of texts that must have a column for it to be considered frequent.
 FREQUENT_IN_BLOCK = 3
 #: Documents of a column that are compared with each other in one piece.
 BLOCK_ROWS = 2_000
@@ -75,6 +80,65 @@ def _nodes(grams: np.ndarray, before: np.ndarray) -> np.ndarray:
     return mix(sums[before[1:]] - sums[before[:-1]] + np.diff(before).astype(np.uint64)).view(np.int64)
 
 
+def possible_differences(size: np.ndarray) -> np.ndarray:
+    """How many n-grams at most only one of two linked documents has, if one of them has ``size``."""
+    return (size + size * 100 // SIMILARITY) * (100 - SIMILARITY) // (100 + SIMILARITY)
+
+
+def _column(content: np.ndarray, part: np.ndarray, level: np.ndarray) -> np.ndarray:
+    return mix(content + mix(part + (level.astype(np.uint64) << np.uint64(48))))
+
+
+def document_columns(grams: np.ndarray, before: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Every part of each document that has n-grams, as a number for the part and its content.
+
+    A linked document can be larger by a quarter, and may then use the next number
+    of parts; so documents near a limit have columns for both.  Returns the
+    columns and for each twice its document's number, plus 1 for the second kind.
+    """
+    size = np.diff(before)
+    own, larger = (np.searchsorted(PARTS, 0.3 * n + 4) for n in (size, size * 100 // SIMILARITY))
+    doc, columns, owners = np.repeat(np.arange(len(size)), size), [], []
+    for second, (level, used) in enumerate(((own, size > 0), (larger, larger > own))):
+        at = np.flatnonzero(used[doc])
+        part = mix(grams[at] ^ np.uint64(0x2545F4914F6CDD1D)) % PARTS[level[doc[at]]]
+        order = np.lexsort((part, doc[at]))
+        at, part = at[order], part[order]
+        first = np.flatnonzero(np.concatenate([[True], (part[1:] != part[:-1]) | (doc[at][1:] != doc[at][:-1])])) if len(at) else at
+        content = np.add.reduceat(mix(grams[at] ^ np.uint64(0x9E6C63D0876A9A35)), first) if len(at) else grams[:0]
+        columns.append(_column(content, part[first], level[doc[at[first]]]))
+        owners.append(2 * doc[at[first]] + second)
+    return np.concatenate(columns), np.concatenate(owners)
+
+
+def _empty_columns(size: int, second: bool) -> np.ndarray:
+    """Columns of parts without n-grams, for the rare document that has n-grams in fewer parts than it needs.
+
+    All parts are given; those that do hold n-grams do no harm.
+    """
+    level = np.searchsorted(PARTS, 0.3 * (size * 100 // SIMILARITY if second else size) + 4)
+    part = np.arange(PARTS[level], dtype=np.uint64)
+    return _column(np.zeros(len(part), np.uint64), part, np.full(len(part), level))
+
+
+def needed_columns(grams: np.ndarray, before: np.ndarray, frequent: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The columns of each document of which a linked document must share one, with the document's number."""
+    columns, owner = document_columns(grams, before)
+    needed = possible_differences(np.diff(before)) + 1
+    order = np.lexsort((columns, np.isin(columns, frequent), owner))
+    columns, owner = columns[order], owner[order]
+    new = np.concatenate([[True], owner[1:] != owner[:-1]]) if len(owner) else np.zeros(0, bool)
+    place = np.arange(len(owner)) - np.flatnonzero(new)[np.cumsum(new) - 1] if len(owner) else owner
+    taken = place < needed[owner // 2]
+    found, docs = [columns[taken]], [owner[taken] // 2]
+    last = np.concatenate([new[1:], [True]]) if len(owner) else new
+    for o, there in zip(owner[last].tolist(), (place[last] + 1).tolist()):
+        if there < needed[o // 2]:
+            found.append(_empty_columns(int(before[o // 2 + 1] - before[o // 2]), o % 2 == 1))
+            docs.append(np.full(len(found[-1]), o // 2))
+    return np.concatenate(found), np.concatenate(docs)
+
+
 def _profiles(block: Block) -> dict:
     grams, before = document_sets(block)
     size = np.diff(before)
@@ -84,7 +148,7 @@ def _profiles(block: Block) -> dict:
     maps = np.packbits(bits & 1, axis=1).view(np.int64)
     places = (grams >> np.uint64(20)) % np.uint64(COUNTERS) + (doc * COUNTERS).astype(np.uint64)
     histograms = np.minimum(np.bincount(places.astype(np.int64), minlength=block.n_docs * COUNTERS), 255).astype(np.uint8).reshape(-1, COUNTERS)
-    distinct, counts = np.unique(grams, return_counts=True)
+    distinct, counts = np.unique(document_columns(grams, before)[0], return_counts=True)
     frequent = distinct[counts >= FREQUENT_IN_BLOCK].view(np.int64)
     return {"doc_id": block.column("doc_id"), "n_shingles": size, "node": _nodes(grams, before), "bitmap": list(maps),
             "histogram": [h.tobytes() for h in histograms],
@@ -100,15 +164,29 @@ def _incidence(docs: DataFrame, frequent: np.ndarray) -> DataFrame:
     """``gram, node, size``: the columns of each document that any linked document must share one of."""
     def rows(block: Block) -> dict:
         grams, before = document_sets(block)
-        size = np.diff(before)
-        doc = np.repeat(np.arange(block.n_docs), size)
-        order = np.lexsort((grams, np.isin(grams, frequent), doc))
-        place = np.arange(len(grams)) - before[doc]
-        taken = place < (size - -(-SIMILARITY * size // 100) + 1)[doc]
-        return {"gram": grams[order][taken].view(np.int64), "node": _nodes(grams, before)[doc[taken]], "size": size[doc[taken]].astype(np.int32)}
+        columns, doc = needed_columns(grams, before, frequent)
+        return {"gram": columns.view(np.int64), "node": _nodes(grams, before)[doc], "size": np.diff(before)[doc].astype(np.int32)}
     return map_blocks(docs, rows, "gram long, node long, size int")
 
 
+def _only_shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Of rows in order of column and node, each pair once, and only columns that several nodes have."""
+    held, shared = None, False
+    for batch in batches:
+        rows = pa.Table.from_batches([batch] if held is None else [held, batch])
+        gram, node = rows["gram"].to_numpy(), rows["node"].to_numpy()
+        if not len(gram):
+            continue
+        new = np.flatnonzero(np.concatenate([[True], (gram[1:] != gram[:-1]) | (node[1:] != node[:-1])]))
+        same = gram[new][1:] == gram[new][:-1]
+        keep = np.concatenate([[shared and held is not None], same]) | np.concatenate([same, [False]])
+        # What follows the last row decides about it.
+        shared, held = bool(keep[-1]), rows.slice(int(new[-1]), 1).combine_chunks().to_batches()[0]
+        yield from rows.take(new[:-1][keep[:-1]]).to_batches()
+    if shared:
+        yield held
+
+
 def _sets(docs: DataFrame) -> DataFrame:
     def rows(block: Block) -> dict:
         grams, before = document_sets(block)
@@ -137,6 +215,7 @@ def _count_overlaps(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
                                           pa.array([len(q.as_buffer()) // 8 for q in y], pa.int64())], ["a", "b", "overlap", "size_a", "size_b"])
 
 
+@leaves_only_result
 def _links(pairs: DataFrame, nodes: DataFrame, docs: DataFrame) -> DataFrame:
     """The pairs ``a, b`` of nodes that are similar enough."""
     side = lambda name: nodes.select(F.col("node").alias(name), F.col("size").alias(f"size_{name}"), F.col("bitmap").alias(f"bits_{name}"))
@@ -151,7 +230,7 @@ def _links(pairs: DataFrame, nodes: DataFrame, docs: DataFrame) -> DataFrame:
     sets = stored(_sets(docs.select("doc_id", "text").join(wanted, "doc_id", "left_semi")))
     counted = (possible.join(sets.toDF("a", "grams_a"), "a").join(sets.toDF("b", "grams_b"), "b").select("a", "b", "grams_a", "grams_b")
                .mapInArrow(_count_overlaps, "a long, b long, overlap long, size_a long, size_b long"))
-    return stored(counted.where(100 * F.col("overlap") >= SIMILARITY * (size - F.col("overlap"))).select("a", "b"))
+    return counted.where(100 * F.col("overlap") >= SIMILARITY * (size - F.col("overlap"))).select("a", "b")
 
 
 def _compare_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -212,6 +291,7 @@ def _possible_across(labelled: DataFrame, in_group: DataFrame, nodes: DataFrame)
             .mapInArrow(_compare_blocks, "a long, b long"))
 
 
+@leaves_only_result
 def near_duplicates(docs: DataFrame) -> DataFrame:
     """``doc_id, n_shingles, component_id``: the least document id that links lead to.
 
@@ -226,9 +306,8 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     nodes = stored(profiles.where("n_shingles > 0").groupBy("node").agg(
         F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("size"), F.first("bitmap").alias("bitmap"),
         F.first("histogram").alias("histogram")))
-    rows = stored(_incidence(docs, order))
-    shared = stored(rows.groupBy("gram").count().where("count > 1").select("gram"))
-    incidence = stored(rows.join(shared, "gram", "left_semi").distinct())
+    rows = _incidence(docs, order)
+    incidence = stored(rows.repartition("gram").sortWithinPartitions("gram", "node").mapInArrow(_only_shared, rows.schema))
 
     # How much of a document's columns it shares: highest for the text from which a group's copies were edited.
     typical = incidence.groupBy("node").agg((F.count("*") / F.first("size")).alias("shared"))

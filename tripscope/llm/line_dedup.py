@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tripscope.functions.workers import ship_by_value
 from tripscope.llm.blocks import IS_SPACE, Block, map_blocks, shingles, span_hash
 from tripscope.llm.spans import cut_out
-from tripscope.llm.storage import stored
+from tripscope.llm.storage import leaves_only_result, stored
 
 #: Neighbouring lines that must repeat; blank lines don't count and don't part a run.
 RUN = 3
@@ -72,6 +72,7 @@ def _windows(block: Block) -> dict:
             "doc_id": block.column("doc_id")[doc[first]], "start": (starts[first] - base).astype(np.int32), "end": (ends[last] - base).astype(np.int32)}
 
 
+@leaves_only_result
 def repeated_line_spans(docs: DataFrame) -> DataFrame:
     """``doc_id, start, end``: byte spans of every run of ``RUN`` lines, or of fewer long ones, that occurred earlier."""
     windows = stored(map_blocks(docs, _windows, "fingerprint long, content long, doc_id long, start int, end int"))

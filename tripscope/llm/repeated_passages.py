@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from tripscope.functions.workers import ship_by_value
 from tripscope.llm.blocks import Block, hash_sums, map_blocks, span_hash
 from tripscope.llm.spans import cut_out, merge_spans
-from tripscope.llm.storage import stored
+from tripscope.llm.storage import leaves_only_result, stored
 from tripscope.llm.suffixes import common_prefixes, sort_suffixes
 
 LENGTH = 200
@@ -191,6 +191,7 @@ def _find_repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         yield solve(held)
 
 
+@leaves_only_result
 def repeated_spans(docs: DataFrame) -> DataFrame:
     """``doc_id, start, end``: byte spans made of passages that start more than once in the corpus.  Spans may overlap."""
     keys = stored(_stretch_keys(docs).groupBy("key").count().where("count > 1").select("key"))
