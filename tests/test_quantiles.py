@@ -45,3 +45,10 @@ def test_single_quantile_and_empty_input(spark):
     want = df.agg(F.percentile("v", F.lit(0.99))).first()[0]
     assert exact_quantile(df, "v", 0.99, bins=3, final_rows=10) == want
     assert exact_quantile(df.where("v > 100"), "v", 0.5) is None
+
+
+def test_counted_values_give_the_quantiles_of_their_rows(spark):
+    df = spark.createDataFrame(_rows(4), "id int, g string, v double")
+    counts = df.groupBy("g", "v").agg(F.count(F.lit(1)).alias("n"))
+    plain = exact_quantiles(df, "v", PROBS, by=["g"], bins=16, final_rows=50)
+    assert exact_quantiles(counts, "v", PROBS, by=["g"], bins=16, final_rows=50, times="n") == plain

@@ -76,11 +76,12 @@ def _range_of(k: tuple, t: dict) -> tuple:
 
 
 def exact_quantiles(df: DataFrame, c: str | Column, probs: Sequence[float], by: Sequence[str] = (),
-                    bins: int = DEFAULT_BINS, final_rows: int = DEFAULT_FINAL_ROWS) -> dict:
+                    bins: int = DEFAULT_BINS, final_rows: int = DEFAULT_FINAL_ROWS, times: str | None = None) -> dict:
     """Exact quantiles of ``c`` per group of ``by``, interpolated like ``percentile``.
 
     Returns ``{group key tuple: [value per prob]}``; groups without a non-null
-    value are absent.  NULL and NaN values are left out.  Each pass scans the
+    value are absent.  NULL and NaN values are left out.  With ``times``, a row
+    counts as often as that column says, so values can be counted first.  Each pass scans the
     kept column once, so a frame that is costly to recompute should be
     persisted by the caller.
     """
@@ -89,12 +90,13 @@ def exact_quantiles(df: DataFrame, c: str | Column, probs: Sequence[float], by:
     spark = df.sparkSession
     by = list(by)
     value = (F.col(c) if isinstance(c, str) else c).cast("double")
-    x = (df.select(*[F.col(b).alias(f"_g{i}") for i, b in enumerate(by)], value.alias("_v"))
+    x = (df.select(*[F.col(b).alias(f"_g{i}") for i, b in enumerate(by)], value.alias("_v"),
+                   (F.lit(1) if times is None else F.col(times)).alias("_times"))
          .where(F.col("_v").isNotNull() & ~F.isnan("_v")))
     gcols = [f"_g{i}" for i in range(len(by))]
     x = x.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        stats = x.groupBy(*gcols).agg(F.count(F.lit(1)).alias("n"), F.min("_v").alias("lo"),
+        stats = x.groupBy(*gcols).agg(F.sum("_times").alias("n"), F.min("_v").alias("lo"),
                                       F.max("_v").alias("hi")).collect()
         # One target per (group, rank); several probabilities may share a rank.
         targets: dict[tuple, dict] = {}
@@ -139,7 +141,7 @@ def exact_quantiles(df: DataFrame, c: str | Column, probs: Sequence[float], by:
                                           _signed_log(F.col("_hi")), bins)))
             hist = (x.join(rdf, cond, "inner")
                     .groupBy("_rid", key_col.alias("_key"))
-                    .agg(F.count(F.lit(1)).alias("n"), F.min("_v").alias("lo"), F.max("_v").alias("hi"))
+                    .agg(F.sum("_times").alias("n"), F.min("_v").alias("lo"), F.max("_v").alias("hi"))
                     .collect())
             by_rid: dict[int, list] = {}
             for h in hist:

@@ -51,11 +51,12 @@ def quantile_edges(ref: DataFrame, cols: Sequence[str] = MONITORED_FEATURES, bin
     """One row per feature: ascending edges (first -inf, last +inf) and the bin count."""
     probs = decile_probs(bins)
     if exact:
-        # All features in one refinement, grouped by feature name.
+        # All features in one refinement, grouped by feature name, over the counts of their distinct values.
         long = ref.select(F.explode(F.array(*[
             F.struct(F.lit(c).alias("feature"), F.col(c).cast("double").alias("x")) for c in cols
         ])).alias("u")).select("u.feature", "u.x")
-        found = exact_quantiles(long, "x", probs, by=["feature"])
+        counts = long.groupBy("feature", "x").agg(F.count(F.lit(1)).alias("rows"))
+        found = exact_quantiles(counts, "x", probs, by=["feature"], times="rows")
         per = ref.sparkSession.createDataFrame(
             [(c, found.get((c,))) for c in cols], "feature string, raw array<double>")
     else:

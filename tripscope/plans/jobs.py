@@ -93,9 +93,15 @@ class Split:
         self.train = split.training_rows(self.features, self.cut)
         self.validation = split.validation_rows(self.features, self.cut)
 
+    def release(self) -> None:
+        """Drop the kept feature rows, once everything made from them is stored."""
+        self.features.unpersist()
 
-def split_of(spark: SparkSession, root: str) -> Split:
-    return Split(features(spark, root))
+
+def split_of(spark: SparkSession, root: str, *columns: str) -> Split:
+    """The split feature table, or only the named columns of it besides the pickup time."""
+    f = features(spark, root)
+    return Split(f.select("pickup_time", *columns) if columns else f)
 
 
 # ------------------------------------------------------- feature stage jobs
@@ -203,7 +209,10 @@ def distinct_routes(spark: SparkSession, root: str) -> DataFrame:
 
 
 def sample_trips(spark: SparkSession, root: str) -> DataFrame:
-    return sampling.sample_rows(features(spark, root), n=20_000, seed=1)
+    kept = rated_trips(spark, root)
+    # Trips are drawn first; only those get the baseline of their route.
+    drawn = sampling.sample_rows(kept, n=20_000, seed=1).join(feat.route_baselines(kept).drop("has_reliable_route_baseline"), list(feat.ROUTE))
+    return feat.add_route_deviation(drawn).select(*feat.FEATURE_COLUMNS)
 
 
 def fare_per_mile_histogram(spark: SparkSession, root: str) -> DataFrame:
@@ -222,7 +231,7 @@ def train_validation_split(spark: SparkSession, root: str) -> DataFrame:
 
 
 def split_summary(spark: SparkSession, root: str) -> DataFrame:
-    s = split_of(spark, root)
+    s = split_of(spark, root, "trip_id")
     return split.split_summary(s.features, s.cut)
 
 
@@ -231,7 +240,7 @@ def approx_train_cut(spark: SparkSession, root: str) -> DataFrame:
 
 
 def feature_stats(spark: SparkSession, root: str) -> DataFrame:
-    s = split_of(spark, root)
+    s = split_of(spark, root, *zscore.MODEL_FEATURES)
     return zscore.feature_stats(s.train)
 
 
@@ -266,6 +275,7 @@ def save_scored(outputs: Outputs, s: Split, scored: DataFrame) -> DataFrame:
     outputs.save("split_summary", split.split_summary(s.features, s.cut))
     outputs.save("flag_rate", audit.flag_rate(stored))
     outputs.save("method_agreement", audit.method_agreement(stored))
+    s.release()
     return stored
 
 
@@ -298,7 +308,10 @@ def fit_isolation_forest(spark: SparkSession, root: str, out: str | None = None)
     ``score_trips_with_model`` and the explanations read such a table from their
     input folder.
     """
-    return Outputs(spark, "forest", out).save("forest_nodes", grow_forest(split_of(spark, root).train))
+    s = split_of(spark, root, "trip_id", *zscore.MODEL_FEATURES)
+    stored = Outputs(spark, "forest", out).save("forest_nodes", grow_forest(s.train))
+    s.release()
+    return stored
 
 
 def score_trips(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
@@ -325,6 +338,7 @@ def explain_trips(spark: SparkSession, root: str, out: str | None = None) -> Dat
                                                      *explain.shap_columns(model.features)))
     outputs.save("global_importance", explain.global_importance(stored))
     outputs.save("case_studies", explain.case_studies(stored.drop(*explain.shap_columns(model.features)), model))
+    s.release()
     return stored
 
 
@@ -409,8 +423,12 @@ def case_studies(spark: SparkSession, root: str) -> DataFrame:
 
 # --------------------------------------------------------------- drift
 
+def _monitored(spark: SparkSession, root: str) -> Split:
+    return split_of(spark, root, "day_of_week", *drift.MONITORED_FEATURES)
+
+
 def _sides(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
-    s = split_of(spark, root)
+    s = _monitored(spark, root)
     return s.train, s.validation
 
 
@@ -441,8 +459,9 @@ def drift_sensitivity(spark: SparkSession, root: str) -> DataFrame:
 
 def drift_report(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Store how far each feature drifted; logs a warning when the model should be trained again."""
-    ref, cur = _sides(spark, root)
-    stored = Outputs(spark, "drift", out).save("drift_report", drift.drift_report(ref, cur))
+    s = _monitored(spark, root)
+    stored = Outputs(spark, "drift", out).save("drift_report", drift.drift_report(s.train, s.validation))
+    s.release()
     drifted = [row.feature for row in stored.where(F.col("verdict_real") == drift.SIGNIFICANT).collect()]
     if drifted:
         log.warning("Train the model again; these features drifted: %s", ", ".join(drifted))
@@ -538,4 +557,5 @@ def monthly_trip_monitoring(spark: SparkSession, root: str, start: str = feat.DE
     save("explained", explain.explain_rows(scored.drop("baseline_zscore", "baseline_flag"), model))
     save("flag_rate", audit.flag_rate(scored))
     save("drift_report", drift.drift_report(s.train, s.validation))
+    s.release()
     return spark.createDataFrame(written, "stage string, path string, rows bigint")

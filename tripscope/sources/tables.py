@@ -9,6 +9,7 @@ system from the scheme.
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,6 +21,9 @@ TRIP_MESSAGES = "trip_messages"
 LANDED_TRIPS = "landed_trips"
 FOREST_NODES = "forest_nodes"
 
+#: Files whose schemas are read at the same time where those of a table differ.
+SCHEMA_READERS = 32
+
 
 def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
@@ -110,8 +114,11 @@ def read_by_name(spark: SparkSession, globs: Sequence[str], types: dict[str, str
 
 
 def _read_by_schema(spark: SparkSession, glob: str) -> list[DataFrame]:
-    """One frame for each distinct schema among the files of a glob."""
+    """One frame for each distinct schema among the files of a glob; many schemas are read at a time."""
+    paths = list(spark.read.parquet(glob).inputFiles())
+    with ThreadPoolExecutor(SCHEMA_READERS) as readers:
+        schemas = list(readers.map(lambda path: spark.read.parquet(path).schema.json(), paths))
     files: dict[str, list[str]] = {}
-    for path in spark.read.parquet(glob).inputFiles():
-        files.setdefault(spark.read.parquet(path).schema.json(), []).append(path)
+    for path, schema in zip(paths, schemas):
+        files.setdefault(schema, []).append(path)
     return [spark.read.parquet(*paths) for paths in files.values()]
