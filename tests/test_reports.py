@@ -5,7 +5,7 @@ import re
 import pytest
 
 from tripscope.operators import dedup, drift, reports, split, zscore
-from tripscope.plans import catalog, jobs
+from tripscope.plans import catalog, jobs, stream_jobs
 from tripscope.sources import tables, unify
 
 from .helpers import assert_same, duck, plan_text
@@ -39,7 +39,7 @@ CASES = {
     "feature_psi": (jobs.feature_psi, drift.FEATURE_PSI_SQL),
     "weekday_shares": (jobs.weekday_shares, drift.WEEKDAY_SHARES_SQL),
     "unify_trip_sources": (jobs.unify_trip_sources, unify.UNIFY_TRIP_SOURCES_SQL),
-    "dedup_trip_messages": (jobs.dedup_trip_messages, dedup.DEDUP_TRIP_MESSAGES_SQL),
+    "dedup_trip_messages": (stream_jobs.dedup_trip_messages, dedup.DEDUP_TRIP_MESSAGES_SQL),
     "duplicate_count": (jobs.duplicate_count, dedup.DUPLICATE_COUNT_SQL),
     "message_range_checks": (jobs.message_range_checks, dedup.MESSAGE_RANGE_CHECKS_SQL),
     "quarantined_messages": (jobs.quarantined_messages, dedup.QUARANTINED_MESSAGES_SQL),
