@@ -6,7 +6,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from tripscope.llm import jaccard_join, line_dedup, repeated_passages
+from tripscope.llm import crowded, jaccard_join, line_dedup, repeated_passages
 from tripscope.llm.spans import cut_from_texts
 from tripscope.llm.suffixes import sort_suffixes
 
@@ -38,9 +38,9 @@ def test_sort_suffixes_matches_plain_sorting():
         assert sort_suffixes(text, 100, held=rng.choice([0, 4, 1000])).tolist() == sorted(range(len(text)), key=lambda i: text[i:].tolist())
 
 
-@pytest.mark.parametrize("crowded", [1, 1000])
-def test_repeated_passages(spark, texts, monkeypatch, crowded):
-    monkeypatch.setattr(repeated_passages, "CROWDED", crowded)
+@pytest.mark.parametrize("many", [1, 1000])
+def test_repeated_passages(spark, texts, monkeypatch, many):
+    monkeypatch.setattr(repeated_passages, "CROWDED", many)
     raw = {i: (t or "").encode() for i, t in texts.items()}
     length = repeated_passages.LENGTH
     times = Counter(t[k:k + length] for t in raw.values() for k in range(len(t) - length + 1))
@@ -55,7 +55,9 @@ def test_repeated_passages(spark, texts, monkeypatch, crowded):
         assert (got[i].n_bytes, got[i].n_removed) == (len(t), gone.sum())
 
 
-def test_repeated_lines(spark, texts):
+@pytest.mark.parametrize("crowded_part", [1, 1000])
+def test_repeated_lines(spark, texts, monkeypatch, crowded_part):
+    monkeypatch.setattr(crowded, "CROWDED_PART", crowded_part)
     got = {r.doc_id: bytes(r.kept).decode() for r in line_dedup.remove_repeated_lines(frame(spark, texts)).collect()}
     seen = set()
     for i, text in texts.items():

@@ -67,13 +67,30 @@ def test_text_statistics(spark):
             len(words), sum(map(len, words)), sum(c in "#*$%&|<>" for c in text), len(lines) - len(set(lines)), len(repeated))
 
 
-def test_certified_cutoffs():
+def test_certified_sets():
     assert quality_rules.binomial_tail(1, 3, 0.5) == pytest.approx(0.5)
     good, bad = np.zeros(201, int), np.zeros(201, int)
     good[0], good[5], bad[100] = 5000, 3, 200
-    cutoffs = quality_rules.certified_cutoffs({(0, "symbol_share"): (good, bad), (1, "symbol_share"): (good // 100, bad)}, 0.01, 0.05)
-    assert 0.02 <= cutoffs[0, "symbol_share"] < 0.5
-    assert (1, "symbol_share") not in cutoffs  # 50 good documents can't certify a risk of 1 %
+    steps = quality_rules.proposed_cutoffs(good, bad, 0.01)
+    assert steps[0] == 5 and steps[-1] == 0 and steps == sorted(steps, reverse=True)
+    assert quality_rules.last_certified([0, 3, 9, 60], 5000, 0.01, 0.05) == 2
+    assert quality_rules.last_certified([0], 50, 0.01, 0.05) is None  # 50 good documents can't certify a risk of 1 %
+
+
+def test_all_measures_together_keep_to_the_risk(spark):
+    # Made-up counts: in each of four measures 0.8 % of the good texts stand out, never the same ones, and a fifth of the bad.
+    risk = 0.01
+    stands_out = lambda k: F.when(F.rand(k) < F.when(F.col("doc_id") % 5 == 0, 0.2).otherwise(0.008), (F.rand(k + 9) * 40).cast("long") + 10).otherwise(0)
+    docs = spark.range(60000).withColumnRenamed("id", "doc_id").select(
+        "doc_id", F.when(F.col("doc_id") % 2 == 0, 50).otherwise(500).alias("n_words"), F.lit(100).alias("word_chars"), F.lit(100).alias("n_lines"),
+        F.lit(0).alias("n_repeat_words"), *[stands_out(k).alias(c) for k, c in enumerate(("n_symbols", "n_dup_lines", "n_capitals", "n_marks"))]).cache()
+    labels = docs.select("doc_id", (F.col("doc_id") % 5 != 0).cast("int").alias("quality"))
+    cutoffs = quality_rules.calibrate(docs.where("doc_id < 40000"), labels, risk)
+    rows = (quality_rules.apply_rules(docs.where("doc_id >= 40000"), cutoffs).join(labels, "doc_id")
+            .groupBy("stratum", "quality").agg(F.avg((~F.col("kept")).cast("int")).alias("rejected")).collect())
+    docs.unpersist()
+    assert len(rows) == 4 and cutoffs.keys() == {0, 1}
+    assert all(r.rejected <= 1.3 * risk if r.quality else r.rejected > 10 * risk for r in rows)
 
 
 def test_fingerprints(spark):

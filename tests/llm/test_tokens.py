@@ -52,3 +52,14 @@ def test_lower_bound_holds():
         bins, _ = packing.best_fit(lengths, 100)
         assert packing.least_sequences(*np.unique(lengths, return_counts=True), 100) <= bins.max() + 1
     assert packing.least_sequences(np.array([51]), np.array([10]), 100) == 10
+
+
+def test_groups_stay_small_when_no_sequence_fills(spark, monkeypatch):
+    # Two of these pieces fit into a sequence and three don't, so that none is ever full.
+    monkeypatch.setattr(packing, "GROUP_PIECES", 100)
+    pieces = spark.range(3001).selectExpr("id AS doc_id", "0 AS piece", "0L AS start", "700 + pmod(xxhash64(id), 300) AS length", "0L AS ids_crc32")
+    rows = packing.pack_pieces(pieces).toPandas()
+    assert sorted(rows.doc_id) == list(range(3001))
+    assert (rows.sequence_id // 2 ** 24).value_counts().max() < 170
+    assert rows.groupby("sequence_id").length.sum().max() <= packing.LENGTH
+    assert 1501 <= rows.sequence_id.nunique() <= 1504

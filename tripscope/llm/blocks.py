@@ -153,6 +153,13 @@ def blocks(batches: Iterator[pa.RecordBatch], text: str = "text", limit: int = B
             first = last
 
 
+def repeated(keys: np.ndarray) -> np.ndarray:
+    """True for each key that equals an earlier one."""
+    later = np.ones(len(keys), bool)
+    later[np.unique(keys, return_index=True)[1]] = False
+    return later
+
+
 def per_document(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """Sum of each document's part of an array; empty parts give 0."""
     sums = np.concatenate([[0], np.cumsum(values)])

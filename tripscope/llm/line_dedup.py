@@ -1,20 +1,25 @@
-"""Removal of runs of lines that occurred earlier in the corpus.
+"""Removal of runs of lines that occurred earlier in the corpus, by winnowing.
 
 Every window of ``RUN`` neighbouring lines is a run, and so are one or two lines
-if they are long: a shared paragraph is often a single line.  Windows whose
-smallest line hash occurs only once can't repeat and are set aside.  The others
-are matched by the hash of their whole content, and every window that occurred
-earlier, by document id and position, is deleted.  First occurrences stay.
+if they are long: a shared paragraph is often a single line.  Of each run the
+line with the smallest hash is selected, so two places with the same run have
+the same fingerprint at the same place in it, while neighbouring runs mostly
+share theirs.  Selected lines whose hash occurs once are set aside.  From the
+others, matches are extended to the lines before and after that complete a run,
+and every run that occurred earlier, by document id and position, is deleted.
+First occurrences stay.  Overlapping runs make up longer ones.
 """
 
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripscope.functions.workers import ship_by_value
-from tripscope.llm.blocks import IS_SPACE, Block, map_blocks, shingles, span_hash
+from tripscope.llm.blocks import IS_SPACE, Block, map_blocks, mix, repeated, shingles, span_hash
+from tripscope.llm.crowded import join_crowded
 from tripscope.llm.spans import cut_out
 from tripscope.llm.storage import leaves_only_result, stored
 
@@ -47,14 +52,14 @@ def _word_counts(block: Block, starts: np.ndarray, ends: np.ndarray) -> np.ndarr
     return np.searchsorted(first, ends) - np.searchsorted(first, starts) + unspaced[ends] - unspaced[starts]
 
 
-def _windows(block: Block) -> dict:
-    """Every window of lines that is a run: its fingerprint, its content, and its place."""
+def _selected_lines(block: Block) -> dict:
+    """The lines that are the minimum of a run, each with the runs around it that it was selected for."""
     starts, ends = text_lines(block)
     # The last line of a text may lack the break that its copy elsewhere has.
     lines = span_hash(block.prefix_hash(), starts, ends - (block.data[ends - 1] == 10) if len(ends) else ends)
     doc = block.doc_of(starts)
     words = np.concatenate([[0], np.cumsum(_word_counts(block, starts, ends))])
-    fingerprints, contents, firsts, lasts = [], [], [], []
+    anchors, contents, firsts, lasts = [], [], [], []
     for size in range(1, RUN + 1):
         content = shingles(lines, size)
         n = len(content)
@@ -62,27 +67,32 @@ def _windows(block: Block) -> dict:
         if size < RUN:
             is_run &= words[size:size + n] - words[:n] >= LONG_RUN_WORDS
         at = np.flatnonzero(is_run)
-        fingerprints.append(np.min([lines[at + i] for i in range(size)], axis=0))
+        anchors.append(at + np.argmin([lines[at + i] for i in range(size)], axis=0))
         contents.append(content[at])
         firsts.append(at)
         lasts.append(at + size - 1)
-    first, last = np.concatenate(firsts), np.concatenate(lasts)
+    anchor, content, first, last = map(np.concatenate, (anchors, contents, firsts, lasts))
+    again = repeated(content ^ mix(doc[first].astype(np.uint64) + np.uint64(1)))
+    order = np.argsort(anchor, kind="stable")
+    selected, begins = np.unique(anchor[order], return_index=True)
     base = block.offsets[doc[first]]
-    return {"fingerprint": np.concatenate(fingerprints).view(np.int64), "content": np.concatenate(contents).view(np.int64),
-            "doc_id": block.column("doc_id")[doc[first]], "start": (starts[first] - base).astype(np.int32), "end": (ends[last] - base).astype(np.int32)}
+    runs = pa.StructArray.from_arrays([pa.array(v[order]) for v in (content.view(np.int64), (starts[first] - base).astype(np.int32),
+                                                                    (ends[last] - base).astype(np.int32), again)], ["content", "start", "end", "again"])
+    return {"fingerprint": lines[selected].view(np.int64), "doc_id": block.column("doc_id")[doc[selected]],
+            "runs": pa.ListArray.from_arrays(pa.array(np.append(begins, len(order)).astype(np.int32)), runs)}
 
 
 @leaves_only_result
 def repeated_line_spans(docs: DataFrame) -> DataFrame:
     """``doc_id, start, end``: byte spans of every run of ``RUN`` lines, or of fewer long ones, that occurred earlier."""
-    windows = stored(map_blocks(docs, _windows, "fingerprint long, content long, doc_id long, start int, end int"))
-    shared = windows.groupBy("fingerprint").count().where("count > 1").select("fingerprint")
-    matched = windows.join(shared, "fingerprint", "left_semi")
-    # The first document with a window, and its first place there; both are sums per task before the shuffle.
-    in_doc = matched.groupBy("content", "doc_id").agg(F.min("start").alias("first_start"))
-    first = in_doc.groupBy("content").agg(F.min("doc_id").alias("first_doc"), F.count("*").alias("n_docs"))
-    later = (matched.join(first, "content").join(in_doc, ["content", "doc_id"])
-             .where((F.col("doc_id") != F.col("first_doc")) | (F.col("start") != F.col("first_start"))))
+    selected = stored(map_blocks(docs, _selected_lines, "fingerprint long, doc_id long, "
+                                 "runs array<struct<content: long, start: int, end: int, again: boolean>>"))
+    shared = stored(selected.groupBy("fingerprint").agg(F.count("*").alias("n")).where("n > 1"))
+    runs = stored(join_crowded(selected, shared, "fingerprint").select("doc_id", F.inline("runs")))
+    # ``again`` marks repeats within a document; across documents the least id has the first occurrence.
+    once = runs.where("not again")
+    first = stored(once.groupBy("content").agg(F.min("doc_id").alias("first_doc"), F.count("*").alias("n")).where("n > 1"))
+    later = join_crowded(once, first, "content").where("doc_id > first_doc").unionByName(runs.where("again"), allowMissingColumns=True)
     return later.select("doc_id", "start", "end")
 
 

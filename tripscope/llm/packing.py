@@ -1,10 +1,11 @@
 """Packing of tokenised documents into sequences of fixed length, with a certificate.
 
-Documents are dealt into groups that are packed side by side by best-fit
-decreasing.  For each group, dual feasible functions give a lower bound on the
-number of sequences; a group that meets its bound is certified optimal and
-left alone.  The others give up the documents of their unfilled sequences,
-which are dealt anew into fewer groups and packed again, for as long as that
+Documents are dealt into groups of bounded size that are packed side by side by
+best-fit decreasing.  For each group, dual feasible functions give a lower bound
+on the number of sequences.  A group that meets its bound is certified optimal
+and gives up only its emptiest sequence, which the last one of another group may
+fill.  The others give up their emptiest sequences with up to a quarter of their
+pieces.  What was given up is dealt anew and packed again, for as long as that
 saves sequences.
 """
 
@@ -27,6 +28,8 @@ LENGTH = 2048
 END = 0
 #: Pieces packed together in one group, about.
 GROUP_PIECES = 50_000
+#: The share of its pieces that a group gives up at most, so that every turn has fewer groups.
+GIVEN_SHARE = 0.25
 
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 PIECE_COLUMNS = ("doc_id", "piece", "start", "length", "ids_crc32")
@@ -129,43 +132,54 @@ def least_sequences(values: np.ndarray, counts: np.ndarray, limit: int) -> int:
     return best
 
 
+def given_up(lengths: np.ndarray, bins: np.ndarray, limit: int) -> np.ndarray:
+    """True for each piece of a packed group that is to be packed again with those of other groups."""
+    fill, pieces = np.bincount(bins, lengths).astype(np.int64), np.bincount(bins)
+    emptiest = np.argsort(fill, kind="stable")
+    certified = len(fill) <= least_sequences(*np.unique(lengths, return_counts=True), limit)
+    given = np.zeros(len(fill), bool)
+    given[emptiest] = np.cumsum(pieces[emptiest]) <= (0 if certified else GIVEN_SHARE * len(lengths))
+    given[emptiest[0]] = True
+    return (given & (fill < limit))[bins]
+
+
 def _deal(pieces: DataFrame, groups: int, turn: int, limit: int) -> DataFrame:
-    """Pack pieces in ``groups`` random groups; ``fill`` is the number of tokens in a piece's sequence."""
+    """Pack pieces in ``groups`` random groups; ``given`` marks those to exchange with other groups."""
     def pack(own: pd.DataFrame) -> pd.DataFrame:
         own = own.sort_values(["length", "doc_id", "piece"], ascending=False, ignore_index=True)
-        bins, offsets = best_fit(own.length.to_numpy(), limit)
+        lengths = own.length.to_numpy()
+        bins, offsets = best_fit(lengths, limit)
         return own.drop(columns="dealt").assign(sequence_id=(turn << 48) + (int(own.dealt[0]) << 24) + bins, offset=offsets,
-                                                fill=np.bincount(bins, own.length).astype(np.int64)[bins])
+                                                given=given_up(lengths, bins, limit))
 
     dealt = F.pmod(F.xxhash64("doc_id", "piece", F.lit(turn)), F.lit(groups))
     return (pieces.select(*PIECE_COLUMNS).withColumn("dealt", dealt).groupBy("dealt")
-            .applyInPandas(pack, PIECES + ", sequence_id long, offset long, fill long"))
+            .applyInPandas(pack, PIECES + ", sequence_id long, offset long, given boolean"))
 
 
 def pack_pieces(pieces: DataFrame, limit: int = LENGTH) -> DataFrame:
     """Adds ``sequence_id`` and ``offset`` to pieces of 1 to ``limit`` tokens.
 
     Every turn writes its table, so none repeats the work of those before it,
-    and only a histogram of lengths reaches the driver.
+    and only counts reach the driver.
     """
     settled = []
     groups, turn = max(1, -(-pieces.count() // GROUP_PIECES)), 0
     packed = stored(_deal(pieces, groups, turn, limit))
-    while True:
-        unfilled = packed.where(F.col("fill") < limit)
-        rows = unfilled.groupBy("length").agg(F.count("*").alias("n"), F.sum((F.col("offset") == 0).cast("long")).alias("bins")).collect()
-        used, left = sum(r.bins for r in rows), sum(r.n for r in rows)
-        if groups == 1 or used <= least_sequences(np.array([r.length for r in rows]), np.array([r.n for r in rows]), limit):
+    while groups > 1:
+        given = packed.where("given")
+        left, used = given.agg(F.count("*"), F.count_if(F.col("offset") == 0)).first()
+        if not left:
             break
-        groups, turn = min(groups // 2, -(-left // GROUP_PIECES)), turn + 1
-        again = stored(_deal(unfilled, groups, turn, limit))
+        groups, turn = -(-left // GROUP_PIECES), turn + 1
+        again = stored(_deal(given, groups, turn, limit))
         if again.where("offset = 0").count() >= used:
             break
-        settled.append(packed.where(F.col("fill") == limit))
+        settled.append(packed.where("not given"))
         packed = again
     for part in settled:
         packed = packed.unionByName(part)
-    return packed.drop("fill")
+    return packed.drop("given")
 
 
 def pack_documents(docs: DataFrame, tokenizer_path: str, limit: int = LENGTH) -> DataFrame:

@@ -2,12 +2,12 @@
 
 Fixed base rules reject texts that are very short or mostly repeat
 themselves.  Further measures (symbols, repeated lines, capitals, marks) get a
-cutoff each, chosen on labelled documents: going from the loosest cutoff to
-stricter ones, a cutoff is certified while an exact binomial test shows that at
-most ``risk`` of the good documents lie beyond it.  The tests of all measures
-and strata share one error probability (Bonferroni); within a measure the fixed
-order of testing needs no further correction.  Of the certified cutoffs, the
-one that best separates good from bad documents is used.
+cutoff each, chosen on labelled documents.  One half of these proposes, for each
+stratum, a sequence of ever stricter sets of cutoffs.  The other half certifies
+them: a set holds while an exact binomial test shows that all its cutoffs
+together reject at most ``risk`` of the stratum's good documents.  The strata
+share one error probability (Bonferroni); the fixed order of the sets needs no
+further correction, since testing ends at the first that fails.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripscope.functions.workers import ship_by_value
-from tripscope.llm.blocks import Block, map_blocks, mix, per_document, shingles, span_hash
+from tripscope.llm.blocks import Block, map_blocks, mix, per_document, repeated, shingles, span_hash
 
 SYMBOLS = np.isin(np.arange(256), list(b"#*$%&|<>"))
 CAPITALS = np.isin(np.arange(256), list(range(ord("A"), ord("Z") + 1)))
@@ -32,6 +32,10 @@ WINDOW = 5
 MEASURES = ("symbol_share", "line_share", "capital_share", "mark_share", "repeat_share")
 #: Cutoffs are tried at these many equal steps between 1 and 0.
 STEPS = 200
+#: Sets of cutoffs that are tried in each stratum, from the loosest to the strictest.
+SETS = 20
+#: A cutoff must reject this many times as large a share of the bad documents as of the good ones.
+LEAST_GAIN = 10
 #: Documents below and from this many words form the two strata.
 LONG_FROM = 100
 
@@ -39,13 +43,6 @@ STATISTICS_SCHEMA = ("doc_id long, n_words long, word_chars long, n_symbols long
                      "n_lines long, n_capitals long, n_marks long")
 
 
-def _duplicates(keys: np.ndarray) -> np.ndarray:
-    """True for each key that equals an earlier one."""
-    later = np.ones(len(keys), bool)
-    later[np.unique(keys, return_index=True)[1]] = False
-    return later
-
-
 def _statistics(block: Block) -> dict:
     data, offsets = block.data, block.offsets
     docs = np.arange(block.n_docs)
@@ -68,25 +65,25 @@ def _statistics(block: Block) -> dict:
     worded = np.searchsorted(starts, line_ends) > np.searchsorted(starts, line_starts)
     line_starts, line_ends = line_starts[worded], line_ends[worded]
     line_doc = block.doc_of(line_starts)
-    again = _duplicates(span_hash(sums, line_starts, line_ends) ^ salt[line_doc])
+    again = repeated(span_hash(sums, line_starts, line_ends) ^ salt[line_doc])
 
-    repeated = np.zeros(len(starts) + 1, np.int64)
+    in_repeat = np.zeros(len(starts) + 1, np.int64)
     windows = shingles(span_hash(sums, starts, ends), WINDOW)
     if len(windows):
         at = np.flatnonzero(word_doc[:len(windows)] == word_doc[WINDOW - 1:])
         keys = windows[at] ^ salt[word_doc[at]]
         _, inverse, counts = np.unique(keys, return_inverse=True, return_counts=True)
         twice = at[counts[inverse] > 1]
-        repeated[twice] += 1
-        np.subtract.at(repeated, twice + WINDOW, 1)
-    repeated = np.cumsum(repeated)[:len(starts)] > 0
+        in_repeat[twice] += 1
+        np.subtract.at(in_repeat, twice + WINDOW, 1)
+    in_repeat = np.cumsum(in_repeat)[:len(starts)] > 0
     return {
         "doc_id": block.column("doc_id"),
         "n_words": np.diff(before),
         "word_chars": per_document((in_word > 0) & ((data & 0xC0) != 0x80), offsets),
         "n_symbols": per_document(symbols, offsets),
         "n_dup_lines": np.bincount(line_doc[again], minlength=block.n_docs),
-        "n_repeat_words": per_document(repeated, before),
+        "n_repeat_words": per_document(in_repeat, before),
         "n_lines": np.bincount(line_doc, minlength=block.n_docs),
         "n_capitals": per_document(CAPITALS[data], offsets),
         "n_marks": per_document(MARKS[data], offsets),
@@ -124,45 +121,74 @@ def binomial_tail(successes: int, trials: int, rate: float) -> float:
     return min(1.0, math.exp(top) * sum(math.exp(x - top) for x in logs))
 
 
-def certified_cutoffs(counts: dict[tuple[int, str], tuple[np.ndarray, np.ndarray]], risk: float, error: float) -> dict[tuple[int, str], float]:
-    """A cutoff for each (stratum, measure) that may reject at most ``risk`` of the good documents.
+def proposed_cutoffs(good: np.ndarray, bad: np.ndarray, risk: float) -> list[int]:
+    """For each set the step beyond which a measure rejects, never looser than in the set before.
 
-    ``counts`` has, for good and for bad documents, how many lie in each of the
-    STEPS + 1 steps of the measure.  Without enough good documents to certify
-    any cutoff, or without bad ones beyond it, the measure rejects nothing.
+    ``good`` and ``bad`` say how many documents lie in each of the STEPS + 1
+    steps.  The strictest set may reject about ``risk`` of the good ones by this
+    measure alone.
     """
-    level = error / max(1, len(counts))
-    found = {}
-    for key, (good, bad) in counts.items():
-        total, worst, best = int(good.sum()), max(1, int(bad.sum())), 0.0
-        for step in range(STEPS - 1, -1, -1):
-            wrong = int(good[step + 1:].sum())
-            if not total or wrong > risk * total or binomial_tail(wrong, total, risk) > level:
-                break
-            gain = bad[step + 1:].sum() / worst - 10 * wrong / total
-            if gain > best + 1e-9:
-                best, found[key] = gain, step / STEPS
-    return found
-
-
-def calibrate(statistics: DataFrame, labels: DataFrame, risk: float = 0.005, error: float = 0.05) -> dict[tuple[int, str], float]:
-    """Cutoffs from all labelled documents that pass the base rules; only counts per step reach the driver."""
-    marked = (_measured(statistics).where(~F.col("base_failed"))
-              .join(labels.select("doc_id", "quality").where("quality is not null"), "doc_id"))
-    steps = F.array(*[F.struct(F.lit(m).alias("measure"), F.ceil(F.col(m) * STEPS).cast("int").alias("step")) for m in MEASURES])
-    rows = (marked.select("stratum", "quality", F.inline(steps)).groupBy("stratum", "quality", "measure", "step").count().collect())
-    counts: dict[tuple[int, str], tuple[np.ndarray, np.ndarray]] = {}
-    for r in rows:
-        pair = counts.setdefault((r.stratum, r.measure), (np.zeros(STEPS + 1, np.int64), np.zeros(STEPS + 1, np.int64)))
-        pair[0 if r.quality == 1 else 1][r.step] += r["count"]
-    return certified_cutoffs(counts, risk, error)
+    beyond = lambda counts: (counts.sum() - np.cumsum(counts)) / max(1, counts.sum())
+    wrong, right = beyond(good), beyond(bad)
+    useful = (right > 0) & (right >= LEAST_GAIN * wrong)
+    return [int(np.append(np.flatnonzero(useful & (wrong <= risk * k / (SETS - 1))), STEPS)[0]) for k in range(SETS)]
+
+
+def last_certified(wrong: list[int], total: int, risk: float, error: float) -> int | None:
+    """The last set, in order, shown to reject at most ``risk`` of ``total`` good documents; None if the first isn't."""
+    last = None
+    for k, rejected in enumerate(wrong):
+        if not total or rejected > risk * total or binomial_tail(rejected, total, risk) > error:
+            break
+        last = k
+    return last
+
+
+def _step(measure: str) -> F.Column:
+    return F.ceil(F.col(measure) * STEPS).cast("int")
 
 
-def apply_rules(statistics: DataFrame, cutoffs: dict[tuple[int, str], float]) -> DataFrame:
+def _beyond(cutoffs: dict[str, int]) -> F.Column:
+    """Whether a document lies beyond any of the cutoffs."""
+    rejected = F.lit(False)
+    for measure, step in cutoffs.items():
+        if step < STEPS:
+            rejected = rejected | (_step(measure) > step)
+    return rejected
+
+
+def calibrate(statistics: DataFrame, labels: DataFrame, risk: float = 0.005, error: float = 0.05) -> dict[int, dict[str, int]]:
+    """For each stratum the certified cutoff step of each measure; only counts reach the driver.
+
+    All labelled documents that pass the base rules take part.  A stratum with
+    too few good ones to certify anything gets no cutoffs.
+    """
+    marked = (_measured(statistics).where(~F.col("base_failed"))
+              .join(labels.select("doc_id", "quality").where("quality is not null"), "doc_id")
+              .select("stratum", "quality", *MEASURES, (F.pmod(F.xxhash64("doc_id"), F.lit(2)) == 0).alias("proposes")))
+    steps = F.array(*[F.struct(F.lit(m).alias("measure"), _step(m).alias("step")) for m in MEASURES])
+    counts: dict[tuple[int, str], np.ndarray] = {}
+    for r in marked.where("proposes").select("stratum", "quality", F.inline(steps)).groupBy("stratum", "quality", "measure", "step").count().collect():
+        counts.setdefault((r.stratum, r.measure), np.zeros((2, STEPS + 1), np.int64))[int(r.quality == 1), r.step] += r["count"]
+    sets: dict[int, list[dict[str, int]]] = {}
+    for (stratum, measure), (bad, good) in sorted(counts.items()):
+        own = sets.setdefault(stratum, [{} for _ in range(SETS)])
+        for cutoffs, step in zip(own, proposed_cutoffs(good, bad, risk)):
+            cutoffs[measure] = step
+    if not sets:
+        return {}
+    good = marked.where("not proposes and quality = 1")
+    tests = [F.count_if((F.col("stratum") == s) & _beyond(cutoffs)).alias(f"wrong_{s}_{k}") for s, own in sets.items() for k, cutoffs in enumerate(own)]
+    found = good.agg(*tests, *[F.count_if(F.col("stratum") == s).alias(f"total_{s}") for s in sets]).first()
+    certified = {s: last_certified([found[f"wrong_{s}_{k}"] for k in range(SETS)], found[f"total_{s}"], risk, error / len(sets)) for s in sets}
+    return {s: sets[s][k] for s, k in certified.items() if k is not None}
+
+
+def apply_rules(statistics: DataFrame, cutoffs: dict[int, dict[str, int]]) -> DataFrame:
     """Adds ``base_failed`` and ``kept``, which is false beyond any cutoff of the document's stratum."""
     rejected = F.lit(False)
-    for (stratum, measure), cutoff in sorted(cutoffs.items()):
-        rejected = rejected | ((F.col("stratum") == stratum) & (F.ceil(F.col(measure) * STEPS) > round(cutoff * STEPS)))
+    for stratum, own in cutoffs.items():
+        rejected = rejected | ((F.col("stratum") == stratum) & _beyond(own))
     return _measured(statistics).withColumn("kept", ~F.col("base_failed") & ~rejected)
 
 

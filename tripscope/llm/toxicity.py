@@ -182,10 +182,8 @@ def _disguised(block: Block) -> tuple[list[str], np.ndarray]:
     triple = np.zeros(len(data), bool)
     triple[2:] = letter[2:] & (data[2:] == data[1:-1]) & (data[2:] == data[:-2])
     # Marks at the end of a word are punctuation.
-    core = ends.copy()
-    for _ in range(8):
-        last = data[np.maximum(core - 1, starts)]
-        core -= (core > starts) & ~_LETTER[last] & ~((last >= 48) & (last <= 57))
+    solid = _LETTER[data] | ((data >= 48) & (data <= 57))
+    core = np.maximum(starts, np.maximum.accumulate(np.where(solid, np.arange(1, len(data) + 1), 0))[ends - 1])
     size = core - starts
     n_letters = letters[core] - letters[starts]
     other = size - n_letters
