@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from tripscope.functions.workers import ship_by_value
 from tripscope.llm.blocks import Block, map_blocks, mix, per_document, repeated, shingles, span_hash
+from tripscope.llm.storage import stored
 
 SYMBOLS = np.isin(np.arange(256), list(b"#*$%&|<>"))
 CAPITALS = np.isin(np.arange(256), list(range(ord("A"), ord("Z") + 1)))
@@ -198,7 +199,7 @@ def quality_verdicts(docs: DataFrame, labels: DataFrame, risk: float = 0.005) ->
     An empty table gives no rows; an empty or null text fails the base rules;
     without labels only the base rules reject.
     """
-    statistics = text_statistics(docs)
+    statistics = stored(text_statistics(docs))
     return apply_rules(statistics, calibrate(statistics, labels, risk)).select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept")
 
