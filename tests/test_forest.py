@@ -1,13 +1,16 @@
 """Isolation forest and tree Shapley values: fixed two-tree forest, brute force and invariants."""
 
+import math
+
 import numpy as np
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from tripscope.operators import forest_kernels as K
+from tripscope.operators import shapley
 from tripscope.operators.explain import explain_rows, global_importance, ranked_contributions
-from tripscope.operators.forest import ForestModel, fit_isolation_forest, isolation_flag
+from tripscope.operators.forest import NODE_SCHEMA, ForestModel, fit_isolation_forest, isolation_flag
 from tripscope.operators.zscore import MODEL_FEATURES
 
 from .helpers import plan_text
@@ -44,30 +47,54 @@ def test_c_factor():
     assert K.c_factor(np.array([1, 2, 256])).tolist() == pytest.approx([0.0, 1.0, 10.244771], abs=1e-6)
 
 
-def test_fixed_forest_scores_and_shap():
+def tables_of(spark, nodes):
+    plain = nodes.astype(object).where(nodes.notna(), None)
+    table = spark.createDataFrame(list(plain.itertuples(index=False, name=None)), NODE_SCHEMA)
+    return shapley.lookup_tables(shapley.leaf_table(table, MODEL_FEATURES), len(MODEL_FEATURES))
+
+
+def test_fixed_forest_scores_and_shap(spark):
     forest = K.ForestArrays.from_nodes(FIXED_NODES, MODEL_FEATURES)
     X = rows_matrix()
-    tables = K.build_leaf_tables(forest)
-    assert tables.expected_value == pytest.approx(11.765882, abs=1e-6)
+    trees, expected = tables_of(spark, FIXED_NODES.astype({"left_child": "Int32", "right_child": "Int32"}))
+    assert expected == pytest.approx(11.765882, abs=1e-6)
     assert K.mean_path_length(forest, X) == pytest.approx([e[1] for e in EXPECTED], abs=1e-6)
     assert K.anomaly_score(forest, X) == pytest.approx([e[2] for e in EXPECTED], abs=1e-6)
-    shap = -K.shap_values(forest, tables, X)
+    shap = -shapley.shapley_values(trees, X)
     for i, e in enumerate(EXPECTED):
         assert shap[i, [2, 3, 5]] == pytest.approx(e[3], abs=1e-6)
         assert shap[i, [0, 1, 4, 6, 7]] == pytest.approx([0.0] * 5, abs=1e-12)
 
 
-def test_shap_equals_brute_force_on_a_grown_forest():
+def shapley_by_definition(forest, x):
+    """The mean gain in path length from adding each feature, over all coalitions."""
+    n = len(forest.features)
+
+    def length(node, known):
+        f = forest.feat[node]
+        if f < 0:
+            return forest.leaf_value[node]
+        left, right = forest.left[node], forest.right[node]
+        if known >> f & 1:
+            return length(left if x[f] <= forest.thr[node] else right, known)
+        return (forest.size[left] * length(left, known) + forest.size[right] * length(right, known)) / forest.size[node]
+
+    mean = [np.mean([length(root, known) for root in forest.roots]) for known in range(1 << n)]
+    weight = lambda known: 1 / (n * math.comb(n - 1, known.bit_count()))
+    return [sum(weight(c) * (mean[c | 1 << i] - mean[c]) for c in range(1 << n) if not c >> i & 1) for i in range(n)]
+
+
+def test_shap_equals_definition_on_a_grown_forest(spark):
     rng = np.random.default_rng(7)
     pool = rng.normal(size=(2000, 8)) * np.array([6, 2, 3, 10, 10, 5, 3, 2])
-    nodes = K.grow_forest_trees(pool, range(6), 256, 42, MODEL_FEATURES)
+    nodes = K.grow_forest_trees(pool, range(3), 64, 42, MODEL_FEATURES)
     forest = K.ForestArrays.from_nodes(nodes, MODEL_FEATURES)
-    tables = K.build_leaf_tables(forest)
-    X = rng.normal(size=(5, 8)) * 4
-    fast = K.shap_values(forest, tables, X)
-    for i in range(len(X)):
-        assert fast[i] == pytest.approx(K.brute_force_shap(forest, X[i]), abs=1e-9)
-    assert fast.sum(axis=1) == pytest.approx(K.mean_path_length(forest, X) - tables.expected_value, abs=1e-9)
+    trees, expected = tables_of(spark, nodes)
+    X = rng.normal(size=(1100, 8)) * 4
+    fast = shapley.shapley_values(trees, X)
+    for i in (0, 700, 1099):
+        assert fast[i] == pytest.approx(shapley_by_definition(forest, X[i]), abs=1e-9)
+    assert fast.sum(axis=1) == pytest.approx(K.mean_path_length(forest, X) - expected, abs=1e-9)
 
 
 def test_grown_tree_invariants():

@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from tripscope.functions.quantiles import exact_quantile, quantile
 from tripscope.functions.workers import ship_by_value
 from tripscope.operators import forest_kernels as K
+from tripscope.operators import shapley
 from tripscope.operators.sampling import sample_rows
 from tripscope.operators.zscore import CONTAMINATION, MODEL_FEATURES
 
@@ -74,10 +75,10 @@ class ForestModel:
         _ship_kernels()
         self.spark = spark
         self.features = tuple(features)
-        pdf = nodes.select("tree", "node", "feature", "threshold", "left_child", "right_child",
-                           "size", "depth").toPandas()
+        self.nodes = nodes.select("tree", "node", "feature", "threshold", "left_child", "right_child", "size", "depth")
+        pdf = self.nodes.toPandas()
         self.arrays = K.ForestArrays.from_nodes(pdf, self.features)
-        self._bc_score = spark.sparkContext.broadcast({"forest": K.forest_state(self.arrays)})
+        self._bc_score = spark.sparkContext.broadcast(K.forest_state(self.arrays))
         self._bc_explain = None
         self._expected = None
         if with_tables:
@@ -87,11 +88,10 @@ class ForestModel:
         if self._bc_explain is None:
             key = (id(self.spark.sparkContext), self.fingerprint)
             if key not in _EXPLAIN_CACHE:
-                tables = K.build_leaf_tables(self.arrays)
-                bc = self.spark.sparkContext.broadcast(
-                    {"forest": K.forest_state(self.arrays), "tables": K.tables_state(tables)})
+                trees, expected = shapley.lookup_tables(shapley.leaf_table(self.nodes, self.features), len(self.features))
+                usual = float(K.c_factor([self.arrays.m])[0])
                 _EXPLAIN_CACHE.clear()
-                _EXPLAIN_CACHE[key] = (bc, tables.expected_value)
+                _EXPLAIN_CACHE[key] = (self.spark.sparkContext.broadcast((trees, expected, usual)), expected)
             self._bc_explain, self._expected = _EXPLAIN_CACHE[key]
         return self._bc_explain
 
@@ -120,7 +120,7 @@ class ForestModel:
     def explain_column(self, prefix: str = "shap_") -> Column:
         names = [prefix + f for f in self.features]
         schema = "score double, mean_path double, " + ", ".join(f"{n} double" for n in names)
-        udf = F.pandas_udf(K.make_explain_fn(self._tables(), names), schema)
+        udf = F.pandas_udf(shapley.explainer(self._tables(), names), schema)
         return udf(*[F.col(c).cast("double") for c in self.features])
 
 

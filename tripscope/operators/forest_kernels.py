@@ -1,4 +1,4 @@
-"""NumPy kernels of the isolation forest and its exact tree Shapley values.
+"""NumPy kernels that grow and walk an isolation forest.
 
 These run inside Spark tasks on Arrow batches; they import only NumPy and
 pandas so that they can be pickled by value to executors.
@@ -9,19 +9,6 @@ until a node holds one row, all its rows are equal, or the depth limit
 the node and a uniform threshold between its minimum and maximum, and
 ``x <= threshold`` goes left.  A row's path length in a tree is the leaf
 depth plus ``c(leaf size)``; the score is ``2 ** (-mean path / c(m))``.
-
-Shapley values are the path-dependent kind (Lundberg, Erion and Lee, 2018):
-for a coalition ``C`` a split on a feature outside ``C`` sends the row down
-both branches weighted by the children's training sizes.  A leaf's share of
-that value is ``a * prod_f (s_f if f in C else r_f)``, where ``s_f`` says
-whether the row meets every condition on ``f`` along the leaf's path and
-``r_f`` is the product of the size ratios of those steps.  For such a product
-game the Shapley value of feature ``i`` is
-``a * (s_i - r_i) * sum_k w(k) e_k``, with ``e_k`` the coefficients of
-``prod_{f != i} (r_f + s_f z)`` and ``w(k) = k! (u - 1 - k)! / u!``.  It
-depends on the row only through which of the leaf's ``u`` features it
-satisfies, so each leaf gets a table of ``2 ** u`` attribution vectors and a
-batch of rows is explained by table lookups, one tree at a time.
 """
 
 from __future__ import annotations
@@ -179,189 +166,6 @@ def grow_forest_trees(pool: np.ndarray, trees, sample_size: int, seed: int, feat
          "left_child": "Int32", "right_child": "Int32"})
 
 
-# ---------------------------------------------------------------- TreeSHAP
-
-@dataclass
-class TreeTable:
-    """One tree's leaves: the nodes their path steps test and their attribution rows."""
-
-    node_feature: np.ndarray   # (nodes,) feature index of each tested node
-    node_threshold: np.ndarray # (nodes,)
-    step_node: np.ndarray      # (leaves, D) local tested-node index; ``nodes`` pads (always true)
-    step_left: np.ndarray      # (leaves, D) the direction that leads to the leaf
-    step_bit: np.ndarray       # (leaves, D) uint8 compact feature bit of the step
-    full_mask: np.ndarray      # (leaves,) uint8 all compact bits of the leaf
-    offset: np.ndarray         # (leaves,) first attribution row of each leaf, local to ``table``
-    table: np.ndarray          # (features, rows) attribution vectors, feature-major
-
-
-@dataclass
-class LeafTables:
-    trees: list
-    expected_value: float      # V(empty coalition): size-weighted mean path length
-
-
-def _leaf_paths(forest: ForestArrays):
-    """Depth-first walk from each root: per leaf its (node, went_left, feature, ratio) steps."""
-    paths = {}
-    for root in forest.roots:
-        stack = [(int(root), [])]
-        while stack:
-            n, steps = stack.pop()
-            if forest.feat[n] < 0:
-                paths[n] = steps
-                continue
-            f = int(forest.feat[n])
-            for child, went_left in ((int(forest.left[n]), True), (int(forest.right[n]), False)):
-                ratio = forest.size[child] / forest.size[n] if forest.size[n] > 0 else 0.0
-                stack.append((child, steps + [(n, went_left, f, float(ratio))]))
-    return paths
-
-
-def _shapley_weights(u: int) -> np.ndarray:
-    return np.array([math.factorial(k) * math.factorial(u - 1 - k) / math.factorial(u) for k in range(u)])
-
-
-def build_leaf_tables(forest: ForestArrays) -> LeafTables:
-    n_feat = len(forest.features)
-    paths = _leaf_paths(forest)
-    values = forest.leaf_value / forest.n_trees
-    leaves = sorted(paths)
-    info = {}
-    for L in leaves:
-        used = sorted({f for _, _, f, _ in paths[L]})
-        pos = {f: j for j, f in enumerate(used)}
-        r = np.ones(len(used))
-        for _, _, f, ratio in paths[L]:
-            r[pos[f]] *= ratio
-        info[L] = (used, pos, r)
-
-    # Table rows: for each leaf, 2**u states in compact bit order.
-    offsets = {}
-    total = 0
-    for L in leaves:
-        offsets[L] = total
-        total += 1 << len(info[L][0])
-    table = np.zeros((total, n_feat))
-    expected = 0.0
-    by_u: dict[int, list] = {}
-    for L in leaves:
-        by_u.setdefault(len(info[L][0]), []).append(L)
-        expected += values[L] * float(np.prod(info[L][2]))
-    for u, group in by_u.items():
-        if u == 0:
-            continue
-        states = np.arange(1 << u)
-        s = ((states[:, None] >> np.arange(u)[None, :]) & 1).astype(np.float64)      # (2^u, u)
-        R = np.stack([info[L][2] for L in group])                                       # (g, u)
-        A = values[np.array(group)]                                                      # (g,)
-        w = _shapley_weights(u)
-        group_rows = np.array([offsets[L] for L in group], dtype=np.intp)[:, None] + states[None, :]
-        group_feat = np.array([info[L][0] for L in group], dtype=np.intp)
-        for i in range(u):
-            poly = np.zeros((len(group), 1 << u, u))
-            poly[:, :, 0] = 1.0
-            deg = 0
-            for j in range(u):
-                if j == i:
-                    continue
-                prev = poly[:, :, :deg + 1].copy()
-                poly[:, :, :deg + 1] *= R[:, None, j, None]
-                poly[:, :, 1:deg + 2] += prev * s[None, :, j, None]
-                deg += 1
-            acc = poly @ w                                                              # (g, 2^u)
-            phi = A[:, None] * (s[None, :, i] - R[:, i, None]) * acc
-            table[group_rows, group_feat[:, i, None]] = phi
-
-    D = max((len(p) for p in paths.values()), default=0) or 1
-    by_tree: dict[int, list] = {}
-    for L in leaves:
-        by_tree.setdefault(int(forest.tree[L]), []).append(L)
-    trees = []
-    for root in forest.roots:
-        tl = by_tree.get(int(forest.tree[root]), [])
-        tested = sorted({n for L in tl for n, _, _, _ in paths[L]})
-        local = {n: i for i, n in enumerate(tested)}
-        pad = len(tested)
-        sn_rows, sl_rows, sb_rows = [], [], []
-        for L in tl:
-            pos = info[L][1]
-            steps = paths[L]
-            extra = D - len(steps)
-            sn_rows.append([local[n] for n, _, _, _ in steps] + [pad] * extra)
-            sl_rows.append([w for _, w, _, _ in steps] + [True] * extra)
-            sb_rows.append([1 << pos[f] for _, _, f, _ in steps] + [0] * extra)
-        sn = np.array(sn_rows, dtype=np.intp).reshape(len(tl), D)
-        sl = np.array(sl_rows, dtype=bool).reshape(len(tl), D)
-        sb = np.array(sb_rows, dtype=np.uint8).reshape(len(tl), D)
-        fm = np.array([(1 << len(info[L][0])) - 1 for L in tl], dtype=np.uint8)
-        of = np.array([offsets[L] for L in tl], dtype=np.intp)
-        lo = int(of.min()) if len(tl) else 0
-        hi = int((of + (fm.astype(np.intp) + 1)).max()) if len(tl) else 0
-        tested_arr = np.array(tested, dtype=np.int64)
-        trees.append(TreeTable(
-            forest.feat[tested_arr] if len(tested) else np.zeros(0, dtype=np.int64),
-            forest.thr[tested_arr] if len(tested) else np.zeros(0),
-            sn, sl, sb, fm, of - lo, np.ascontiguousarray(table[lo:hi].T)))
-    return LeafTables(trees, expected)
-
-
-def shap_values(forest: ForestArrays, tables: LeafTables, X: np.ndarray, chunk: int = 512) -> np.ndarray:
-    """Path-dependent Shapley values ``phi`` of every feature for the mean path length.
-
-    Per row ``phi.sum(axis=1) == mean_path_length - tables.expected_value``.
-    Rows are taken in small chunks so that each tree's temporaries stay in cache.
-    """
-    n, n_feat = X.shape[0], len(forest.features)
-    out = np.zeros((n, n_feat))
-    for s in range(0, n, chunk):
-        Xc = X[s:s + chunk]
-        m = Xc.shape[0]
-        acc = np.zeros((n_feat, m))
-        for tt in tables.trees:
-            cond = np.empty((m, len(tt.node_feature) + 1), dtype=bool)
-            cond[:, :-1] = Xc[:, tt.node_feature] <= tt.node_threshold
-            cond[:, -1] = True
-            unmet = cond[:, tt.step_node] != tt.step_left
-            unmet_bits = np.bitwise_or.reduce(unmet * tt.step_bit, axis=2)
-            idx = tt.offset + (tt.full_mask & ~unmet_bits)
-            for k in range(n_feat):
-                acc[k] += np.take(tt.table[k], idx).sum(axis=1)
-        out[s:s + chunk] = acc.T
-    return out
-
-
-def brute_force_shap(forest: ForestArrays, x: np.ndarray) -> np.ndarray:
-    """Shapley values by enumerating every coalition with the recursive definition (for tests)."""
-    n_feat = len(forest.features)
-    values = forest.leaf_value
-
-    def v(node, coalition):
-        f = forest.feat[node]
-        if f < 0:
-            return values[node]
-        l, r = forest.left[node], forest.right[node]
-        if f in coalition:
-            return v(l if x[f] <= forest.thr[node] else r, coalition)
-        return (forest.size[l] * v(l, coalition) + forest.size[r] * v(r, coalition)) / forest.size[node]
-
-    def V(coalition):
-        return float(np.mean([v(root, coalition) for root in forest.roots]))
-
-    cache = {}
-    for mask in range(1 << n_feat):
-        cache[mask] = V({f for f in range(n_feat) if mask >> f & 1})
-    phi = np.zeros(n_feat)
-    for i in range(n_feat):
-        for mask in range(1 << n_feat):
-            if mask >> i & 1:
-                continue
-            k = bin(mask).count("1")
-            w = math.factorial(k) * math.factorial(n_feat - k - 1) / math.factorial(n_feat)
-            phi[i] += w * (cache[mask | (1 << i)] - cache[mask])
-    return phi
-
-
 # ------------------------------------------------------- task-side closures
 # Spark ships these closures to Python workers; they see only plain arrays
 # from broadcast variables and rebuild the small array holders locally.
@@ -370,49 +174,20 @@ def forest_state(forest: ForestArrays) -> dict:
     return dict(forest.__dict__)
 
 
-def tables_state(tables: LeafTables) -> dict:
-    return {"trees": [tuple(t.__dict__.values()) for t in tables.trees], "expected": tables.expected_value}
-
-
-def _load(state: dict):
-    forest = ForestArrays(**state["forest"])
-    tables = None
-    if state.get("tables") is not None:
-        t = state["tables"]
-        tables = LeafTables([TreeTable(*x) for x in t["trees"]], t["expected"])
-    return forest, tables
-
-
-def _matrix(cols) -> np.ndarray:
+def matrix(cols) -> np.ndarray:
     return np.column_stack([np.asarray(c, dtype=np.float64) for c in cols])
 
 
 def make_score_fn(bc):
     """Iterator pandas UDF body: feature columns in, forest score out."""
     def score(batches: Iterator[Tuple[pd.Series, ...]]) -> Iterator[pd.Series]:
-        forest, _ = _load(bc.value)
+        forest = ForestArrays(**bc.value)
         for cols in batches:
-            yield pd.Series(anomaly_score(forest, _matrix(cols)))
+            yield pd.Series(anomaly_score(forest, matrix(cols)))
 
     return score
 
 
-def make_explain_fn(bc, out_names):
-    """Iterator pandas UDF body: feature columns in, score and negated Shapley values out."""
-    def explain(batches: Iterator[Tuple[pd.Series, ...]]) -> Iterator[pd.DataFrame]:
-        forest, tables = _load(bc.value)
-        cm = float(c_factor(np.array([forest.m]))[0])
-        for cols in batches:
-            X = _matrix(cols)
-            phi = shap_values(forest, tables, X)
-            out = pd.DataFrame(-phi, columns=list(out_names))
-            out.insert(0, "mean_path", mean_path_length(forest, X))
-            out.insert(0, "score", np.power(2.0, -out["mean_path"].to_numpy() / cm))
-            yield out
-
-    return explain
-
-
 def make_grow_fn(bc_pool, sample_size, seed, features):
     """mapInPandas body: tree numbers in, node rows out."""
     def grow(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
