@@ -97,6 +97,12 @@ def test_shap_equals_definition_on_a_grown_forest(spark):
     assert fast.sum(axis=1) == pytest.approx(K.mean_path_length(forest, X) - expected, abs=1e-9)
 
 
+def test_explanations_look_up_few_entries_for_many_leaves(spark):
+    nodes = K.grow_forest_trees(np.random.default_rng(5).normal(size=(3000, 8)), range(3), 256, 42, MODEL_FEATURES)
+    parts, _ = tables_of(spark, nodes)
+    assert sum(len(tables) for *_, tables in parts) < nodes["feature"].isna().sum() / 4
+
+
 def test_grown_tree_invariants():
     rng = np.random.default_rng(3)
     pool = np.column_stack([rng.normal(size=1000), np.zeros(1000), rng.integers(0, 3, 1000)] + [rng.normal(size=1000)] * 5)
