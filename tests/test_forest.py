@@ -103,6 +103,29 @@ def test_explanations_look_up_few_entries_for_many_leaves(spark):
     assert sum(len(tables) for *_, tables in parts) < nodes["feature"].isna().sum() / 4
 
 
+def test_scores_equal_walked_trees_and_look_up_few_words_for_many_leaves():
+    pool = np.random.default_rng(5).normal(size=(3000, 8))
+    nodes = K.grow_forest_trees(pool, range(60), 256, 42, MODEL_FEATURES)
+    forest = K.ForestArrays.from_nodes(nodes, MODEL_FEATURES)
+    leaves = int(nodes["feature"].isna().sum())
+    masks = K.leaf_masks(forest)
+    assert sum(len(lengths) for *_, lengths in masks) < leaves / 20
+
+    def walked(x):
+        """Mean path length, one node after the other."""
+        ends = []
+        for node in forest.roots:
+            while forest.feat[node] >= 0:
+                node = (forest.left if x[forest.feat[node]] <= forest.thr[node] else forest.right)[node]
+            ends.append(forest.leaf_value[node])
+        return np.mean(ends)
+
+    at_thresholds = pool[:40].copy()
+    at_thresholds[:, 0] = forest.thr[forest.feat == 0][:40]
+    X = np.concatenate([pool[:1100], at_thresholds])
+    assert K.path_lengths(masks, X) / 60 == pytest.approx([walked(x) for x in X], abs=1e-9)
+
+
 def test_grown_tree_invariants():
     rng = np.random.default_rng(3)
     pool = np.column_stack([rng.normal(size=1000), np.zeros(1000), rng.integers(0, 3, 1000)] + [rng.normal(size=1000)] * 5)

@@ -6,10 +6,10 @@
   with ``spark.range(n_trees).mapInPandas``.  The input is never replicated
   per tree.  The result is a node table in the layout
   ``(tree, node, feature, threshold, left_child, right_child, size, depth)``.
-* Scoring broadcasts the node arrays (at most ``n_trees * 511`` nodes) and
-  walks whole Arrow batches level by level in an iterator pandas UDF; only the
-  eight feature columns cross into Python, and there is no shuffle.  It works
-  on a stream as well as on a table.
+* Scoring broadcasts the leaves (at most ``n_trees * 256``) as bit masks, one
+  for each interval of a feature's values, and looks whole Arrow batches up in
+  an iterator pandas UDF; only the eight feature columns cross into Python, and
+  there is no shuffle.  It works on a stream as well as on a table.
 """
 
 from __future__ import annotations
@@ -78,7 +78,7 @@ class ForestModel:
         self.nodes = nodes.select("tree", "node", "feature", "threshold", "left_child", "right_child", "size", "depth")
         pdf = self.nodes.toPandas()
         self.arrays = K.ForestArrays.from_nodes(pdf, self.features)
-        self._bc_score = spark.sparkContext.broadcast(K.forest_state(self.arrays))
+        self._bc_score = spark.sparkContext.broadcast(K.scoring_tables(self.arrays))
         self._bc_explain = None
         self._expected = None
         if with_tables:

@@ -1,4 +1,4 @@
-"""NumPy kernels that grow and walk an isolation forest.
+"""NumPy kernels that grow an isolation forest and score rows with it.
 
 These run inside Spark tasks on Arrow batches; they import only NumPy and
 pandas so that they can be pickled by value to executors.
@@ -21,6 +21,8 @@ import numpy as np
 import pandas as pd
 
 EULER_GAMMA = 0.5772156649
+#: Leaves looked up together, and rows scored at once, so that both stay in the processor's cache.
+LEAVES, ROWS = 6000, 512
 
 
 def c_factor(n):
@@ -58,10 +60,6 @@ class ForestArrays:
     def leaf_value(self) -> np.ndarray:
         return self.depth.astype(np.float64) + c_factor(self.size)
 
-    @property
-    def max_depth(self) -> int:
-        return int(self.depth.max()) if len(self.depth) else 0
-
     @classmethod
     def from_nodes(cls, nodes: pd.DataFrame, features) -> "ForestArrays":
         """Build from a node table ``(tree, node, feature, threshold, left_child, right_child, size, depth)``."""
@@ -93,31 +91,85 @@ class ForestArrays:
                    nodes["depth"].to_numpy(np.int64), roots, int(size[roots].max()) if len(roots) else 0)
 
 
-def leaf_indices(forest: ForestArrays, X: np.ndarray) -> np.ndarray:
-    """Leaf reached in every tree by every row, shape ``(rows, trees)``; walked level by level."""
-    n = X.shape[0]
-    cur = np.broadcast_to(forest.roots, (n, forest.n_trees)).copy()
-    rows = np.arange(n)[:, None]
-    for _ in range(forest.max_depth + 1):
-        f = forest.feat[cur]
-        inner = f >= 0
-        if not inner.any():
-            break
-        xv = X[rows, np.where(inner, f, 0)]
-        go_left = xv <= forest.thr[cur]
-        nxt = np.where(go_left, forest.left[cur], forest.right[cur])
-        cur = np.where(inner, nxt, cur)
-    return cur
+def leaf_bounds(forest: ForestArrays) -> tuple[np.ndarray, np.ndarray]:
+    """For every node, the bounds of the values with which a row comes there: ``low < x <= high``."""
+    low = np.full((len(forest.feat), len(forest.features)), -np.inf)
+    high = -low
+    at = forest.roots
+    while len(at):
+        at = at[forest.feat[at] >= 0]
+        f, threshold, left, right = forest.feat[at], forest.thr[at], forest.left[at], forest.right[at]
+        for child in (left, right):
+            low[child], high[child] = low[at], high[at]
+        high[left, f] = np.minimum(high[left, f], threshold)
+        low[right, f] = np.maximum(low[right, f], threshold)
+        at = np.concatenate([left, right])
+    return low, high
+
+
+def leaf_masks(forest: ForestArrays) -> list[tuple]:
+    """Which leaves each interval of a feature's values allows, as bits; about ``LEAVES`` leaves at a time.
+
+    A part holds the edges of the intervals and one row of 64-bit words per
+    interval, for each feature, and the path length that each word stands for:
+    leaves of equal path length share words.
+    """
+    low, high = leaf_bounds(forest)
+    leaf = np.flatnonzero(forest.feat < 0)
+    tree = np.searchsorted(forest.tree[forest.roots], forest.tree[leaf])
+    part = (np.cumsum(np.bincount(tree)) // LEAVES)[tree] if len(leaf) else tree
+    out = []
+    for p in np.unique(part):
+        own = leaf[part == p]
+        lengths, kind, count = np.unique(forest.leaf_value[own], return_inverse=True, return_counts=True)
+        own, words = own[np.argsort(kind, kind="stable")], -(-count // 64)
+        bit = np.arange(len(own)) + np.repeat(64 * (np.cumsum(words) - words) - (np.cumsum(count) - count), count)
+        edges, masks = [], []
+        for f in range(len(forest.features)):
+            above, up_to = np.full(64 * words.sum(), np.inf), np.full(64 * words.sum(), -np.inf)
+            above[bit], up_to[bit] = low[own, f], high[own, f]
+            ends = np.unique([above[bit], up_to[bit]])
+            edges.append(ends[np.isfinite(ends)])
+            upper = np.append(edges[f], np.inf)[:, None]
+            masks.append(np.packbits((above < upper) & (upper <= up_to), axis=1, bitorder="little").view(np.uint64))
+        out.append((edges, masks, np.repeat(lengths, words)))
+    return out
+
+
+def path_lengths(masks: list[tuple], X: np.ndarray) -> np.ndarray:
+    """Sum of each row's path lengths over all trees.
+
+    A row ends in the one leaf of each tree that all its values allow, so the
+    leaves left over are counted by path length; no tree is walked.
+    """
+    out = np.zeros(len(X))
+    for at in range(0, len(X), ROWS):
+        rows = X[at:at + ROWS]
+        for edges, allowed, lengths in masks:
+            left, these = np.full((2, len(rows), len(lengths)), ~np.uint64(0))
+            for f, (ends, mask) in enumerate(zip(edges, allowed)):
+                left &= mask.take(np.searchsorted(ends, rows[:, f]), axis=0, out=these, mode="clip")
+            out[at:at + ROWS] += (np.bitwise_count(left) * lengths).sum(axis=1)
+    return out
 
 
 def mean_path_length(forest: ForestArrays, X: np.ndarray) -> np.ndarray:
-    return forest.leaf_value[leaf_indices(forest, X)].mean(axis=1)
+    return path_lengths(leaf_masks(forest), X) / forest.n_trees
 
 
 def anomaly_score(forest: ForestArrays, X: np.ndarray) -> np.ndarray:
     """``2 ** (-mean path length / c(m))`` in (0, 1]; higher is more unusual."""
-    cm = float(c_factor(np.array([forest.m]))[0])
-    return np.power(2.0, -mean_path_length(forest, X) / cm)
+    return scores(scoring_tables(forest), X)
+
+
+def scoring_tables(forest: ForestArrays) -> tuple[list[tuple], float]:
+    """What scoring needs of a forest: its leaves, and the usual sum of path lengths."""
+    return leaf_masks(forest), float(c_factor([forest.m])[0]) * forest.n_trees
+
+
+def scores(tables: tuple[list[tuple], float], X: np.ndarray) -> np.ndarray:
+    masks, usual = tables
+    return np.power(2.0, -path_lengths(masks, X) / np.float64(usual))
 
 
 # ----------------------------------------------------------------- growing
@@ -168,11 +220,7 @@ def grow_forest_trees(pool: np.ndarray, trees, sample_size: int, seed: int, feat
 
 # ------------------------------------------------------- task-side closures
 # Spark ships these closures to Python workers; they see only plain arrays
-# from broadcast variables and rebuild the small array holders locally.
-
-def forest_state(forest: ForestArrays) -> dict:
-    return dict(forest.__dict__)
-
+# from broadcast variables.
 
 def matrix(cols) -> np.ndarray:
     return np.column_stack([np.asarray(c, dtype=np.float64) for c in cols])
@@ -181,9 +229,8 @@ def matrix(cols) -> np.ndarray:
 def make_score_fn(bc):
     """Iterator pandas UDF body: feature columns in, forest score out."""
     def score(batches: Iterator[Tuple[pd.Series, ...]]) -> Iterator[pd.Series]:
-        forest = ForestArrays(**bc.value)
         for cols in batches:
-            yield pd.Series(anomaly_score(forest, matrix(cols)))
+            yield pd.Series(scores(bc.value, matrix(cols)))
 
     return score
 
