@@ -116,3 +116,15 @@ def test_feature_scan_prunes_and_pushes_filters(spark, sf001):
     # The trips themselves are never shuffled: the route statistics are broadcast to them.
     assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+
+
+def test_trips_stay_where_they_were_read_if_there_are_few_routes(spark):
+    raw = frame(spark, [trip(i, pu=i % 7, do=1) for i in range(70)])
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "1")  # far less than Spark's guess at the size of any table
+    try:
+        plan = plan_text(feat.build_features(raw))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+    assert feat.has_few_routes(raw, most=7) and not feat.has_few_routes(raw, most=6)

@@ -33,6 +33,8 @@ DEFAULT_START = "2024-01-01"
 DEFAULT_END = "2024-01-31"
 MIN_ROUTE_TRIPS = 5
 MIN_DISTANCE = 0.1
+#: Routes up to which their statistics are broadcast; 265 zones make 70,225.
+BROADCAST_ROUTES = 200_000
 
 # Source columns the feature stage reads (besides the load id ``trip_id``).
 REQUIRED_SOURCE_COLUMNS = (
@@ -151,13 +153,22 @@ def route_baselines(kept: DataFrame, keys: Sequence[str] = ROUTE,
 
 
 def attach_route_baseline(kept: DataFrame, keys: Sequence[str] = ROUTE,
-                          min_trips: int = MIN_ROUTE_TRIPS) -> DataFrame:
+                          min_trips: int = MIN_ROUTE_TRIPS, few_routes: bool = False) -> DataFrame:
     """Add ``route_trip_count`` and ``route_avg_fare_per_mile`` to every row.
 
-    Spark broadcasts the per-route table where its measured size allows and
-    shuffles both sides otherwise, splitting a route that holds very many trips.
+    The per-route table is broadcast if it is small, so that trips stay where
+    they were read.  Otherwise Spark shuffles both sides, splitting a route that
+    holds very many trips.
     """
-    return kept.join(route_baselines(kept, keys, min_trips), list(keys), "inner")
+    baselines = route_baselines(kept, keys, min_trips)
+    return kept.join(F.broadcast(baselines) if few_routes else baselines, list(keys), "inner")
+
+
+def has_few_routes(trips: DataFrame, keys: Sequence[str] = ROUTE, most: int = BROADCAST_ROUTES) -> bool:
+    """Whether a table with one row per route can be sent to every executor; never if the session broadcasts nothing."""
+    if trips.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
+        return False
+    return trips.agg(F.approx_count_distinct(F.xxhash64(*keys))).first()[0] <= most
 
 
 def add_route_deviation(df: DataFrame, min_trips: int = MIN_ROUTE_TRIPS) -> DataFrame:
@@ -181,7 +192,7 @@ def build_features(raw: DataFrame, start: str = DEFAULT_START, end: str = DEFAUL
         .transform(add_time_features)
         .transform(add_rate_features)
     )
-    with_base = attach_route_baseline(kept, ROUTE, min_trips)
+    with_base = attach_route_baseline(kept, ROUTE, min_trips, has_few_routes(raw))
     return add_route_deviation(with_base, min_trips).select(*FEATURE_COLUMNS)
 
 

@@ -61,7 +61,7 @@ def trip_records(spark: SparkSession, root: str) -> DataFrame:
 
 
 def features(spark: SparkSession, root: str) -> DataFrame:
-    return feat.build_features(trip_records(spark, root))
+    return feat.build_features(spread(trip_records(spark, root)))
 
 
 def excluded(spark: SparkSession, root: str) -> DataFrame:
@@ -88,7 +88,7 @@ class Split:
     """The feature table with its time cut, training and validation sides."""
 
     def __init__(self, f: DataFrame, exact: bool = True):
-        self.features = reuse(spread(f))
+        self.features = reuse(f)
         self.cut = split.train_cut(self.features, exact=exact)
         self.train = split.training_rows(self.features, self.cut)
         self.validation = split.validation_rows(self.features, self.cut)
@@ -549,7 +549,7 @@ def monthly_trip_monitoring(spark: SparkSession, root: str, start: str = feat.DE
     stored_features = save("features", feat.build_features(raw, start, end), BY_PICKUP)
     save("excluded", feat.excluded_trips(raw, start, end), BY_PICKUP)
     save("baseline_coverage", reports.baseline_coverage(stored_features))
-    s = Split(stored_features)
+    s = Split(spread(stored_features))
     outputs.save("split_summary", split.split_summary(s.features, s.cut))
     check_no_null_features(s.features)
     model = ForestModel(spark, save("forest_nodes", grow_forest(s.train)), with_tables=True)

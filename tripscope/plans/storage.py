@@ -42,7 +42,8 @@ def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
 
     Small inputs can scan as a single split, which would leave one task to do
     all per-row model work; large inputs already have many splits and pass
-    through without a shuffle.
+    through without a shuffle.  Meant for frames as they are read: to count
+    the tasks of a join or an aggregate, Spark would run its shuffles.
     """
     if df.isStreaming:
         return df
