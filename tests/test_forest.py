@@ -126,6 +126,18 @@ def test_scores_equal_walked_trees_and_look_up_few_words_for_many_leaves():
     assert K.path_lengths(masks, X) / 60 == pytest.approx([walked(x) for x in X], abs=1e-9)
 
 
+def test_missing_thresholds_lead_right_and_nodes_without_feature_end_the_path():
+    """Node tables with holes made up for the test."""
+    nodes = FIXED_NODES.astype({"left_child": "Int32", "right_child": "Int32"})
+    no_threshold, no_feature = nodes.copy(), nodes.copy()
+    no_threshold.loc[0, "threshold"] = np.nan
+    no_feature.loc[1, "feature"] = None
+    length = lambda table: K.mean_path_length(K.ForestArrays.from_nodes(table, MODEL_FEATURES), rows_matrix()[:1])[0]
+    c = lambda n: K.c_factor([n])[0]
+    assert length(no_threshold) == pytest.approx((2 + c(11) + 2 + c(245)) / 2)
+    assert length(no_feature) == pytest.approx((1 + c(244) + 2 + c(245)) / 2)
+
+
 def test_grown_tree_invariants():
     rng = np.random.default_rng(3)
     pool = np.column_stack([rng.normal(size=1000), np.zeros(1000), rng.integers(0, 3, 1000)] + [rng.normal(size=1000)] * 5)

@@ -91,20 +91,22 @@ class ForestArrays:
                    nodes["depth"].to_numpy(np.int64), roots, int(size[roots].max()) if len(roots) else 0)
 
 
-def leaf_bounds(forest: ForestArrays) -> tuple[np.ndarray, np.ndarray]:
-    """For every node, the bounds of the values with which a row comes there: ``low < x <= high``."""
+def leaf_bounds(forest: ForestArrays) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The leaves that rows can come to, and for every node the bounds of the values that lead there: ``low < x <= high``."""
     low = np.full((len(forest.feat), len(forest.features)), -np.inf)
     high = -low
-    at = forest.roots
+    at, leaves = forest.roots, []
     while len(at):
+        leaves.append(at[forest.feat[at] < 0])
         at = at[forest.feat[at] >= 0]
-        f, threshold, left, right = forest.feat[at], forest.thr[at], forest.left[at], forest.right[at]
+        f, left, right = forest.feat[at], forest.left[at], forest.right[at]
+        threshold = np.where(np.isnan(forest.thr[at]), -np.inf, forest.thr[at])  # no value is at most a missing threshold
         for child in (left, right):
             low[child], high[child] = low[at], high[at]
         high[left, f] = np.minimum(high[left, f], threshold)
         low[right, f] = np.maximum(low[right, f], threshold)
         at = np.concatenate([left, right])
-    return low, high
+    return np.sort(np.concatenate([at, *leaves])), low, high
 
 
 def leaf_masks(forest: ForestArrays) -> list[tuple]:
@@ -114,8 +116,7 @@ def leaf_masks(forest: ForestArrays) -> list[tuple]:
     interval, for each feature, and the path length that each word stands for:
     leaves of equal path length share words.
     """
-    low, high = leaf_bounds(forest)
-    leaf = np.flatnonzero(forest.feat < 0)
+    leaf, low, high = leaf_bounds(forest)
     tree = np.searchsorted(forest.tree[forest.roots], forest.tree[leaf])
     part = (np.cumsum(np.bincount(tree)) // LEAVES)[tree] if len(leaf) else tree
     out = []
