@@ -5,7 +5,7 @@ import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tripscope.llm.jaccard_join import _only_shared, document_columns, needed_columns
+from tripscope.llm.jaccard_join import _only_shared, document_columns, needed_columns, possible_differences
 
 
 def columns(sets, frequent=()):
@@ -45,6 +45,16 @@ def test_a_common_phrase_rarely_makes_two_texts_meet():
     assert met < 60 * 59 / 2 / 4
 
 
+def test_the_most_frequent_columns_are_avoided_first():
+    r = np.random.default_rng(3)
+    grams = np.sort(r.integers(1, 1 << 62, 20)).astype(np.uint64)
+    every, owner = document_columns(grams, np.array([0, len(grams)]))
+    most_frequent_first = r.permutation(every[owner == 0])
+    needed = possible_differences(np.array([len(grams)]))[0] + 1
+    assert set(most_frequent_first[-needed:].tolist()) <= columns([grams], most_frequent_first)[0]
+    assert not set(most_frequent_first[:-needed].tolist()) & columns([grams], most_frequent_first)[0]
+
+
 @settings(deadline=None)
 @given(st.lists(st.tuples(st.integers(0, 4), st.integers(0, 3)), max_size=30), st.integers(1, 5))
 def test_only_shared_columns_are_kept_however_rows_are_cut(rows, step):

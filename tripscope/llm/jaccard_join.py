@@ -43,12 +43,12 @@ PARTS = np.unique(np.ceil(1.5 ** np.arange(80.0)).astype(np.uint64))
 #: Columns treated as frequent, at most; they come last in the order of columns.
 FREQUENT = 100_000
 #: Documents of one block of texts that must have a column for it to be considered frequent.
-FREQUENT_IN_BLOCK = 3
+FREQUENT_IN_BLOCK = 2
 #: Documents of a column that are compared with each other in one piece.
 BLOCK_ROWS = 2_000
 #: Rows of whole blocks that a task compares at once.
 COMPARED_ROWS = 50_000
-#: Comparisons with one document per column go on while more pairs than this per incidence remain.
+#: A comparison with one document per column costs as much as comparing this many pairs per incidence.
 PAIRS_PER_ROW = 4
 
 
@@ -121,11 +121,24 @@ def _empty_columns(size: int, second: bool) -> np.ndarray:
     return _column(np.zeros(len(part), np.uint64), part, np.full(len(part), level))
 
 
+def _commonness(columns: np.ndarray, frequent: np.ndarray) -> np.ndarray:
+    """0 for columns that are not among the frequent ones, which come most frequent first; for those, higher for more frequent."""
+    if not len(frequent):
+        return np.zeros(len(columns), np.int64)
+    order = np.argsort(frequent)
+    at = order[np.minimum(np.searchsorted(frequent, columns, sorter=order), len(frequent) - 1)]
+    return np.where(frequent[at] == columns, len(frequent) - at, 0)
+
+
 def needed_columns(grams: np.ndarray, before: np.ndarray, frequent: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The columns of each document of which a linked document must share one, with the document's number."""
+    """The columns of each document of which a linked document must share one, with the document's number.
+
+    They are the first in an order that is the same for all documents: rare
+    columns, then the frequent ones, most frequent last.
+    """
     columns, owner = document_columns(grams, before)
     needed = possible_differences(np.diff(before)) + 1
-    order = np.lexsort((columns, np.isin(columns, frequent), owner))
+    order = np.lexsort((columns, _commonness(columns, frequent), owner))
     columns, owner = columns[order], owner[order]
     new = np.concatenate([[True], owner[1:] != owner[:-1]]) if len(owner) else np.zeros(0, bool)
     place = np.arange(len(owner)) - np.flatnonzero(new)[np.cumsum(new) - 1] if len(owner) else owner
@@ -150,9 +163,11 @@ def _profiles(block: Block) -> dict:
     histograms = np.minimum(np.bincount(places.astype(np.int64), minlength=block.n_docs * COUNTERS), 255).astype(np.uint8).reshape(-1, COUNTERS)
     distinct, counts = np.unique(document_columns(grams, before)[0], return_counts=True)
     frequent = distinct[counts >= FREQUENT_IN_BLOCK].view(np.int64)
+    owners = counts[counts >= FREQUENT_IN_BLOCK]
     return {"doc_id": block.column("doc_id"), "n_shingles": size, "node": _nodes(grams, before), "bitmap": list(maps),
             "histogram": [h.tobytes() for h in histograms],
-            "frequent": [frequent] + [frequent[:0]] * (block.n_docs - 1)}
+            "frequent": [frequent] + [frequent[:0]] * (block.n_docs - 1),
+            "owners": [owners] + [owners[:0]] * (block.n_docs - 1)}
 
 
 def needed_overlap(a: Column, b: Column) -> Column:
@@ -299,9 +314,9 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     similarity of 0.8 or more.  Texts without words, empty or null, have no
     n-grams and no links.
     """
-    profiles = stored(map_blocks(docs, _profiles, "doc_id long, n_shingles long, node long, bitmap array<long>, histogram binary, frequent array<long>"))
-    frequent = (profiles.select(F.explode("frequent").alias("gram")).groupBy("gram").count()
-                .orderBy(F.desc("count"), "gram").limit(FREQUENT).collect())
+    profiles = stored(map_blocks(docs, _profiles, "doc_id long, n_shingles long, node long, bitmap array<long>, histogram binary, frequent array<long>, owners array<long>"))
+    frequent = (profiles.select(F.inline(F.arrays_zip("frequent", "owners"))).groupBy(F.col("frequent").alias("gram"))
+                .agg(F.sum("owners").alias("documents")).orderBy(F.desc("documents"), "gram").limit(FREQUENT).collect())
     order = np.array([r.gram for r in frequent], np.int64).view(np.uint64)
     nodes = stored(profiles.where("n_shingles > 0").groupBy("node").agg(
         F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("size"), F.first("bitmap").alias("bitmap"),
@@ -314,6 +329,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     incidence = stored(incidence.join(typical, "node"))
     links, turn = None, 0
     labelled = incidence.withColumn("label", F.col("node"))
+    before = incidence.groupBy("gram").count().agg(F.sum(F.col("count") * (F.col("count") - 1) / 2)).first()[0] or 0
     while True:
         # In each column, everything is compared with a typical document, another one every turn.
         chance = F.pmod(F.xxhash64("node", F.lit(turn)), F.lit(1 << 20)) / (1 << 20)
@@ -330,8 +346,11 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         open_ = in_group.groupBy("gram").agg(F.sum("n").alias("all"), F.sum(F.col("n") * F.col("n")).alias("joined"))
         left = open_.agg(F.sum((F.col("all") * F.col("all") - F.col("joined")) / 2).alias("pairs"), F.sum("all").alias("rows")).first()
         turn += 1
-        if not any_new or (left.pairs or 0) <= PAIRS_PER_ROW * left.rows:
+        # Documents that only have a phrase in common stay apart however often they are compared.
+        cost = PAIRS_PER_ROW * (left.rows or 0)
+        if not any_new or (left.pairs or 0) <= cost or before - left.pairs <= cost:
             break
+        before = left.pairs
     if left.pairs:
         across = _possible_across(labelled, in_group, nodes).distinct()
         found = _links(across, nodes, docs)
