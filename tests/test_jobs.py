@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 from tripscope.plans import catalog, jobs
 from tripscope.sources.tables import read_named, write_table
 
+from .helpers import plan_text
+
 
 def test_a_rerun_replaces_the_stored_features_and_an_empty_month_gives_an_empty_table(spark, sf0001, scratch):
     out, folder = f"{scratch}/out", f"{scratch}/month"
@@ -32,6 +34,15 @@ def test_scored_trips_are_stored_with_their_counts(spark, sf0001, scratch):
     assert agreement.count() > 0 and flagged > 0
 
 
+def test_an_audit_keeps_only_the_scored_trips_and_the_columns_it_needs(spark, sf0001):
+    spark.catalog.clearCache()
+    lift = jobs.control_lift(spark, sf0001)
+    assert lift.first()["flagged_rows"] > 0
+    assert spark.sparkContext._jsc.getPersistentRDDs().size() == 1
+    assert "tolls_amount" not in plan_text(lift)
+    spark.catalog.clearCache()
+
+
 def test_explained_trips_carry_the_score_that_the_forest_gives(spark, sf0001, scratch):
     from tripscope.operators.forest import ForestModel
     explained = jobs.explain_trips(spark, sf0001, out=scratch)

@@ -27,8 +27,17 @@ def round_half(c: str | Column, places: int = 2) -> Column:
     scale = float(10**places)
     x = col(c).cast("double")
     if places == 0:
-        return F.round(x, 0)
-    return F.round(x * F.lit(scale), 0) / F.lit(scale)
+        return nearest_whole(x)
+    return nearest_whole(x * F.lit(scale)) / F.lit(scale)
+
+
+def nearest_whole(x: Column) -> Column:
+    """``round(x, 0)`` of a double without its detour through a decimal number for every row."""
+    size = F.abs(x)
+    whole = F.floor(size)
+    whole = whole + F.when(size - whole >= 0.5, 1).otherwise(0)
+    # From 2^52 on, doubles have no fraction; infinity and NaN stay what they are.
+    return F.when(size < 2.0**52, F.when(x < 0, -whole).otherwise(whole).cast("double")).otherwise(x)
 
 
 def ntz(value: str) -> Column:
@@ -43,7 +52,9 @@ def epoch_days(t: str | Column) -> Column:
 def epoch_minutes(t: str | Column) -> Column:
     """Minute index of a wall-clock timestamp, independent of the session time zone."""
     t = col(t)
-    return epoch_days(t) * 1440 + F.hour(t).cast("long") * 60 + F.minute(t).cast("long")
+    # Seconds are cut towards 1970; before it, the minute's start is reached by its full seconds.
+    into_minute = F.when(t < ntz(EPOCH_DATE), F.second(t)).otherwise(0)
+    return F.floor((F.unix_timestamp(t) - into_minute) / 60)
 
 
 def epoch_micros(t: str | Column) -> Column:

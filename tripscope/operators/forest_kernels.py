@@ -141,15 +141,20 @@ def path_lengths(masks: list[tuple], X: np.ndarray) -> np.ndarray:
     """Sum of each row's path lengths over all trees.
 
     A row ends in the one leaf of each tree that all its values allow, so the
-    leaves left over are counted by path length; no tree is walked.
+    leaves left over are counted by path length; no tree is walked.  A value is
+    searched once among the edges of all parts, which gives its interval in each.
     """
     out = np.zeros(len(X))
+    cuts = [np.unique(np.concatenate(ends)) for ends in zip(*(edges for edges, _, _ in masks))]
+    places = [[np.searchsorted(ends, np.append(cut, np.inf)) for ends, cut in zip(edges, cuts)] for edges, _, _ in masks]
     for at in range(0, len(X), ROWS):
         rows = X[at:at + ROWS]
-        for edges, allowed, lengths in masks:
-            left, these = np.full((2, len(rows), len(lengths)), ~np.uint64(0))
-            for f, (ends, mask) in enumerate(zip(edges, allowed)):
-                left &= mask.take(np.searchsorted(ends, rows[:, f]), axis=0, out=these, mode="clip")
+        found = [np.searchsorted(cut, rows[:, f]) for f, cut in enumerate(cuts)]
+        for (_, allowed, lengths), place in zip(masks, places):
+            left, these = np.empty((2, len(rows), len(lengths)), np.uint64)
+            left.fill(~np.uint64(0))
+            for mask, interval, value in zip(allowed, place, found):
+                left &= mask.take(interval.take(value), axis=0, out=these, mode="clip")
             out[at:at + ROWS] += (np.bitwise_count(left) * lengths).sum(axis=1)
     return out
 

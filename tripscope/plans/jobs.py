@@ -256,17 +256,28 @@ def score_validation(s: Split, model: ForestModel, check_nulls: bool = True) ->
     z_threshold = zscore.zscore_threshold(val_z)
     scored = isolation_flag(model.score(val_z), threshold)
     scored = zscore.zscore_flag(scored, z_threshold)
-    return scored.select(*feat.FEATURE_COLUMNS, *SCORE_COLUMNS)
+    return scored.select(*s.features.columns, *SCORE_COLUMNS)
 
 
 def fixed_model(spark: SparkSession, root: str, with_tables: bool = False) -> ForestModel:
     return ForestModel(spark, forest_nodes(spark, root), with_tables=with_tables)
 
 
-def scored_with_model(spark: SparkSession, root: str) -> tuple[DataFrame, ForestModel, Split]:
-    s = split_of(spark, root)
-    model = fixed_model(spark, root)
-    return reuse(score_validation(s, model)), model, s
+def scored_with_model(spark: SparkSession, root: str, *columns: str) -> tuple[DataFrame, ForestModel]:
+    """Validation trips with both scores and flags; besides the model's features they keep the named columns.
+
+    The scored trips are kept, the feature table that they came from is not.
+    """
+    s, model = split_of(spark, root, *scoring_columns(*columns)), fixed_model(spark, root)
+    scored = reuse(score_validation(s, model))
+    scored.count()
+    s.release()
+    return scored, model
+
+
+def scoring_columns(*columns: str) -> list[str]:
+    """What scoring needs of a feature table besides the pickup time, and the named columns."""
+    return [c for c in feat.FEATURE_COLUMNS if c in ("trip_id", *zscore.MODEL_FEATURES, *columns) and c != "pickup_time"]
 
 
 def save_scored(outputs: Outputs, s: Split, scored: DataFrame) -> DataFrame:
@@ -291,9 +302,9 @@ def isolation_scores(spark: SparkSession, root: str) -> DataFrame:
 
 
 def isolation_threshold(spark: SparkSession, root: str) -> DataFrame:
-    s = split_of(spark, root)
+    s = split_of(spark, root, *zscore.MODEL_FEATURES)
     model = fixed_model(spark, root)
-    train_scored = reuse(model.score(s.train))
+    train_scored = reuse(model.score(s.train).select("iso_forest_score"))
     threshold = forest_threshold(train_scored)
     thr = F.lit(threshold).cast("double")
     return train_scored.agg(
@@ -343,28 +354,28 @@ def explain_trips(spark: SparkSession, root: str, out: str | None = None) -> Dat
 
 
 def flagged_trips(spark: SparkSession, root: str, reliable: bool | None = None) -> DataFrame:
-    return audit.flagged_rows(scored_with_model(spark, root)[0], reliable=reliable)
+    return audit.flagged_rows(scored_with_model(spark, root, *feat.FEATURE_COLUMNS)[0], reliable=reliable).select(*feat.FEATURE_COLUMNS, *SCORE_COLUMNS)
 
 
 def unreliable_route_lift(spark: SparkSession, root: str) -> DataFrame:
-    return audit.unreliable_route_lift(scored_with_model(spark, root)[0])
+    return audit.unreliable_route_lift(scored_with_model(spark, root, audit.RELIABLE)[0])
 
 
 def reserved_zone_lift(spark: SparkSession, root: str) -> DataFrame:
-    return audit.reserved_zone_lift(scored_with_model(spark, root)[0])
+    return audit.reserved_zone_lift(scored_with_model(spark, root, *feat.ROUTE)[0])
 
 
 def control_lift(spark: SparkSession, root: str) -> DataFrame:
-    return audit.control_lift(scored_with_model(spark, root)[0])
+    return audit.control_lift(scored_with_model(spark, root, audit.RELIABLE)[0])
 
 
 def overrepresented_segments(spark: SparkSession, root: str) -> DataFrame:
     """Combinations of trip attributes that the forest flags more often than chance explains."""
-    return segments.overrepresented_segments(scored_with_model(spark, root)[0])
+    return segments.overrepresented_segments(scored_with_model(spark, root, *segments.SEGMENT_COLUMNS)[0])
 
 
 def flagged_profile(spark: SparkSession, root: str) -> DataFrame:
-    return audit.flagged_profile(scored_with_model(spark, root)[0])
+    return audit.flagged_profile(scored_with_model(spark, root, audit.RELIABLE)[0])
 
 
 def method_agreement(spark: SparkSession, root: str) -> DataFrame:
@@ -376,14 +387,14 @@ def flag_rate(spark: SparkSession, root: str) -> DataFrame:
 
 
 def top_scores(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
-    return (scored_with_model(spark, root)[0].orderBy(F.desc("iso_forest_score"), "trip_id").limit(k)
+    return (scored_with_model(spark, root, *feat.ROUTE, audit.RELIABLE)[0].orderBy(F.desc("iso_forest_score"), "trip_id").limit(k)
             .select("PULocationID", "DOLocationID", "speed_mph", "fare_per_mile",
                     "fare_per_mile_deviation_imputed", "has_reliable_route_baseline",
                     "iso_forest_score", "baseline_zscore"))
 
 
 def top_anomalies(spark: SparkSession, root: str, k: int = 20) -> DataFrame:
-    return reports.top_anomalies(scored_with_model(spark, root)[0], k)
+    return reports.top_anomalies(scored_with_model(spark, root, *feat.ROUTE)[0], k)
 
 
 def flagged_score_histogram(spark: SparkSession, root: str) -> DataFrame:
@@ -392,15 +403,15 @@ def flagged_score_histogram(spark: SparkSession, root: str) -> DataFrame:
 
 
 def dashboard_overview(spark: SparkSession, root: str) -> DataFrame:
-    scored, _, s = scored_with_model(spark, root)
-    return reports.overview(s.features, excluded(spark, root), scored)
+    s = split_of(spark, root, *scoring_columns(*feat.ROUTE))
+    return reports.overview(s.features, excluded(spark, root), score_validation(s, fixed_model(spark, root)))
 
 
 # --------------------------------------------------------- explanations
 
 def explain_rows(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Store the contribution of every feature to the score of each validation trip."""
-    scored, model, _ = scored_with_model(spark, root)
+    scored, model = scored_with_model(spark, root)
     keep = ("trip_id", "iso_forest_score", "iso_forest_flag")
     explained = explain.explain_rows(scored.select(*keep, *model.features), model)
     return Outputs(spark, "explained", out).save("explained", explained.select(*keep, *explain.shap_columns(model.features)))
@@ -411,13 +422,13 @@ def ranked_contributions(spark: SparkSession, root: str) -> DataFrame:
 
 
 def global_importance(spark: SparkSession, root: str) -> DataFrame:
-    scored, model, _ = scored_with_model(spark, root)
+    scored, model = scored_with_model(spark, root)
     flagged = scored.where(F.col("iso_forest_flag")).select("trip_id", "iso_forest_flag", *model.features)
     return explain.global_importance(explain.explain_rows(flagged, model))
 
 
 def case_studies(spark: SparkSession, root: str) -> DataFrame:
-    scored, model, _ = scored_with_model(spark, root)
+    scored, model = scored_with_model(spark, root, *explain.CASE_COLUMNS)
     return explain.case_studies(scored, model)
 
 
