@@ -126,6 +126,28 @@ def test_scores_equal_walked_trees_and_look_up_few_words_for_many_leaves():
     assert K.path_lengths(masks, X) / 60 == pytest.approx([walked(x) for x in X], abs=1e-9)
 
 
+def test_trips_that_lie_close_together_are_looked_up_among_few_leaves(monkeypatch):
+    monkeypatch.setattr(K, "MANY_ROWS", 3000)
+    monkeypatch.setattr(K, "WORTH_MASKS", 50)
+    monkeypatch.setattr(K, "BOX_ROWS", 100)
+    rng = np.random.default_rng(5)
+    nodes = K.grow_forest_trees(rng.normal(size=(3000, 8)), range(200), 256, 42, MODEL_FEATURES)
+    leaves, masks, _ = K.scoring_tables(K.ForestArrays.from_nodes(nodes, MODEL_FEATURES))
+    near = K.Neighbourhoods(leaves, masks)
+    X = rng.normal(size=(12_000, 8)) * 0.1
+    X[:40, 0], X[40:80, 1], X[80:120, 2] = np.nan, np.inf, -np.inf
+    for rows in np.split(rng.permutation(X), 6):
+        assert (near.path_lengths(rows) == K.path_lengths(masks, rows)).all()
+
+    def words(box):
+        """Words looked up for all trips that came to a box."""
+        if "halves" in box:
+            return sum(words(half) for half in box["halves"])
+        return box["seen"] * sum(len(lengths) for *_, lengths in box.get("masks", masks))
+
+    assert words(near.boxes) < 10_000 * sum(len(lengths) for *_, lengths in masks) / 2
+
+
 def test_missing_thresholds_lead_right_and_nodes_without_feature_end_the_path():
     """Node tables with holes made up for the test."""
     nodes = FIXED_NODES.astype({"left_child": "Int32", "right_child": "Int32"})

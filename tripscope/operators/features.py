@@ -14,6 +14,7 @@ is broadcast only after its row count is checked, and joined by a shuffle
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -168,6 +169,11 @@ def has_few_routes(trips: DataFrame, keys: Sequence[str] = ROUTE, most: int = BR
     """Whether a table with one row per route can be sent to every executor; never if the session broadcasts nothing."""
     if trips.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
         return False
+    ends = trips.agg(*[end(k) for k in keys for end in (F.min, F.max)]).first()
+    if all(isinstance(end, int) for end in ends):
+        # Numbered zones make no more routes than there are pairs of numbers, a missing number included.
+        if math.prod(last - first + 2 for first, last in zip(ends[::2], ends[1::2])) <= most:
+            return True
     return trips.agg(F.approx_count_distinct(F.xxhash64(*keys))).first()[0] <= most
 
 

@@ -23,6 +23,12 @@ import pandas as pd
 EULER_GAMMA = 0.5772156649
 #: Leaves looked up together, and rows scored at once, so that both stay in the processor's cache.
 LEAVES, ROWS = 6000, 512
+#: Path lengths are added up as whole multiples of this, so that equal rows get equal scores in whatever order.
+UNIT = 2.0 ** -40
+#: Rows that a task scores before it looks for neighbourhoods, rows that it then looks at, and rows for which a box is worth its masks.
+MANY_ROWS, SAMPLE, WORTH_MASKS = 50_000, 10_000, 1_000
+#: Rows of the sample from which on a box is cut, and the shares of its rows at which cuts are tried.
+BOX_ROWS, CUTS = 400, np.array([0.02, 0.1, 0.3, 0.5, 0.7, 0.9, 0.98])
 
 
 def c_factor(n):
@@ -109,54 +115,141 @@ def leaf_bounds(forest: ForestArrays) -> tuple[np.ndarray, np.ndarray, np.ndarra
     return np.sort(np.concatenate([at, *leaves])), low, high
 
 
-def leaf_masks(forest: ForestArrays) -> list[tuple]:
-    """Which leaves each interval of a feature's values allows, as bits; about ``LEAVES`` leaves at a time.
+@dataclass
+class Leaves:
+    """Leaves with their tree, path length in ``UNIT`` and, per feature, the bounds of the values that lead there."""
 
-    A part holds the edges of the intervals and one row of 64-bit words per
-    interval, for each feature, and the path length that each word stands for:
-    leaves of equal path length share words.
-    """
-    leaf, low, high = leaf_bounds(forest)
-    tree = np.searchsorted(forest.tree[forest.roots], forest.tree[leaf])
-    part = (np.cumsum(np.bincount(tree)) // LEAVES)[tree] if len(leaf) else tree
-    out = []
-    for p in np.unique(part):
-        own = leaf[part == p]
-        lengths, kind, count = np.unique(forest.leaf_value[own], return_inverse=True, return_counts=True)
-        own, words = own[np.argsort(kind, kind="stable")], -(-count // 64)
-        bit = np.arange(len(own)) + np.repeat(64 * (np.cumsum(words) - words) - (np.cumsum(count) - count), count)
-        edges, masks = [], []
-        for f in range(len(forest.features)):
-            above, up_to = np.full(64 * words.sum(), np.inf), np.full(64 * words.sum(), -np.inf)
-            above[bit], up_to[bit] = low[own, f], high[own, f]
-            ends = np.unique([above[bit], up_to[bit]])
-            edges.append(ends[np.isfinite(ends)])
-            upper = np.append(edges[f], np.inf)[:, None]
-            masks.append(np.packbits((above < upper) & (upper <= up_to), axis=1, bitorder="little").view(np.uint64))
-        out.append((edges, masks, np.repeat(lengths, words)))
-    return out
+    tree: np.ndarray
+    length: np.ndarray
+    low: np.ndarray
+    high: np.ndarray
+
+    @classmethod
+    def of(cls, forest: ForestArrays) -> "Leaves":
+        leaf, low, high = leaf_bounds(forest)
+        return cls(np.searchsorted(forest.tree[forest.roots], forest.tree[leaf]),
+                   np.rint(forest.leaf_value[leaf] / UNIT).astype(np.int64), low[leaf].T.copy(), high[leaf].T.copy())
+
+    def within(self, f: int, above: float = -np.inf, up_to: float = np.inf) -> "Leaves":
+        """The leaves left to rows whose value of a feature is known to lie in ``above < x <= up_to``."""
+        own = (self.low[f] < up_to) & (self.high[f] > above)
+        low, high = self.low[:, own], self.high[:, own]
+        low[f, low[f] <= above], high[f, high[f] >= up_to] = -np.inf, np.inf
+        return Leaves(self.tree[own], self.length[own], low, high)
+
+    def masks(self) -> list[tuple]:
+        """Which leaves each interval of a feature's values allows, as bits; about ``LEAVES`` leaves at a time.
+
+        A part holds the edges of the intervals and one row of 64-bit words per
+        interval, for each feature, and the path length that each word stands for:
+        leaves of equal path length share words.
+        """
+        part = (np.cumsum(np.bincount(self.tree)) // LEAVES)[self.tree] if len(self.tree) else self.tree
+        out = []
+        for p in np.unique(part):
+            own = np.flatnonzero(part == p)
+            lengths, kind, count = np.unique(self.length[own], return_inverse=True, return_counts=True)
+            own, words = own[np.argsort(kind, kind="stable")], -(-count // 64)
+            bit = np.arange(len(own)) + np.repeat(64 * (np.cumsum(words) - words) - (np.cumsum(count) - count), count)
+            edges, masks = [], []
+            for low, high in zip(self.low[:, own], self.high[:, own]):
+                ends = np.unique([low, high])
+                edges.append(ends[np.isfinite(ends)])
+                upper = np.append(edges[-1], np.inf)
+                first, end = np.searchsorted(upper, low, "right"), np.searchsorted(upper, high, "right")
+                some = first < end
+                # A leaf's bit changes where its values begin and where they end.
+                changes = np.zeros((len(upper) + 1, words.sum()), np.uint64)
+                for place in (first, end):
+                    np.bitwise_xor.at(changes, (place[some], bit[some] // 64), np.uint64(1) << (bit[some] % 64).astype(np.uint64))
+                masks.append(np.bitwise_xor.accumulate(changes[:-1], axis=0))
+            out.append((edges, masks, np.repeat(lengths, words)))
+        return out
+
+
+def leaf_masks(forest: ForestArrays) -> list[tuple]:
+    return Leaves.of(forest).masks()
 
 
 def path_lengths(masks: list[tuple], X: np.ndarray) -> np.ndarray:
     """Sum of each row's path lengths over all trees.
 
     A row ends in the one leaf of each tree that all its values allow, so the
-    leaves left over are counted by path length; no tree is walked.  A value is
-    searched once among the edges of all parts, which gives its interval in each.
+    leaves left over are counted by path length; no tree is walked.
     """
-    out = np.zeros(len(X))
-    cuts = [np.unique(np.concatenate(ends)) for ends in zip(*(edges for edges, _, _ in masks))]
-    places = [[np.searchsorted(ends, np.append(cut, np.inf)) for ends, cut in zip(edges, cuts)] for edges, _, _ in masks]
+    out = np.zeros(len(X), np.int64)
     for at in range(0, len(X), ROWS):
         rows = X[at:at + ROWS]
-        found = [np.searchsorted(cut, rows[:, f]) for f, cut in enumerate(cuts)]
-        for (_, allowed, lengths), place in zip(masks, places):
-            left, these = np.empty((2, len(rows), len(lengths)), np.uint64)
-            left.fill(~np.uint64(0))
-            for mask, interval, value in zip(allowed, place, found):
-                left &= mask.take(interval.take(value), axis=0, out=these, mode="clip")
+        for edges, allowed, lengths in masks:
+            left = these = None
+            for f, (ends, mask) in enumerate(zip(edges, allowed)):
+                if not len(ends):  # every value allows the same leaves: all of them
+                    continue
+                if left is None:
+                    left = mask.take(np.searchsorted(ends, rows[:, f]), axis=0)
+                    these = np.empty_like(left)
+                else:
+                    left &= mask.take(np.searchsorted(ends, rows[:, f]), axis=0, out=these, mode="clip")
+            if left is None:
+                left = allowed[0]
             out[at:at + ROWS] += (np.bitwise_count(left) * lengths).sum(axis=1)
-    return out
+    return out * UNIT
+
+
+class Neighbourhoods:
+    """Path lengths of very many rows, most of which lie close together.
+
+    Rows that are alike can come to few of the leaves.  Once many rows have come, the
+    space of their values is cut into boxes, and each box that more rows come to gets
+    masks of just the leaves within its reach.  The other rows are looked up among all leaves.
+    """
+
+    def __init__(self, leaves: Leaves, masks: list[tuple]):
+        self.leaves, self.masks = leaves, masks
+        self.seen, self.boxes = 0, None
+
+    def path_lengths(self, X: np.ndarray) -> np.ndarray:
+        self.seen += len(X)
+        if self.boxes is None and self.seen > MANY_ROWS:
+            self.boxes = self._cut(X[:SAMPLE], self.leaves)
+        if self.boxes is None:
+            return path_lengths(self.masks, X)
+        out, others = np.empty(len(X)), []
+        todo = [(self.boxes, np.arange(len(X)))]
+        while todo:
+            box, rows = todo.pop()
+            if "halves" in box:
+                left = X[rows, box["feature"]] <= box["cut"]
+                todo += zip(box["halves"], (rows[left], rows[~left]))
+                continue
+            box["seen"] += len(rows)
+            if "masks" not in box and box["seen"] > WORTH_MASKS:
+                box["masks"] = box.pop("leaves").masks()
+            if "masks" in box:
+                out[rows] = path_lengths(box["masks"], X[rows])
+            else:
+                others.append(rows)
+        if others:
+            rows = np.concatenate(others)
+            out[rows] = path_lengths(self.masks, X[rows])
+        return out
+
+    def _cut(self, rows: np.ndarray, leaves: Leaves) -> dict:
+        """Boxes with few leaves where there are many rows, each cut the one that saves most."""
+        least, found = len(rows) * len(leaves.tree), None
+        if len(rows) >= BOX_ROWS:
+            for f, values in enumerate(np.sort(rows, axis=0).T):
+                for cut in np.unique(values[(len(values) * CUTS).astype(int)]):
+                    n = np.searchsorted(values, cut, "right")
+                    work = n * np.count_nonzero(leaves.low[f] < cut) + (len(rows) - n) * np.count_nonzero(leaves.high[f] > cut)
+                    if np.isfinite(cut) and n < len(rows) and work < least:
+                        least, found = work, (f, cut)
+        if not found:
+            return {"leaves": leaves, "seen": 0}
+        f, cut = found
+        left = rows[:, f] <= cut
+        return {"feature": f, "cut": cut, "halves": (self._cut(rows[left], leaves.within(f, up_to=cut)),
+                                                     self._cut(rows[~left], leaves.within(f, above=cut)))}
 
 
 def mean_path_length(forest: ForestArrays, X: np.ndarray) -> np.ndarray:
@@ -165,17 +258,22 @@ def mean_path_length(forest: ForestArrays, X: np.ndarray) -> np.ndarray:
 
 def anomaly_score(forest: ForestArrays, X: np.ndarray) -> np.ndarray:
     """``2 ** (-mean path length / c(m))`` in (0, 1]; higher is more unusual."""
-    return scores(scoring_tables(forest), X)
+    return scores(path_lengths(leaf_masks(forest), X), usual_length(forest))
+
+
+def usual_length(forest: ForestArrays) -> float:
+    """The usual sum of path lengths over all trees."""
+    return float(c_factor([forest.m])[0]) * forest.n_trees
 
 
-def scoring_tables(forest: ForestArrays) -> tuple[list[tuple], float]:
-    """What scoring needs of a forest: its leaves, and the usual sum of path lengths."""
-    return leaf_masks(forest), float(c_factor([forest.m])[0]) * forest.n_trees
+def scoring_tables(forest: ForestArrays) -> tuple[Leaves, list[tuple], float]:
+    """What scoring needs of a forest: its leaves, their masks, and the usual sum of path lengths."""
+    leaves = Leaves.of(forest)
+    return leaves, leaves.masks(), usual_length(forest)
 
 
-def scores(tables: tuple[list[tuple], float], X: np.ndarray) -> np.ndarray:
-    masks, usual = tables
-    return np.power(2.0, -path_lengths(masks, X) / np.float64(usual))
+def scores(lengths: np.ndarray, usual: float) -> np.ndarray:
+    return np.power(2.0, -lengths / np.float64(usual))
 
 
 # ----------------------------------------------------------------- growing
@@ -235,8 +333,10 @@ def matrix(cols) -> np.ndarray:
 def make_score_fn(bc):
     """Iterator pandas UDF body: feature columns in, forest score out."""
     def score(batches: Iterator[Tuple[pd.Series, ...]]) -> Iterator[pd.Series]:
+        leaves, masks, usual = bc.value
+        near = Neighbourhoods(leaves, masks)
         for cols in batches:
-            yield pd.Series(scores(bc.value, matrix(cols)))
+            yield pd.Series(scores(near.path_lengths(matrix(cols)), usual))
 
     return score
 
